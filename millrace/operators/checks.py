@@ -42,6 +42,6 @@ def reconcile(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Rows on one side only, comparing all columns with nulls equal to nulls."""
     s = source.distinct()
     r = replica.select(*source.columns).distinct()
-    only_s = s.exceptAll(r).select(F.lit("source_only").alias("side"), "*")
-    only_r = r.exceptAll(s).select(F.lit("replica_only").alias("side"), "*")
+    only_s = s.subtract(r).select(F.lit("source_only").alias("side"), "*")
+    only_r = r.subtract(s).select(F.lit("replica_only").alias("side"), "*")
     return only_s.unionByName(only_r)

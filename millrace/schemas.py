@@ -7,7 +7,37 @@ tables from it and ``check_not_null`` reads the required flags from it.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "decimal(10,2)": DecimalType(10, 2),
+    "binary": BinaryType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+}
+
+
+def struct(fields: list[tuple[str, str]]) -> StructType:
+    """A nullable StructType from (name, type name) pairs; no session needed."""
+    return StructType([StructField(n, _TYPES[t], True) for n, t in fields])
 
 # (column, Spark type, required) per operational table, in table order.
 TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
@@ -63,7 +93,7 @@ def table_schema(name: str, all_nullable: bool = True) -> StructType:
     """
     return StructType(
         [
-            StructField(c, _parse_datatype_string(t), all_nullable or not req)
+            StructField(c, _TYPES[t], all_nullable or not req)
             for c, t, req in TABLE_COLUMNS[name]
         ]
     )
@@ -75,10 +105,10 @@ def required_columns(name: str) -> list[str]:
 
 # A record of a topic, as Spark's Kafka source yields it. A topic kept as a Parquet
 # folder stores the same columns.
-TOPIC_RECORD_SCHEMA = StructType.fromDDL(
-    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
-    "timestamp TIMESTAMP, timestampType INT"
-)
+TOPIC_RECORD_SCHEMA = struct([
+    ("key", "binary"), ("value", "binary"), ("topic", "string"), ("partition", "int"),
+    ("offset", "bigint"), ("timestamp", "timestamp"), ("timestampType", "int"),
+])
 
 # Fields of a clean event message on the clean topic, in message order.
 CLEAN_MESSAGE_FIELDS = [
@@ -91,10 +121,11 @@ CLEAN_MESSAGE_FIELDS = [
     "cdc_op",
     "lsn",
 ]
-CLEAN_MESSAGE_SCHEMA = StructType.fromDDL(
-    "event_id BIGINT, machine_id BIGINT, event_type STRING, event_time STRING, "
-    "error_code STRING, payload STRING, cdc_op STRING, lsn BIGINT"
-)
+CLEAN_MESSAGE_SCHEMA = struct([
+    ("event_id", "bigint"), ("machine_id", "bigint"), ("event_type", "string"),
+    ("event_time", "string"), ("error_code", "string"), ("payload", "string"),
+    ("cdc_op", "string"), ("lsn", "bigint"),
+])
 
 # The lake written by the clean-to-lake job: machine_id narrowed to int as in the
 # original landing job, event_time parsed, partitioned by event_date.
@@ -111,11 +142,11 @@ LAKE_COLUMNS = [
 ]
 
 # The deduplicated change lake of contract-mode ingestion (machine_id kept as bigint).
-CHANGE_LAKE_SCHEMA = StructType.fromDDL(
-    "event_id BIGINT, machine_id BIGINT, event_type STRING, event_time TIMESTAMP, "
-    "error_code STRING, payload STRING, cdc_op STRING, lsn BIGINT, event_date DATE, "
-    "arrival TIMESTAMP"
-)
+CHANGE_LAKE_SCHEMA = struct([
+    ("event_id", "bigint"), ("machine_id", "bigint"), ("event_type", "string"),
+    ("event_time", "timestamp"), ("error_code", "string"), ("payload", "string"),
+    ("cdc_op", "string"), ("lsn", "bigint"), ("event_date", "date"), ("arrival", "timestamp"),
+])
 CHANGE_LAKE_COLUMNS = CHANGE_LAKE_SCHEMA.fieldNames()
 
 # The event contract: the payload fields each event type must carry, with their JSON

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.session import use_utc
+from millrace.schemas import TABLE_COLUMNS, table_schema
+from millrace.session import path_exists, use_utc
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -15,3 +19,88 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; the session is pinned to UTC first."""
     use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def table_create(spark: SparkSession, name: str, location: str) -> bool:
+    """Create an empty typed table at ``location`` unless one exists; True if created."""
+    if path_exists(spark, location):
+        return False
+    spark.createDataFrame([], table_schema(name)).write.parquet(location)
+    return True
+
+
+def table_append(rows: DataFrame, name: str, location: str) -> None:
+    """Append rows by column name; omitted nullable columns become null.
+
+    A required column that ``rows`` lacks is an error, like a NOT NULL violation.
+    """
+    cols = []
+    for col, typ, required in TABLE_COLUMNS[name]:
+        if col in rows.columns:
+            cols.append(F.col(col).cast(typ).alias(col))
+        elif required:
+            raise ValueError(f"{name}.{col} is required but missing from the rows")
+        else:
+            cols.append(F.lit(None).cast(typ).alias(col))
+    rows.select(*cols).write.mode("append").parquet(location)
+
+
+def load_if_empty(rows: DataFrame, name: str, location: str) -> bool:
+    """Append ``rows`` only when the target table holds no rows; True if loaded."""
+    spark = rows.sparkSession
+    if not spark.read.parquet(location).isEmpty():
+        return False
+    table_append(rows, name, location)
+    return True
+
+
+def table_scan(spark: SparkSession, source: str, columns: list[str], split_on: str,
+               num_partitions: int = 8, table: str | None = None,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """Read chosen columns in ``num_partitions`` parallel ranges of ``split_on``.
+
+    For a JDBC URL this is Spark's partitioned JDBC read; for a Parquet path, the same
+    ranges are read as filtered scans (pushed down to row groups) and unioned. The
+    first range also takes null keys, as a partitioned JDBC read does.
+    """
+    use_utc(spark)
+    if source.startswith("jdbc:"):
+        props = dict(properties or {})
+        bounds = (
+            spark.read.jdbc(source, f"(SELECT MIN({split_on}) lo, MAX({split_on}) hi FROM {table}) b",
+                            properties=props).first()
+        )
+        lo, hi = int(bounds[0] or 0), int(bounds[1] or 0)
+        df = spark.read.jdbc(source, table, column=split_on, lowerBound=lo, upperBound=hi + 1,
+                             numPartitions=num_partitions, properties=props)
+        return df.select(*columns)
+    base = spark.read.parquet(source).select(*columns)
+    b = base.agg(F.min(split_on).alias("lo"), F.max(split_on).alias("hi")).first()
+    if b["lo"] is None:
+        return base
+    lo, hi = int(b["lo"]), int(b["hi"]) + 1
+    stride = max(1, -(-(hi - lo) // num_partitions))
+    key = F.col(split_on)
+    parts = []
+    for i in range(num_partitions):
+        a, z = lo + i * stride, lo + (i + 1) * stride
+        cond = (key >= a) & (key < z) if i < num_partitions - 1 else key >= a
+        if i == 0:
+            cond = cond | key.isNull()
+        parts.append(base.where(cond))
+    return reduce(lambda x, y: x.unionByName(y), parts)
+
+
+def scan_time_range(events: DataFrame, start: str, end: str) -> DataFrame:
+    """Events with ``start <= event_time < end``; on a date-partitioned lake the
+    matching ``event_date`` predicate is added so partitions are pruned too."""
+    s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    cond = (F.col("event_time") >= s) & (F.col("event_time") < e)
+    if "event_date" in events.columns:
+        cond = cond & (F.col("event_date") >= F.to_date(s)) & (F.col("event_date") <= F.to_date(e))
+    return events.where(cond)
+
+
+def scan_machine_time_range(events: DataFrame, machine_ids: list[int], start: str, end: str) -> DataFrame:
+    """Events of the given machines in ``[start, end)``."""
+    return scan_time_range(events, start, end).where(F.col("machine_id").isin(machine_ids))

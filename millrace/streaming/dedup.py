@@ -36,7 +36,11 @@ def append_new_keys(
     retention_seconds: int = 3600,
     partition_by: list[str] | tuple[str, ...] = (),
 ) -> None:
-    """Append the batch's keys that the table does not hold yet (see module doc)."""
+    """Append the batch's keys that the table does not hold yet (see module doc).
+
+    ``arrival`` is the time column kept at its earliest and used to bound the lookup:
+    an earlier copy of a key lies within ``retention_seconds`` of the copy at hand.
+    """
     spark = batch.sparkSession
     micros_timestamps(spark)
     rows = first_copies(batch, keys, arrival).cache()
