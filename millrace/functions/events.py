@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json import json_int, json_number, json_string, parse_object
+from millrace.operators.fence import fence
 
 READING_COLUMNS = ["speed", "reason", "temp", "severity", "vibration", "amp"]
 
@@ -46,4 +47,4 @@ def with_readings(df: DataFrame, type_col: str = "event_type", payload_col: str
         F.when(typ == "HEARTBEAT", json_number(v, "$.vibration")).alias("vibration"),
         F.when(typ == "HEARTBEAT", json_number(v, "$.amp")).alias("amp"),
     )
-    return out.drop("_pv", "_pt")
+    return fence(out.drop("_pv", "_pt"))

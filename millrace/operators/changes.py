@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.events import iso_timestamp, utc_date
 from millrace.functions.json import field, json_int, json_string, parse_object, present
+from millrace.operators.fence import fence
 from millrace.schemas import CDC_OPS, CHANGE_LAKE_COLUMNS, CLEAN_MESSAGE_FIELDS, CLEAN_MESSAGE_SCHEMA
 
 KEEP = "keep"
@@ -89,7 +90,7 @@ def decode_changes(records: DataFrame) -> DataFrame:
     )
     keep = verdict == KEEP
     cols = ["event_id", "machine_id", "event_type", "event_time", "error_code", "payload"]
-    return fields.select(
+    return fence(fields.select(
         "partition",
         "offset",
         "arrival",
@@ -100,7 +101,7 @@ def decode_changes(records: DataFrame) -> DataFrame:
             F.when(keep, F.col(c)).alias(c)
             for c in ["lsn", "source_ts_ms", "source_schema", "source_table"]
         ],
-    )
+    ))
 
 
 def cdc_drop_invalid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -180,9 +181,9 @@ def event_decode(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     microseconds (null when unparsable); event_date is its UTC date.
     """
     keep = keep or []
-    parsed = messages.select(
+    parsed = fence(messages.select(
         *keep, F.from_json(F.col("value").cast("string"), CLEAN_MESSAGE_SCHEMA).alias("m")
-    ).select(*keep, "m.*")
+    )).select(*keep, "m.*")
     mid = F.col("machine_id")
     in_int = mid.between(-(2**31), 2**31 - 1)
     ts = iso_timestamp(F.col("event_time"))

@@ -11,7 +11,7 @@ from millrace.operators import checks
 from millrace.schemas import CHANGE_LAKE_COLUMNS, EVENT_COLUMNS
 from millrace.session import run_folder
 from millrace.sources import lake
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, spread
 from millrace.sources.topics import Topic
 
 EVENTS_TOPIC = "mfg.public.machine_events"
@@ -23,7 +23,8 @@ def raw_topic(base_dir: str) -> Topic:
 
 
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "raw_changes")
+    """The retained raw change records, spread over the cores for envelope parsing."""
+    return spread(read_table(spark, base_dir, "raw_changes"))
 
 
 def cdc_drop_invalid(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than the cluster.
+
+    A small table stored as one row group is scanned by a single task, and the
+    CPU-heavy steps after it (parsing JSON envelopes) would run on one core. A large
+    table already has at least as many splits as cores and is left as it is, so no
+    shuffle is added where the scan is parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_create(spark: SparkSession, name: str, location: str) -> bool:
     """Create an empty typed table at ``location`` unless one exists; True if created."""
     if path_exists(spark, location):
