@@ -17,9 +17,9 @@ from millrace.sources.topics import Topic
 EVENTS_TOPIC = "mfg.public.machine_events"
 
 
-def raw_topic(base_dir: str) -> Topic:
+def raw_topic(base_dir: str, min_partitions: int | None = None) -> Topic:
     """The raw change topic kept as records in ``raw_changes.parquet``."""
-    return Topic(EVENTS_TOPIC, folder=base_dir, glob="raw_changes.parquet")
+    return Topic(EVENTS_TOPIC, folder=base_dir, glob="raw_changes.parquet", min_partitions=min_partitions)
 
 
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:

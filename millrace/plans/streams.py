@@ -26,8 +26,8 @@ PARITY_FIELDS = "event_id BIGINT, machine_id BIGINT, event_type STRING, event_ti
                 "error_code STRING, payload STRING, cdc_op STRING"
 
 
-def clean_topic(folder: str) -> Topic:
-    return Topic(CLEAN_TOPIC, folder=folder)
+def clean_topic(folder: str, min_partitions: int | None = None) -> Topic:
+    return Topic(CLEAN_TOPIC, folder=folder, min_partitions=min_partitions)
 
 
 def run_clean_job(spark: SparkSession, raw: Topic, out: str, mode: str = "contract") -> Topic:
@@ -56,28 +56,28 @@ def read_clean_topic(spark: SparkSession, clean: Topic, fields: str | None = Non
 def stream_cdc_to_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job 1 in contract mode; the clean topic's messages decoded into columns."""
     out = run_folder(spark, "job1")
-    clean = run_clean_job(spark, raw_topic(base_dir), out)
+    clean = run_clean_job(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), out)
     return read_clean_topic(spark, clean)
 
 
 def stream_cdc_to_clean_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job 1 as originally written: one unkeyed message per raw record."""
     out = run_folder(spark, "job1-parity")
-    clean = run_clean_job(spark, raw_topic(base_dir), out, mode="parity")
+    clean = run_clean_job(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), out, mode="parity")
     return read_clean_topic(spark, clean, PARITY_FIELDS).drop("key")
 
 
 def stream_clean_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job 1 then Job 2; the lake's rows."""
     out = run_folder(spark, "jobs")
-    path = run_lake_job(spark, run_clean_job(spark, raw_topic(base_dir), out), out)
+    path = run_lake_job(spark, run_clean_job(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), out), out)
     return spark.read.parquet(path).select(*LAKE_COLUMNS)
 
 
 def stream_dedup(spark: SparkSession, base_dir: str, retention_seconds: int = 600) -> DataFrame:
     """Clean rows of the raw stream without redeliveries, with their earliest arrival."""
     out = run_folder(spark, "dedup")
-    records = topics.read_stream(spark, raw_topic(base_dir))
+    records = topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism))
     valid, _ = ch.cdc_drop_invalid(records)
     rows = valid.select(*ch.CLEAN_MESSAGE_FIELDS, "arrival")
     q = jobs.start_dedup_sink(rows, f"{out}/deduplicated", f"{out}/checkpoints/dedup", ch.CHANGE_KEY,
@@ -89,7 +89,7 @@ def stream_dedup(spark: SparkSession, base_dir: str, retention_seconds: int = 60
 def run_ingest(spark: SparkSession, base_dir: str, out: str) -> str:
     """Contract-mode ingestion to completion; returns the change lake path."""
     path = f"{out}/lake"
-    jobs.await_all(jobs.start_ingest(spark, raw_topic(base_dir), path, f"{out}/quarantine",
+    jobs.await_all(jobs.start_ingest(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), path, f"{out}/quarantine",
                                      f"{out}/checkpoints/ingest", available_now=True))
     return path
 
@@ -122,7 +122,7 @@ def stream_cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the change stream into a current-state table; return its visible rows."""
     out = run_folder(spark, "current-state")
     table, ck = f"{out}/state", f"{out}/checkpoints/apply"
-    typed = jobs.typed_valid_changes(topics.read_stream(spark, raw_topic(base_dir)))
+    typed = jobs.typed_valid_changes(topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism)))
     q = typed.writeStream.option("checkpointLocation", ck).foreachBatch(
         lambda b, i: merge_changes(b, table, i)).trigger(availableNow=True).start()
     jobs.await_all([q])
@@ -244,7 +244,7 @@ def machine_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribe to the raw topic and drain it into a table of its records."""
     out = run_folder(spark, "source")
-    records = topics.read_stream(spark, raw_topic(base_dir))
+    records = topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism))
     q = lake.parquet_stream_sink(records, f"{out}/records", f"{out}/checkpoints/records")
     jobs.await_all([q.trigger(availableNow=True).start()])
     return spark.read.parquet(f"{out}/records")
@@ -253,7 +253,7 @@ def topic_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream clean messages onto a topic folder; the topic's records."""
     out = run_folder(spark, "sink")
-    rows = ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir)))
+    rows = ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism)))
     msgs = rows.select("key", ch.event_encode(rows).alias("value"), "arrival")
     topic = clean_topic(f"{out}/topic")
     w = topics.write_stream(msgs, topic, f"{out}/checkpoints/sink", timestamp="arrival")
@@ -264,7 +264,7 @@ def topic_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 def parquet_stream_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream typed clean rows into Parquet partitioned by event date; the rows written."""
     out = run_folder(spark, "parquet-sink")
-    rows = ch.event_decode(ch.clean_messages(ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir)))))
+    rows = ch.event_decode(ch.clean_messages(ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism)))))
     q = lake.parquet_stream_sink(rows, f"{out}/rows", f"{out}/checkpoints/rows", ["event_date"])
     jobs.await_all([q.trigger(availableNow=True).start()])
     return spark.read.parquet(f"{out}/rows").select(*LAKE_COLUMNS)

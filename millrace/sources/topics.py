@@ -26,6 +26,10 @@ class Topic:
     glob: optional file-name filter inside the folder (e.g. "raw_changes.parquet").
     kafka: Kafka client options, e.g. {"kafka.bootstrap.servers": "host:9092"}.
     partitions: partitions of the topic, used to place keyed messages in a folder topic.
+    min_partitions: read with at least this many Spark partitions, so that decoding a
+        topic stored in few files (or few Kafka partitions) uses every core. Kafka splits
+        its partitions by offset range (``minPartitions``, no shuffle); a folder topic is
+        spread round-robin.
     """
 
     name: str
@@ -33,6 +37,7 @@ class Topic:
     glob: str | None = None
     kafka: dict[str, str] = field(default_factory=dict)
     partitions: int = 8
+    min_partitions: int | None = None
 
 
 def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
@@ -49,11 +54,14 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
             reader = reader.option("pathGlobFilter", topic.glob)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        return reader.parquet(topic.folder)
+        records = reader.parquet(topic.folder)
+        return records.repartition(topic.min_partitions) if topic.min_partitions else records
     reader = spark.readStream.format("kafka").options(**topic.kafka)
     reader = reader.option("subscribe", topic.name).option("startingOffsets", starting)
     if max_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+    if topic.min_partitions:
+        reader = reader.option("minPartitions", topic.min_partitions)
     return reader.load()
 
 
