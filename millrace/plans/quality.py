@@ -9,8 +9,8 @@ from millrace.operators import changes as ch
 from millrace.operators import checks
 from millrace.operators import events as ev
 from millrace.operators import orders as od
-from millrace.plans.changes import raw_records, reconcile
-from millrace.schemas import PRIMARY_KEYS, required_columns
+from millrace.plans.changes import backfill, raw_records, read_lake
+from millrace.schemas import EVENT_COLUMNS, PRIMARY_KEYS, required_columns
 from millrace.session import run_folder
 from millrace.sources import lake
 from millrace.sources.tables import read_table
@@ -30,14 +30,18 @@ def lake_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.change_lake_rows(raw_records(spark, base_dir))
 
 
-def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Null counts of required columns per table, and of the lake without deletes."""
+def not_null_report(spark: SparkSession, base_dir: str, lake: DataFrame) -> DataFrame:
+    """Null counts of required columns per operational table, and of ``lake`` without deletes."""
     parts = [checks.check_not_null(read_table(spark, base_dir, t), required_columns(t), t) for t in OPERATIONAL]
-    lk = lake_rows(spark, base_dir).where(F.col("cdc_op") != "d")
-    parts.append(checks.check_not_null(lk, LAKE_REQUIRED, "lake"))
+    parts.append(checks.check_not_null(lake.where(F.col("cdc_op") != "d"), LAKE_REQUIRED, "lake"))
     return checks.union_all(parts)
 
 
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null counts of required columns per table, and of the lake without deletes."""
+    return not_null_report(spark, base_dir, lake_rows(spark, base_dir))
+
+
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = read_table(spark, base_dir, "production_orders")
     machines = read_table(spark, base_dir, "machines")
@@ -51,14 +55,17 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
 
 
-def scorecard_details(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def scorecard_details(spark: SparkSession, base_dir: str, lake: DataFrame) -> dict[str, DataFrame]:
+    """Each check's detail rows; the lake checks read the already written ``lake``."""
+    events = read_table(spark, base_dir, "machine_events")
+    replica = ch.current_state(lake).select(*EVENT_COLUMNS)
     return {
         "primary_key": check_primary_key(spark, base_dir),
-        "not_null": check_not_null(spark, base_dir),
+        "not_null": not_null_report(spark, base_dir, lake),
         "foreign_key": check_foreign_keys(spark, base_dir),
-        "event_contract": ev.contract_violations(read_table(spark, base_dir, "machine_events")),
+        "event_contract": ev.contract_violations(events),
         "order_state": od.order_state_violations(read_table(spark, base_dir, "production_orders")),
-        "reconcile": reconcile(spark, base_dir),
+        "reconcile": checks.reconcile(events.select(*EVENT_COLUMNS), replica),
     }
 
 
@@ -95,7 +102,8 @@ def scorecard(spark: SparkSession, details: dict[str, DataFrame]) -> DataFrame:
 def data_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run all checks, write each check's detail rows beside the scorecard, return it."""
     out = run_folder(spark, "quality")
-    details = scorecard_details(spark, base_dir)
+    backfill(spark, raw_records(spark, base_dir), f"{out}/lake", f"{out}/quarantine")
+    details = scorecard_details(spark, base_dir, read_lake(spark, f"{out}/lake"))
     for name, df in details.items():
         lake.replace_table(df, f"{out}/details/{name}")
     written = {name: spark.read.parquet(f"{out}/details/{name}") for name in details}
