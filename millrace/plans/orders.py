@@ -78,22 +78,33 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def envelopes(changes: DataFrame, schema: str, table: str, key: str = "order_id",
-              tombstones: bool = True) -> DataFrame:
-    """Bare JSON change envelopes with JSON keys, and a tombstone after each delete.
+              tombstones: bool = True, wrapped: bool = False) -> DataFrame:
+    """JSON change envelopes with JSON keys, and a tombstone after each delete.
 
     Null columns are written as JSON null; timestamps as UTC text with six fraction
-    digits. ``_seq`` orders a key's records (the tombstone right after its delete).
+    digits. ``wrapped`` puts key and value inside ``{"schema": ..., "payload": ...}``,
+    the form a converter with schemas enabled writes. ``_seq`` orders a key's records
+    (the tombstone right after its delete).
     """
     opts = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
-    value = F.to_json(
-        F.struct(
-            "before", "after",
-            F.struct(F.lit(schema).alias("schema"), F.lit(table).alias("table"), F.col("lsn").alias("lsn")).alias("source"),
-            "op",
-        ),
-        opts,
+    envelope = F.struct(
+        "before", "after",
+        F.struct(F.lit(schema).alias("schema"), F.lit(table).alias("table"), F.col("lsn").alias("lsn")).alias("source"),
+        "op",
     )
-    k = F.to_json(F.struct(F.col(key).alias(key)))
+    key_obj = F.struct(F.col(key).alias(key))
+    if wrapped:
+        name = f"{schema}.{table}"
+        envelope = F.struct(
+            F.struct(F.lit("struct").alias("type"), F.lit(f"{name}.Envelope").alias("name")).alias("schema"),
+            envelope.alias("payload"),
+        )
+        key_obj = F.struct(
+            F.struct(F.lit("struct").alias("type"), F.lit(f"{name}.Key").alias("name")).alias("schema"),
+            key_obj.alias("payload"),
+        )
+    value = F.to_json(envelope, opts)
+    k = F.to_json(key_obj)
     rows = changes.select(k.alias("key"), value.alias("value"), F.col("lsn"), F.lit(0).alias("_seq"), "op")
     if not tombstones:
         return rows.drop("op")

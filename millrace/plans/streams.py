@@ -102,20 +102,28 @@ def ingest_raw_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
 STATE_COLUMNS = ["event_id", "machine_id", "event_type", "event_time", "error_code", "payload", "cdc_op", "lsn"]
 
 
-def merge_changes(batch: DataFrame, table: str, version: int) -> None:
-    """Merge a micro-batch of typed changes into the current-state snapshot.
-
-    Per event_id the change with the highest lsn is kept, deletes as markers; a change
-    whose lsn is not above the stored one loses. Replayed batches change nothing.
+def merge_changes(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Merge a micro-batch of typed changes into the current-state table.
+
+    The table keeps, per event_id, the change with the highest lsn, deletes as markers.
+    "Highest lsn wins" is idempotent and order-free, so each batch appends only its own
+    winners (work proportional to the batch, not to the table) and ``current_state_table``
+    resolves the table on read; ``compact_state`` folds the batches into one. A change
+    whose lsn is not above the stored one loses on read; a replayed batch changes nothing.
     """
-    spark = batch.sparkSession
-    prior = lake.current_version(spark, table)
-    if prior is not None and prior >= version:
-        return
-    changes = batch.select(*STATE_COLUMNS)
-    if prior is not None:
-        changes = spark.read.schema(changes.schema).parquet(f"{table}/v={prior}").unionByName(changes)
-    lake.commit_snapshot(ch.current_state(changes, with_markers=True).select(*STATE_COLUMNS), table, version)
+    winners = ch.current_state(batch.select(*STATE_COLUMNS), with_markers=True).select(*STATE_COLUMNS)
+    lake.append_batch_once(winners, table, batch_id)
+
+
+def current_state_table(spark: SparkSession, table: str, with_markers: bool = False) -> DataFrame:
+    """The current-state table as of its last committed batch."""
+    stored = spark.read.parquet(table).select(*STATE_COLUMNS)
+    return ch.current_state(stored, with_markers=with_markers)
+
+
+def compact_state(spark: SparkSession, table: str, out: str) -> None:
+    """Fold a current-state table's batches into one, markers kept, at a new path."""
+    lake.replace_table(current_state_table(spark, table, with_markers=True).select(*STATE_COLUMNS), out)
 
 
 def stream_cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,8 +134,7 @@ def stream_cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     q = typed.writeStream.option("checkpointLocation", ck).foreachBatch(
         lambda b, i: merge_changes(b, table, i)).trigger(availableNow=True).start()
     jobs.await_all([q])
-    state = lake.read_snapshot(spark, table, typed.select(*STATE_COLUMNS).schema)
-    return state.where(F.col("cdc_op") != "d").select(*STATE_COLUMNS[:6])
+    return current_state_table(spark, table)
 
 
 def _lake_stream(spark: SparkSession, base_dir: str, out: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,43 +49,63 @@ def replace_table(rows: DataFrame, path: str, partition_by: list[str] | tuple[st
     w.parquet(path)
 
 
-# A snapshot table is a folder of versions "v=<n>" plus a "_current" file naming the
-# committed version. A new version is written in full before "_current" moves, so a
-# reader never sees a half-written table, and rewriting a version is idempotent.
+# A snapshot table is a folder of versions "v=<n>-<id>" plus a "_current" file naming the
+# committed one. A version is written in full, to a folder no earlier attempt used, before
+# "_current" moves to it: a reader never sees a half-written table, and a retried batch
+# never overwrites or deletes files.
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
+def _current(spark: SparkSession, path: str) -> str | None:
     text = read_text(spark, f"{path}/_current")
-    return int(text.strip()) if text else None
+    return text.strip() if text else None
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    name = _current(spark, path)
+    return int(name.split("=", 1)[1].split("-", 1)[0]) if name else None
 
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed version of a snapshot table (empty with ``schema`` before the first)."""
-    v = current_version(spark, path)
-    if v is None:
+    name = _current(spark, path)
+    if name is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={v}")
+    return spark.read.schema(schema).parquet(f"{path}/{name}")
 
 
 def commit_snapshot(rows: DataFrame, path: str, version: int) -> None:
     micros_timestamps(rows.sparkSession)
-    rows.write.mode("overwrite").parquet(f"{path}/v={version}")
-    write_text(rows.sparkSession, f"{path}/_current", str(version))
+    name = f"v={version}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(f"{path}/{name}")
+    write_text(rows.sparkSession, f"{path}/_current", name)
 
 
 def upsert_snapshot(updates: DataFrame, path: str, keys: list[str], version: int) -> None:
     """Replace the rows of ``keys`` present in ``updates`` and keep the others.
 
-    Used from ``foreachBatch`` with the batch id as ``version``: replaying a batch after
-    a restart rewrites the same version from the same input.
+    Used from ``foreachBatch`` with the batch id as ``version``: a batch committed before
+    a restart is not applied again.
     """
     spark = updates.sparkSession
     prior = current_version(spark, path)
     if prior is not None and prior >= version:
-        return  # this batch was committed before a restart; replaying it changes nothing
+        return
     if prior is None:
         merged = updates
     else:
-        old = spark.read.schema(updates.schema).parquet(f"{path}/v={prior}")
+        old = read_snapshot(spark, path, updates.schema)
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     commit_snapshot(merged, path, version)
+
+
+def append_batch_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows under ``batch=<id>`` unless that batch was committed.
+
+    For tables read through an idempotent merge (highest lsn wins), a retry that finds a
+    partial earlier attempt may append again: repeated rows do not change the result.
+    """
+    target = f"{path}/batch={batch_id}"
+    if path_exists(rows.sparkSession, f"{target}/_SUCCESS"):
+        return
+    micros_timestamps(rows.sparkSession)
+    rows.write.mode("append").parquet(target)

@@ -53,11 +53,16 @@ def append_new_keys(
         elif path_exists(spark, table):
             lo = F.lit(span["lo"]) - F.expr(f"INTERVAL {retention_seconds} SECONDS")
             hi = F.lit(span["hi"]) + F.expr(f"INTERVAL {retention_seconds} SECONDS")
-            seen = (
-                spark.read.schema(batch.schema).parquet(table)
-                .where(F.col(arrival).between(lo, hi))
-                .select(*keys)
-            )
+            seen = spark.read.schema(batch.schema).parquet(table).where(F.col(arrival).between(lo, hi))
+            for col in partition_by:
+                # Copies of a row share its partition values: read only the batch's partitions.
+                values = [r[0] for r in rows.select(col).distinct().collect()]
+                known = [v for v in values if v is not None]
+                cond = F.col(col).isin(known) if known else F.lit(False)
+                if len(known) < len(values):
+                    cond = cond | F.col(col).isNull()
+                seen = seen.where(cond)
+            seen = seen.select(*keys)
             new = rows.join(seen, keys, "left_anti")
         else:
             new = rows

@@ -8,6 +8,7 @@ import json
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from millrace.functions.events import READING_COLUMNS, with_readings
 from millrace.operators import events as ev
@@ -97,3 +98,21 @@ def test_lake_compact_keeps_rows_and_sorts_files(spark, sf001):
         assert keys == sorted(keys)
         col = pq.ParquetFile(f).schema_arrow.field("event_time")
         assert str(col.type).startswith("timestamp[us")
+
+
+def test_envelopes_decode_back_to_the_changes(spark, sf001):
+    changes_df = orders.cdc_capture(spark, sf001)
+    image = changes_df.schema["before"].dataType
+    source = StructType().add("schema", StringType()).add("table", StringType()).add("lsn", LongType())
+    env_schema = StructType().add("before", image).add("after", image).add("source", source).add("op", StringType())
+    for wrapped in (False, True):
+        enc = orders.envelopes(changes_df, "public", "production_orders", wrapped=wrapped)
+        assert enc.where("value IS NULL").count() == changes_df.where("op = 'd'").count()
+        schema = StructType().add("payload", env_schema) if wrapped else env_schema
+        parsed = enc.where("value IS NOT NULL").select(
+            F.from_json("value", schema, {"timestampFormat": orders.ISO_MICROS}).alias("e"))
+        if wrapped:
+            parsed = parsed.select(F.col("e.payload").alias("e"))
+        back = parsed.select("e.op", "e.before", "e.after", F.col("e.source.lsn").alias("lsn"))
+        assert same_multiset(back, changes_df.select("op", "before", "after", "lsn"))
+        assert parsed.where("e.source.table <> 'production_orders'").count() == 0
