@@ -57,3 +57,25 @@ def test_peer_clusters_are_deterministic(spark, sf001):
     assert len(a) == profiled
     dist = models.machine_peer_clusters(spark, sf001).agg(F.min("peer_distance")).first()[0]
     assert dist >= 0
+
+
+def test_approximations_stay_within_their_bounds(spark, sf001):
+    from millrace.functions.events import with_readings
+    from millrace.plans import events as pe
+
+    approx = {r.event_date: r.active_machines for r in pe.approx_distinct_machines(spark, sf001).collect()}
+    ev_df = read_table(spark, sf001, "machine_events").dropDuplicates(["event_id"])
+    exact = {r.d: r.n for r in ev_df.groupBy(F.to_date("event_time").alias("d")).agg(
+        F.countDistinct("machine_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+    readings = with_readings(ev_df).join(read_table(spark, sf001, "machines"), "machine_id")
+    hb = readings.where(F.upper(F.trim("event_type")) == "HEARTBEAT").select("machine_type", "vibration").toPandas()
+    for r in pe.approx_sensor_quantiles(spark, sf001).where("metric = 'vibration'").collect():
+        vals = sorted(hb[hb.machine_type == r.machine_type]["vibration"].dropna())
+        n = len(vals)
+        for q, got in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            want_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - want_rank) for k in ranks) <= 0.01 * n + 1e-9
