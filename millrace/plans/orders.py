@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from millrace.operators import changes as ch
 from millrace.operators import orders as od
@@ -201,3 +202,45 @@ def order_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_output_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return od.product_output_daily(_orders(spark, base_dir), read_table(spark, base_dir, "products"))
+
+
+def order_envelope_schema(image: StructType) -> StructType:
+    """Schema of a bare order change envelope with ``image`` as the row image."""
+    source = StructType().add("schema", StringType()).add("table", StringType()).add("lsn", LongType())
+    return StructType().add("before", image).add("after", image).add("source", source).add("op", StringType())
+
+
+def changes_from_topic(records: DataFrame, image: StructType) -> DataFrame:
+    """Order change rows read back from topic records (tombstones skipped).
+
+    Accepts bare envelopes and envelopes wrapped as ``{"schema": ..., "payload": ...}``.
+    """
+    env = order_envelope_schema(image)
+    wrapped = StructType().add("schema", StringType()).add("payload", env)
+    text = F.col("value").cast("string")
+    opts = {"timestampFormat": ISO_MICROS}
+    parsed = records.where(F.col("value").isNotNull()).select(
+        F.from_json(text, wrapped, opts).alias("w"), F.from_json(text, env, opts).alias("b")
+    )
+    e = F.when(F.col("w.payload").isNotNull(), F.col("w.payload")).otherwise(F.col("b"))
+    rows = parsed.select(e.alias("e")).select(
+        F.coalesce(F.col("e.after.order_id"), F.col("e.before.order_id")).alias("order_id"),
+        F.col("e.op").alias("op"), F.col("e.before").alias("before"), F.col("e.after").alias("after"),
+        F.col("e.source.lsn").alias("lsn"),
+    )
+    latest = rows.groupBy("order_id").agg(F.max(F.struct("lsn", "op", "before", "after")).alias("c"))
+    return latest.select("order_id", "c.op", "c.before", "c.after", "c.lsn")
+
+
+def orders_replica_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish order changes to the orders topic, consume them back and merge them into a
+    replica of the earlier extract: the consumer side of the nightly order feed."""
+    out = run_folder(spark, "orders-consumer")
+    topic = Topic(f"{TOPIC_PREFIX}.{'.'.join(ORDERS_TABLE)}", folder=f"{out}/topic")
+    prior = _prior(spark, base_dir).select(*ORDER_COLUMNS)
+    publish_order_changes(spark, prior, _orders(spark, base_dir), topic, 2, f"{out}/state")
+    changes = changes_from_topic(topics.read_batch(spark, topic), prior.schema)
+    lake.commit_snapshot(prior, f"{out}/replica", 0)
+    replica = lake.read_snapshot(spark, f"{out}/replica", prior.schema)
+    lake.commit_snapshot(od.order_replica_merge(replica, changes), f"{out}/replica", 1)
+    return lake.read_snapshot(spark, f"{out}/replica", prior.schema)

@@ -116,3 +116,13 @@ def test_envelopes_decode_back_to_the_changes(spark, sf001):
         back = parsed.select("e.op", "e.before", "e.after", F.col("e.source.lsn").alias("lsn"))
         assert same_multiset(back, changes_df.select("op", "before", "after", "lsn"))
         assert parsed.where("e.source.table <> 'production_orders'").count() == 0
+
+
+def test_topic_consumer_reads_bare_and_wrapped_envelopes(spark, sf001):
+    captured = orders.cdc_capture(spark, sf001)
+    image = captured.schema["before"].dataType
+    for wrapped in (False, True):
+        recs = orders.envelopes(captured, "public", "production_orders", wrapped=wrapped).select(
+            F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        back = orders.changes_from_topic(recs, image)
+        assert same_multiset(back, captured.select("order_id", "op", "before", "after", "lsn"))
