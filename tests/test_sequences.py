@@ -112,3 +112,20 @@ def test_interval_join_matches_brute_force(spark):
     want = sorted((p.id, i[1]) for p in pp for i in ivs
                   if i[0] == p.k and i[2] <= p.ts and (i[3] is None or p.ts < i[3]))
     assert got == want
+
+
+def test_jobs_do_not_depend_on_partition_count(spark, sf001):
+    from millrace.plans import changes, events, orders
+
+    jobs = [events.heartbeat_gaps, events.machine_uptime, events.mtbf_mttr, events.sensor_anomalies,
+            events.machine_activity_sessions_batch, orders.errors_per_order, orders.assign_ids, changes.cdc_apply]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = {}
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results[n] = [job(spark, sf001).collect() for job in jobs]
+        for job, a, b in zip(jobs, results["3"], results["11"]):
+            assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), job.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
