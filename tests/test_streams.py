@@ -73,3 +73,11 @@ def test_lake_sink_refuses_output_without_checkpoint(spark, sf001):
         assert "refusing" in str(e)
     else:
         raise AssertionError("a lake without its checkpoint must not be written to")
+
+
+def test_equal_keys_share_a_topic_partition(spark, sf001):
+    out = tempfile.mkdtemp(prefix="keys-")
+    clean = streams.run_clean_job(spark, changes.raw_topic(sf001, 4), out)
+    recs = spark.read.parquet(clean.folder).where("key IS NOT NULL")
+    spread = recs.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1")
+    assert recs.count() > 0 and spread.count() == 0
