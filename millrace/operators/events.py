@@ -290,11 +290,13 @@ def sensor_anomalies(events: DataFrame, window: int = 20, k: float = 3.0) -> Dat
     return s.where(cond).select("event_id", "machine_id", "event_time", "vibration", "prev_mean", "prev_std")
 
 
-def machine_uptime(events: DataFrame, until: str = "2026-03-31 00:00:00") -> DataFrame:
-    """Seconds per machine RUNNING, and STOPPED by reason, from START and STOP events.
+def state_intervals(events: DataFrame, until: str = "2026-03-31 00:00:00") -> DataFrame:
+    """RUNNING and STOPPED intervals per machine from its START and STOP events.
 
-    Repeats collapse (an event of the previous event's type is dropped); each remaining
-    event's state lasts until the next remaining event or ``until``.
+    START and STOP events before ``until`` are ordered by event_time, then event_id;
+    repeats collapse (an event of the previous event's type is dropped); each remaining
+    event's state lasts until the next remaining event or ``until``. Output: machine_id,
+    state, reason (the STOP's reason, null for RUNNING), start, end.
     """
     end = F.lit(until).cast("timestamp")
     ss = with_readings(
@@ -307,13 +309,73 @@ def machine_uptime(events: DataFrame, until: str = "2026-03-31 00:00:00") -> Dat
         "prev_event_type"
     )
     nxt = seq.with_neighbour(kept, "machine_id", order, ["event_time"], "next")
-    until_t = F.coalesce(F.col("next_event_time"), end)
-    secs = (F.unix_micros(until_t) - F.unix_micros("event_time")) / F.lit(1e6)
-    state = F.when(F.col("event_type") == "START", "RUNNING").otherwise("STOPPED")
-    reason = F.when(F.col("event_type") == "STOP", F.col("reason"))
-    return nxt.groupBy("machine_id", state.alias("state"), reason.alias("reason")).agg(
-        F.sum(secs).alias("seconds")
+    return nxt.select(
+        "machine_id",
+        F.when(F.col("event_type") == "START", "RUNNING").otherwise("STOPPED").alias("state"),
+        F.when(F.col("event_type") == "STOP", F.col("reason")).alias("reason"),
+        F.col("event_time").alias("start"),
+        F.coalesce(F.col("next_event_time"), end).alias("end"),
+    )
+
+
+def machine_uptime(events: DataFrame, until: str = "2026-03-31 00:00:00") -> DataFrame:
+    """Seconds per machine RUNNING, and STOPPED by reason, from START and STOP events."""
+    micros = F.unix_micros("end") - F.unix_micros("start")
+    return state_intervals(events, until).groupBy("machine_id", "state", "reason").agg(
+        (F.sum(micros) / F.lit(1e6)).alias("seconds")
+    )
+
+
+def daily_state_seconds(intervals: DataFrame) -> DataFrame:
+    """Intervals split at UTC midnights: seconds per machine, day and state.
+
+    Each interval is spread over the days it overlaps (one row per day), so the work is
+    proportional to the intervals and the days they span.
+    """
+    day = F.explode(F.sequence(F.to_date("start"), F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))))
+    spread = intervals.where(F.col("end") > F.col("start")).select("machine_id", "state", "start", "end", day.alias("day"))
+    day_start = F.col("day").cast("timestamp")
+    lo = F.greatest(F.col("start"), day_start)
+    hi = F.least(F.col("end"), day_start + F.expr("INTERVAL 1 DAY"))
+    micros = F.unix_micros(hi) - F.unix_micros(lo)
+    return spread.groupBy("machine_id", "day").agg(
+        (F.sum(F.when(F.col("state") == "RUNNING", micros).otherwise(0)) / F.lit(1e6)).alias("running_seconds"),
+        (F.sum(micros) / F.lit(1e6)).alias("observed_seconds"),
+    )
+
+
+def oee_daily(events: DataFrame, orders: DataFrame, rated_speed: float = 180.0,
+              until: str = "2026-03-31 00:00:00") -> DataFrame:
+    """Overall equipment effectiveness per machine and UTC day.
+
+    availability: running over observed seconds of the day (observed: covered by a
+    START/STOP state); performance: mean START speed over ``rated_speed``; quality:
+    actual over planned quantity of the machine's orders completed that day; oee: their
+    product when all three are known. Rows: machine-days with a state, a START speed or
+    a completed order.
+    """
+    states = daily_state_seconds(state_intervals(events, until))
+    starts = with_readings(normalised_events(events).where(F.col("event_type") == "START"), normalise=False)
+    speed = starts.where(F.col("speed").isNotNull()).groupBy(
+        "machine_id", utc_date(F.col("event_time")).alias("day")).agg(F.avg("speed").alias("avg_speed"))
+    done = orders.select(
+        "order_id", "machine_id", "order_end_time", "planned_qty", "actual_qty", "order_status").distinct().where(
+        (F.col("order_status") == "COMPLETED") & F.col("order_end_time").isNotNull() & F.col("actual_qty").isNotNull())
+    quality = done.groupBy("machine_id", utc_date(F.col("order_end_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("orders_completed"),
+        (F.sum(F.col("actual_qty").cast("bigint")) / F.sum(F.col("planned_qty").cast("bigint"))).alias("quality"),
+    )
+    j = states.join(speed, ["machine_id", "day"], "full_outer").join(quality, ["machine_id", "day"], "full_outer")
+    availability = F.when(F.col("observed_seconds") > 0, F.col("running_seconds") / F.col("observed_seconds"))
+    performance = F.col("avg_speed") / F.lit(rated_speed)
+    out = j.select(
+        "machine_id", "day",
+        F.coalesce("running_seconds", F.lit(0.0)).alias("running_seconds"),
+        F.coalesce("observed_seconds", F.lit(0.0)).alias("observed_seconds"),
+        availability.alias("availability"), "avg_speed", performance.alias("performance"),
+        F.coalesce("orders_completed", F.lit(0)).cast("bigint").alias("orders_completed"), "quality",
     )
+    return out.withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
 
 
 def mtbf_mttr(events: DataFrame) -> DataFrame:

@@ -121,3 +121,8 @@ def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def machine_activity_sessions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.activity_sessions(_events(spark, base_dir))
+
+
+def oee_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily overall equipment effectiveness per machine (availability x performance x quality)."""
+    return ev.oee_daily(_events(spark, base_dir), read_table(spark, base_dir, "production_orders"))

@@ -79,3 +79,21 @@ def test_approximations_stay_within_their_bounds(spark, sf001):
             want_rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - want_rank) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_daily_split_adds_up_to_uptime(spark, sf001):
+    from millrace.plans import events as pe
+
+    daily = pe.oee_daily(spark, sf001).groupBy("machine_id").agg(
+        F.sum("running_seconds").alias("run"), F.sum("observed_seconds").alias("obs"))
+    up = pe.machine_uptime(spark, sf001).groupBy("machine_id").agg(
+        F.sum(F.when(F.col("state") == "RUNNING", F.col("seconds")).otherwise(0.0)).alias("run"),
+        F.sum("seconds").alias("obs"))
+    got = {r.machine_id: (r.run, r.obs) for r in daily.collect() if r.obs > 0}
+    want = {r.machine_id: (r.run, r.obs) for r in up.collect()}
+    assert got.keys() == want.keys()
+    for m, (run, obs) in want.items():
+        assert math.isclose(got[m][0], run, rel_tol=1e-9, abs_tol=1e-3)
+        assert math.isclose(got[m][1], obs, rel_tol=1e-9, abs_tol=1e-3)
+    bad = pe.oee_daily(spark, sf001).where("availability < 0 OR availability > 1 OR observed_seconds > 86400")
+    assert bad.count() == 0
