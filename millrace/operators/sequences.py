@@ -192,10 +192,15 @@ def interval_join(
     one up to the key's latest point) and joined to points on (key, bucket), so only
     intervals sharing a point's bucket are tested: no key-wide pairing.
     """
-    horizon = points.groupBy(key).agg(F.max(point_ts).alias("_h"))
+    horizon = points.groupBy(key).agg(F.min(point_ts).alias("_f"), F.max(point_ts).alias("_h"))
     iv = intervals.join(horizon, key, "inner")
-    last_us = F.coalesce(F.unix_micros(F.col(end)) - 1, F.unix_micros(F.col("_h")))
-    first_b = F.floor(F.unix_micros(F.col(start)) / F.lit(bucket_micros)).cast("bigint")
+    # Buckets are clamped to the key's first and last point: no point lies outside them,
+    # so a bogus far-future end or a years-old start spreads over the data's span only.
+    last_us = F.least(
+        F.coalesce(F.unix_micros(F.col(end)) - 1, F.unix_micros(F.col("_h"))), F.unix_micros(F.col("_h"))
+    )
+    first_us = F.greatest(F.unix_micros(F.col(start)), F.unix_micros(F.col("_f")))
+    first_b = F.floor(first_us / F.lit(bucket_micros)).cast("bigint")
     last_b = F.floor(last_us / F.lit(bucket_micros)).cast("bigint")
     spread = iv.where(last_b >= first_b).select(
         *[F.col(c) for c in intervals.columns],

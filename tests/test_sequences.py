@@ -105,6 +105,8 @@ def test_interval_join_matches_brute_force(spark):
         s = t0 + dt.timedelta(minutes=rnd.randint(0, 3000))
         e = None if j % 7 == 0 else s + dt.timedelta(minutes=rnd.randint(-5, 400))
         ivs.append((rnd.randint(1, 9), 1000 + j, s, e))
+    ivs.append((1, 2000, dt.datetime(2000, 1, 1), dt.datetime(9000, 1, 1)))
+    ivs.append((2, 2001, dt.datetime(1990, 1, 1), None))
     iv = spark.createDataFrame(ivs, "k long, iv long, s timestamp, e timestamp")
     got = sorted(tuple(r) for r in seq.interval_join(pts, iv, "k", "ts", "s", "e", 37 * MINUTE)
                  .select("id", "iv").collect())
