@@ -90,6 +90,25 @@ def start_dedup_sink(rows: DataFrame, table: str, checkpoint: str, keys: list[st
     return _trigger(w, available_now).start()
 
 
+def ingest_batch(batch: DataFrame, lake_path: str, quarantine: str, retention_seconds: int = 3600) -> None:
+    """One micro-batch of decoded records into the change lake and the quarantine.
+
+    Both writes append only keys their table does not hold yet (a change for the lake, a
+    record position for the quarantine), so a batch replayed after a restart adds
+    nothing to either.
+    """
+    batch = batch.persist()
+    try:
+        valid = ch.typed_changes(batch.where(F.col("verdict") == ch.KEEP)).select(*CHANGE_LAKE_COLUMNS)
+        rejected = batch.where(F.col("verdict") != ch.KEEP).select(
+            "partition", "offset", "arrival", F.col("verdict").alias("reason")
+        )
+        append_new_keys(valid, lake_path, ch.CHANGE_KEY, "arrival", retention_seconds, ["event_date"])
+        append_new_keys(rejected, quarantine, ["partition", "offset"], "arrival", 0)
+    finally:
+        batch.unpersist()
+
+
 def start_ingest(
     spark: SparkSession,
     raw: Topic,
@@ -101,15 +120,17 @@ def start_ingest(
     max_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Contract-mode ingestion: raw records -> deduplicated, typed, date-partitioned lake,
-    with rejected records (partition, offset, arrival, reason) in a quarantine table."""
+    with rejected records (partition, offset, arrival, reason) in a quarantine table.
+
+    One query reads and decodes each record once and writes both tables per micro-batch.
+    """
     records = topics.read_stream(spark, raw, max_per_trigger=max_per_trigger)
-    _, rejected = ch.cdc_drop_invalid(records)
-    lq = start_dedup_sink(
-        typed_valid_changes(records), lake_path, f"{checkpoint}/lake", ch.CHANGE_KEY,
-        retention_seconds, ["event_date"], available_now,
+    decoded = ch.decode_changes(records)
+    lake.guard_checkpoint(spark, lake_path, checkpoint)
+    w = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda b, i: ingest_batch(b, lake_path, quarantine, retention_seconds)
     )
-    qw = lake.parquet_stream_sink(rejected, quarantine, f"{checkpoint}/quarantine")
-    return [lq, _trigger(qw, available_now).start()]
+    return [_trigger(w, available_now).start()]
 
 
 def read_change_lake_stream(spark: SparkSession, lake_path: str) -> DataFrame:

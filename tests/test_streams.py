@@ -81,3 +81,22 @@ def test_equal_keys_share_a_topic_partition(spark, sf001):
     recs = spark.read.parquet(clean.folder).where("key IS NOT NULL")
     spread = recs.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1")
     assert recs.count() > 0 and spread.count() == 0
+
+
+def test_stream_quarantine_equals_batch_rejects(spark, sf001):
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    streams.run_ingest(spark, sf001, out)
+    got = spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "arrival", "reason")
+    _, want = ch.cdc_drop_invalid(changes.raw_records(spark, sf001))
+    assert same_multiset(got, want.select("partition", "offset", "arrival", "reason"))
+
+
+def test_replayed_ingest_batch_adds_nothing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="replay-")
+    decoded = ch.decode_changes(changes.raw_records(spark, sf001))
+    jobs.ingest_batch(decoded, f"{out}/lake", f"{out}/q")
+    first = (spark.read.parquet(f"{out}/lake").count(), spark.read.parquet(f"{out}/q").count())
+    jobs.ingest_batch(decoded, f"{out}/lake", f"{out}/q")
+    again = (spark.read.parquet(f"{out}/lake").count(), spark.read.parquet(f"{out}/q").count())
+    assert first == again
+    assert first[0] == changes.backfill_lake_batch(spark, sf001).count()
