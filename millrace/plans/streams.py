@@ -20,6 +20,7 @@ from millrace.sources import lake, topics
 from millrace.sources.tables import read_table
 from millrace.sources.topics import Topic
 from millrace.streaming import jobs
+from millrace.streaming.dedup import append_new_keys
 
 CLEAN_TOPIC = "mfg.clean.machine_events"
 PARITY_FIELDS = "event_id BIGINT, machine_id BIGINT, event_type STRING, event_time STRING, " \
@@ -155,19 +156,31 @@ def machine_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.read_snapshot(spark, f"{out}/latest", latest.schema)
 
 
+def split_late(batch: DataFrame, late_path: str, ontime_path: str, late_seconds: int = 3600) -> None:
+    """Write a micro-batch's late inserts to the late table and the rest to the lake.
+
+    Both writes append only keys their table lacks, so a replayed batch adds nothing.
+    """
+    lateness = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(1e6)
+    tagged = batch.withColumn("lateness_seconds", lateness).persist()
+    try:
+        is_late = (F.col("cdc_op") == "c") & F.col("event_time").isNotNull() & (F.col("lateness_seconds") > late_seconds)
+        late = tagged.where(is_late).select("event_id", "lsn", "machine_id", "event_time", "arrival", "lateness_seconds")
+        ontime = tagged.where(~is_late | is_late.isNull()).select(*CHANGE_LAKE_COLUMNS)
+        append_new_keys(late, late_path, ["event_id", "lsn"], "arrival", 0)
+        append_new_keys(ontime, ontime_path, ch.CHANGE_KEY, "arrival", 0, ["event_date"])
+    finally:
+        tagged.unpersist()
+
+
 def stream_late_quarantine(spark: SparkSession, base_dir: str, late_seconds: int = 3600) -> DataFrame:
     """Divert inserts arriving over an hour after their event time; the rest go on."""
     out = run_folder(spark, "late")
     rows = _lake_stream(spark, base_dir, out)
-    lateness = (F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(1e6)
-    tagged = rows.withColumn("lateness_seconds", lateness)
-    is_late = (F.col("cdc_op") == "c") & F.col("event_time").isNotNull() & (F.col("lateness_seconds") > late_seconds)
-    late = tagged.where(is_late).select("event_id", "lsn", "machine_id", "event_time", "arrival", "lateness_seconds")
-    ontime = tagged.where(~is_late | is_late.isNull()).select(*CHANGE_LAKE_COLUMNS)
-    q1 = lake.parquet_stream_sink(late, f"{out}/late", f"{out}/checkpoints/late").trigger(availableNow=True).start()
-    q2 = lake.parquet_stream_sink(ontime, f"{out}/ontime", f"{out}/checkpoints/ontime",
-                                  ["event_date"]).trigger(availableNow=True).start()
-    jobs.await_all([q1, q2])
+    q = rows.writeStream.option("checkpointLocation", f"{out}/checkpoints/late").foreachBatch(
+        lambda b, i: split_late(b, f"{out}/late", f"{out}/ontime", late_seconds)
+    ).trigger(availableNow=True).start()
+    jobs.await_all([q])
     return spark.read.parquet(f"{out}/late")
 
 

@@ -100,3 +100,13 @@ def test_replayed_ingest_batch_adds_nothing(spark, sf001):
     again = (spark.read.parquet(f"{out}/lake").count(), spark.read.parquet(f"{out}/q").count())
     assert first == again
     assert first[0] == changes.backfill_lake_batch(spark, sf001).count()
+
+
+def test_late_split_keeps_every_change(spark, sf001):
+    out = tempfile.mkdtemp(prefix="late-")
+    lake_rows = changes.backfill_lake_batch(spark, sf001)
+    streams.split_late(lake_rows, f"{out}/late", f"{out}/ontime")
+    late = spark.read.parquet(f"{out}/late")
+    ontime = spark.read.parquet(f"{out}/ontime")
+    assert late.count() + ontime.count() == lake_rows.count()
+    assert late.where("lateness_seconds <= 3600").count() == 0
