@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +106,10 @@ def data_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "quality")
     backfill(spark, raw_records(spark, base_dir), f"{out}/lake", f"{out}/quarantine")
     details = scorecard_details(spark, base_dir, read_lake(spark, f"{out}/lake"))
-    for name, df in details.items():
-        lake.replace_table(df, f"{out}/details/{name}")
+    # The checks are independent jobs; submitting them together lets their stages share
+    # the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(details)) as pool:
+        list(pool.map(lambda item: lake.replace_table(item[1], f"{out}/details/{item[0]}"), details.items()))
     written = {name: spark.read.parquet(f"{out}/details/{name}") for name in details}
     lake.replace_table(scorecard(spark, written), f"{out}/scorecard")
     return spark.read.parquet(f"{out}/scorecard")
