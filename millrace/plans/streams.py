@@ -153,7 +153,7 @@ def machine_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     q = jobs.start_snapshot_upsert(latest, f"{out}/latest", ["machine_id"], f"{out}/checkpoints/latest",
                                    available_now=True)
     jobs.await_all([q])
-    return lake.read_snapshot(spark, f"{out}/latest", latest.schema)
+    return jobs.read_latest(spark, f"{out}/latest", ["machine_id"], latest.schema)
 
 
 def split_late(batch: DataFrame, late_path: str, ontime_path: str, late_seconds: int = 3600) -> None:
@@ -199,7 +199,7 @@ def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     q = jobs.start_snapshot_upsert(agg, f"{out}/alerts", ["machine_id", "window_start"],
                                    f"{out}/checkpoints/alerts", available_now=True)
     jobs.await_all([q])
-    return lake.read_snapshot(spark, f"{out}/alerts", agg.schema)
+    return jobs.read_latest(spark, f"{out}/alerts", ["machine_id", "window_start"], agg.schema)
 
 
 def event_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def event_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     q = jobs.start_snapshot_upsert(agg, f"{out}/counts", ["machine_id", "window_start"],
                                    f"{out}/checkpoints/counts", available_now=True)
     jobs.await_all([q])
-    return lake.read_snapshot(spark, f"{out}/counts", agg.schema)
+    return jobs.read_latest(spark, f"{out}/counts", ["machine_id", "window_start"], agg.schema)
 
 
 def silent_machines(spark: SparkSession, base_dir: str, at: str = "2026-03-31 00:00:00",
@@ -246,7 +246,7 @@ def silent_machines(spark: SparkSession, base_dir: str, at: str = "2026-03-31 00
     q = jobs.start_snapshot_upsert(last, f"{out}/last", ["machine_id"], f"{out}/checkpoints/last",
                                    available_now=True)
     jobs.await_all([q])
-    stored = lake.read_snapshot(spark, f"{out}/last", last.schema)
+    stored = jobs.read_latest(spark, f"{out}/last", ["machine_id"], last.schema)
     return ev.last_heartbeat_report(read_table(spark, base_dir, "machines"), stored, at, hours)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators import changes as ch
 from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA
 from millrace.sources import lake, topics
+from millrace.session import path_exists
 from millrace.sources.topics import Topic
 from millrace.streaming.dedup import append_new_keys
 
@@ -140,15 +141,31 @@ def read_change_lake_stream(spark: SparkSession, lake_path: str) -> DataFrame:
 
 def start_snapshot_upsert(rows: DataFrame, table: str, keys: list[str], checkpoint: str,
                           output_mode: str = "update", available_now: bool = False) -> StreamingQuery:
-    """Merge each micro-batch of an aggregated stream into a snapshot table by ``keys``."""
+    """Keep the latest row per ``keys`` of an aggregated stream in ``table``.
+
+    In update mode a micro-batch holds the full current row of every key it changed, so
+    the latest batch wins per key. Each batch appends just its rows under ``batch=<id>``
+    (work proportional to the batch, not to the table); ``read_latest`` resolves the
+    table. A replayed batch finds its folder committed and writes nothing.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lake.upsert_snapshot(batch, table, keys, batch_id)
+        lake.append_batch_once(batch, table, batch_id)
 
     w = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, available_now).start()
 
 
+def read_latest(spark: SparkSession, table: str, keys: list[str], schema) -> DataFrame:
+    """The latest row per key of a table written by ``start_snapshot_upsert``."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    others = [f.name for f in schema.fields if f.name not in keys]
+    stored = spark.read.parquet(table)
+    latest = stored.groupBy(*keys).agg(F.max(F.struct("batch", *others)).alias("_l"))
+    return latest.select(*[F.col(f"_l.{c}").alias(c) if c in others else F.col(c) for c in schema.fieldNames()])
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query (availableNow queries stop once drained) and surface errors."""
     for q in queries:

@@ -110,3 +110,20 @@ def test_late_split_keeps_every_change(spark, sf001):
     ontime = spark.read.parquet(f"{out}/ontime")
     assert late.count() + ontime.count() == lake_rows.count()
     assert late.where("lateness_seconds <= 3600").count() == 0
+
+
+def test_latest_wins_across_many_micro_batches(spark, sf001):
+    out = tempfile.mkdtemp(prefix="upsert-")
+    events = read_table(spark, sf001, "machine_events")
+    for day in (5, 12, 19, 26, 40):
+        part = events.where(F.dayofmonth("event_time") < day) if day < 40 else events
+        part = part.where(F.col("event_id") % 5 == day % 5)
+        part.write.mode("append").parquet(f"{out}/feed")
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/feed")
+    counts = stream.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n"))
+    q = jobs.start_snapshot_upsert(counts, f"{out}/counts", ["machine_id"], f"{out}/ck", available_now=True)
+    jobs.await_all([q])
+    got = jobs.read_latest(spark, f"{out}/counts", ["machine_id"], counts.schema)
+    want = spark.read.parquet(f"{out}/feed").groupBy("machine_id").agg(F.count(F.lit(1)).alias("n"))
+    assert spark.read.parquet(f"{out}/counts").select("batch").distinct().count() > 1
+    assert same_multiset(got, want)
