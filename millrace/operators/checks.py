@@ -45,3 +45,27 @@ def reconcile(source: DataFrame, replica: DataFrame) -> DataFrame:
     only_s = s.subtract(r).select(F.lit("source_only").alias("side"), "*")
     only_r = r.subtract(s).select(F.lit("replica_only").alias("side"), "*")
     return only_s.unionByName(only_r)
+
+
+def reconcile_by_key(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
+    """``reconcile`` for tables holding at most one distinct row per ``key``.
+
+    One full outer join on the key, comparing rows null-safely: a changed row shows on
+    both sides, a missing one on one side. Each input is shuffled once, by the key,
+    instead of twice by every column as the two set differences would.
+    """
+    cols = source.columns
+    s = source.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("s"))
+    r = replica.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("r"))
+    j = s.join(r, "_k", "full_outer")
+    same = reduce(lambda a, b: a & b, [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in cols])
+    differs = F.col("s").isNull() | F.col("r").isNull() | ~same
+    sides = F.filter(
+        F.array(
+            F.when(F.col("s").isNotNull(), F.struct(F.lit("source_only").alias("side"), F.col("s").alias("row"))),
+            F.when(F.col("r").isNotNull(), F.struct(F.lit("replica_only").alias("side"), F.col("r").alias("row"))),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    out = j.where(differs).select(F.explode(sides).alias("o"))
+    return out.select("o.side", *[F.col(f"o.row.{c}").alias(c) for c in cols])

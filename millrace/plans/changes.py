@@ -193,7 +193,7 @@ def stg_machine_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows differing between the event table and its replica rebuilt from the topic."""
     source = read_table(spark, base_dir, "machine_events").select(*EVENT_COLUMNS)
-    return checks.reconcile(source, cdc_apply(spark, base_dir).select(*EVENT_COLUMNS))
+    return checks.reconcile_by_key(source, cdc_apply(spark, base_dir).select(*EVENT_COLUMNS), "event_id")
 
 
 def value_decode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def scorecard_details(spark: SparkSession, base_dir: str, lake: DataFrame) -> di
         "foreign_key": check_foreign_keys(spark, base_dir),
         "event_contract": ev.contract_violations(events),
         "order_state": od.order_state_violations(read_table(spark, base_dir, "production_orders")),
-        "reconcile": checks.reconcile(events.select(*EVENT_COLUMNS), replica),
+        "reconcile": checks.reconcile_by_key(events.select(*EVENT_COLUMNS), replica, "event_id"),
     }
 
 

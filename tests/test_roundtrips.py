@@ -126,3 +126,14 @@ def test_topic_consumer_reads_bare_and_wrapped_envelopes(spark, sf001):
             F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         back = orders.changes_from_topic(recs, image)
         assert same_multiset(back, captured.select("order_id", "op", "before", "after", "lsn"))
+
+
+def test_keyed_reconcile_equals_set_differences(spark):
+    from millrace.operators import checks
+
+    schema = "event_id long, machine_id long, error_code string"
+    source = spark.createDataFrame([(1, 7, None), (2, 7, "E1"), (2, 7, "E1"), (3, None, "E2"), (4, 8, None)], schema)
+    replica = spark.createDataFrame([(1, 7, None), (2, 7, "E9"), (3, None, "E2"), (5, 9, None)], schema)
+    keyed = checks.reconcile_by_key(source, replica, "event_id")
+    sets = checks.reconcile(source, replica)
+    assert keyed.count() == 4 and same_multiset(keyed, sets)
