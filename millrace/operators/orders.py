@@ -174,8 +174,10 @@ def cdc_capture(old: DataFrame, new: DataFrame, key: str = "order_id", version:
     no row. ``lsn`` is the version of the later snapshot.
     """
     cols = old.columns
-    o = old.distinct().select(F.col(key).alias("_k"), F.struct(*cols).alias("before"))
-    n = new.distinct().select(F.col(key).alias("_k"), F.struct(*cols).alias("after"))
+    # Rows sharing a key are stored copies of one row: dropping them by key shuffles by
+    # the key once, and the join below reuses that partitioning.
+    o = old.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("before"))
+    n = new.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("after"))
     j = o.join(n, "_k", "full_outer")
     same = reduce(
         lambda a, b: a & b, [F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in cols]
@@ -207,8 +209,8 @@ def order_history_scd2(prior: DataFrame, current: DataFrame, prior_at: str, curr
     cols = prior.columns
     t1 = F.lit(prior_at).cast("timestamp")
     t2 = F.lit(current_at).cast("timestamp")
-    p = prior.distinct().select(F.col(key).alias("_k"), F.struct(*cols).alias("p"))
-    c = current.distinct().select(F.col(key).alias("_k"), F.struct(*cols).alias("c"))
+    p = prior.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("p"))
+    c = current.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("c"))
     j = p.join(c, "_k", "full_outer")
     same = reduce(lambda a, b: a & b, [F.col(f"p.{x}").eqNullSafe(F.col(f"c.{x}")) for x in cols])
     null_ts = F.lit(None).cast("timestamp")
