@@ -166,6 +166,12 @@ def read_latest(spark: SparkSession, table: str, keys: list[str], schema) -> Dat
     return latest.select(*[F.col(f"_l.{c}").alias(c) if c in others else F.col(c) for c in schema.fieldNames()])
 
 
+def fold_latest(spark: SparkSession, table: str, keys: list[str], schema, out: str) -> None:
+    """Fold a table written by ``start_snapshot_upsert`` into one batch at a new path:
+    the latest row per key, so later reads need not resolve every batch again."""
+    lake.append_batch_once(read_latest(spark, table, keys, schema), out, 0)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query (availableNow queries stop once drained) and surface errors."""
     for q in queries:

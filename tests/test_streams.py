@@ -127,3 +127,17 @@ def test_latest_wins_across_many_micro_batches(spark, sf001):
     want = spark.read.parquet(f"{out}/feed").groupBy("machine_id").agg(F.count(F.lit(1)).alias("n"))
     assert spark.read.parquet(f"{out}/counts").select("batch").distinct().count() > 1
     assert same_multiset(got, want)
+
+
+def test_folded_monitor_reads_the_same(spark, sf001):
+    out = tempfile.mkdtemp(prefix="fold-")
+    events = read_table(spark, sf001, "machine_events")
+    events.write.parquet(f"{out}/feed")
+    stream = spark.readStream.schema(events.schema).parquet(f"{out}/feed")
+    counts = stream.groupBy("machine_id").agg(F.count(F.lit(1)).alias("n"))
+    jobs.await_all([jobs.start_snapshot_upsert(counts, f"{out}/counts", ["machine_id"], f"{out}/ck",
+                                               available_now=True)])
+    jobs.fold_latest(spark, f"{out}/counts", ["machine_id"], counts.schema, f"{out}/folded")
+    a = jobs.read_latest(spark, f"{out}/counts", ["machine_id"], counts.schema)
+    b = jobs.read_latest(spark, f"{out}/folded", ["machine_id"], counts.schema)
+    assert same_multiset(a, b)
