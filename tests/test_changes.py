@@ -123,3 +123,20 @@ def test_dedup_keeps_earliest_arrival(spark):
     valid, _ = ch.cdc_drop_invalid(records(spark, [v, v, v]))
     rows = ch.dedup_changes(ch.typed_changes(valid)).collect()
     assert len(rows) == 1 and rows[0].arrival == T0
+
+
+def test_golden_manual_error_event(spark):
+    """An ERROR with an unlisted code and a note-only payload passes through unchanged,
+    payload spacing kept, while the contract check reports its missing fields."""
+    from millrace.operators import events as ev
+
+    aft = {"event_id": 42, "machine_id": 1, "event_type": "ERROR", "event_time": "2026-01-28T20:30:00Z",
+           "error_code": "E999", "payload": '{"note": "TEST_EVENT"}'}
+    rows = ch.clean_rows(records(spark, [env(aft=aft, wrapped=True)]))
+    msg = json.loads(ch.clean_messages(rows).first().value)
+    assert msg == {**aft, "cdc_op": "c", "lsn": 10}
+    table = spark.createDataFrame(
+        [(42, 1, "ERROR", dt.datetime(2026, 1, 28, 20, 30), "E999", '{"note": "TEST_EVENT"}')],
+        "event_id long, machine_id long, event_type string, event_time timestamp, error_code string, payload string")
+    got = sorted(r.violation for r in ev.contract_violations(table).collect())
+    assert got == ["missing:severity", "missing:temp"]
