@@ -28,6 +28,20 @@ def first_copies(batch: DataFrame, keys: list[str], arrival: str = "arrival") ->
     ).select(*batch.columns)
 
 
+def _partition_paths(rows: DataFrame, table: str, partition_by) -> list[str] | None:
+    """Folders of ``table`` holding the batch's partition values (copies of a row share
+    them), so the lookup lists only those folders, not the whole table. None when the
+    table is not partitioned."""
+    if len(partition_by) != 1:
+        return None
+    col = partition_by[0]
+    spark = rows.sparkSession
+    values = [r[0] for r in rows.select(col).distinct().collect()]
+    names = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
+    paths = [f"{table}/{col}={n}" for n in names]
+    return [p for p in paths if path_exists(spark, p)]
+
+
 def append_new_keys(
     batch: DataFrame,
     table: str,
@@ -53,17 +67,18 @@ def append_new_keys(
         elif path_exists(spark, table):
             lo = F.lit(span["lo"]) - F.expr(f"INTERVAL {retention_seconds} SECONDS")
             hi = F.lit(span["hi"]) + F.expr(f"INTERVAL {retention_seconds} SECONDS")
-            seen = spark.read.schema(batch.schema).parquet(table).where(F.col(arrival).between(lo, hi))
-            for col in partition_by:
-                # Copies of a row share its partition values: read only the batch's partitions.
-                values = [r[0] for r in rows.select(col).distinct().collect()]
-                known = [v for v in values if v is not None]
-                cond = F.col(col).isin(known) if known else F.lit(False)
-                if len(known) < len(values):
-                    cond = cond | F.col(col).isNull()
-                seen = seen.where(cond)
-            seen = seen.select(*keys)
-            new = rows.join(seen, keys, "left_anti")
+            paths = _partition_paths(rows, table, partition_by)
+            if paths is None:
+                seen = spark.read.schema(batch.schema).parquet(table)
+            elif paths:
+                seen = spark.read.schema(batch.schema).option("basePath", table).parquet(*paths)
+            else:
+                seen = None
+            if seen is None:
+                new = rows
+            else:
+                seen = seen.where(F.col(arrival).between(lo, hi)).select(*keys)
+                new = rows.join(seen, keys, "left_anti")
         else:
             new = rows
         w = new.write.mode("append")
