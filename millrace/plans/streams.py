@@ -15,7 +15,7 @@ from millrace.operators import changes as ch
 from millrace.operators import events as ev
 from millrace.plans.changes import raw_topic
 from millrace.schemas import CHANGE_LAKE_COLUMNS, CLEAN_MESSAGE_SCHEMA, LAKE_COLUMNS, table_schema
-from millrace.session import run_folder, use_utc
+from millrace.session import run_folder, prepare_session
 from millrace.sources import lake, topics
 from millrace.sources.tables import read_table
 from millrace.sources.topics import Topic
@@ -204,7 +204,7 @@ def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """machine_events read as a stream of its files."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.readStream.schema(table_schema("machine_events")).option(
         "pathGlobFilter", "machine_events.parquet").parquet(base_dir)
 

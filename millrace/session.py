@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every date and hour here is a UTC one."""
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC (every date and hour here is a UTC one) and read
+    JSON objects with repeated keys as most parsers do, the last value winning, instead
+    of rejecting them."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.schemas import TABLE_COLUMNS, table_schema
-from millrace.session import path_exists, use_utc
+from millrace.session import path_exists, prepare_session
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -17,7 +17,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; the session is pinned to UTC first."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -77,7 +77,7 @@ def table_scan(spark: SparkSession, source: str, columns: list[str], split_on: s
     ranges are read as filtered scans (pushed down to row groups) and unioned. The
     first range also takes null keys, as a partitioned JDBC read does.
     """
-    use_utc(spark)
+    prepare_session(spark)
     if source.startswith("jdbc:"):
         props = dict(properties or {})
         bounds = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.schemas import TOPIC_RECORD_SCHEMA
-from millrace.session import use_utc
+from millrace.session import prepare_session
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
     ``starting`` applies to Kafka only and only on a query's first start; afterwards
     the checkpoint's offsets decide. A folder topic is read from its first file.
     """
-    use_utc(spark)
+    prepare_session(spark)
     if topic.folder is not None:
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
         if topic.glob:
@@ -67,7 +67,7 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
 
 def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     """All retained records of a topic as a table."""
-    use_utc(spark)
+    prepare_session(spark)
     if topic.folder is not None:
         reader = spark.read.schema(TOPIC_RECORD_SCHEMA)
         if topic.glob:

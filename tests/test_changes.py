@@ -140,3 +140,12 @@ def test_golden_manual_error_event(spark):
         "event_id long, machine_id long, event_type string, event_time timestamp, error_code string, payload string")
     got = sorted(r.violation for r in ev.contract_violations(table).collect())
     assert got == ["missing:severity", "missing:temp"]
+
+
+def test_repeated_json_keys_keep_the_last_value(spark):
+    from millrace.session import prepare_session
+
+    prepare_session(spark)
+    value = b'{"after": {"event_id": 1, "event_id": 2, "machine_id": 7}, "op": "c", "source": {"lsn": 3}}'
+    row = ch.decode_changes(records(spark, [value])).first()
+    assert (row.verdict, row.event_id) == ("keep", 2)
