@@ -136,6 +136,7 @@ def backfill(spark: SparkSession, records: DataFrame, lake_path: str, quarantine
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The change lake's rows in lake column order."""
     return spark.read.parquet(lake_path).select(*CHANGE_LAKE_COLUMNS)
 
 

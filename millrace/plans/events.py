@@ -22,6 +22,7 @@ def _machines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed readings chosen by event type."""
     return ev.payload_unpack(_events(spark, base_dir))
 
 
@@ -35,18 +36,22 @@ def payload_pack(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payload keys per event type and whether the contract names them."""
     return ev.payload_key_profile(_events(spark, base_dir))
 
 
 def daily_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per day and type."""
     return ev.daily_event_counts(_events(spark, base_dir))
 
 
 def check_event_contract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events breaking the event contract, with the violation."""
     return ev.contract_violations(_events(spark, base_dir))
 
 
 def plant_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events, errors and hottest error per factory and machine type."""
     return ev.plant_event_summary(_events(spark, base_dir), _machines(spark, base_dir))
 
 
@@ -62,64 +67,79 @@ def event_fact_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_rate_by_machine_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors per 1000 events by machine type and age."""
     return ev.error_rate_by_machine_age(_events(spark, base_dir), _machines(spark, base_dir))
 
 
 def daily_production_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per factory and day: completed production, errors and stops."""
     return od.daily_production_mart(
         read_table(spark, base_dir, "production_orders"), _machines(spark, base_dir), _events(spark, base_dir)
     )
 
 
 def vibration_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per machine least-squares trend of vibration over the month."""
     return ev.vibration_trend(_events(spark, base_dir))
 
 
 def approx_distinct_machines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate active machines per day."""
     return ev.approx_distinct_machines(_events(spark, base_dir))
 
 
 def approx_sensor_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate percentiles of vibration and current per type."""
     return ev.approx_sensor_quantiles(_events(spark, base_dir), _machines(spark, base_dir))
 
 
 def sensor_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vibration far from the mean of the previous 20 readings."""
     return ev.sensor_anomalies(_events(spark, base_dir))
 
 
 def heartbeat_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps over 12 hours between a machine's heartbeats."""
     return ev.heartbeat_gaps(_events(spark, base_dir))
 
 
 def machine_uptime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time running and stopped by reason."""
     return ev.machine_uptime(_events(spark, base_dir))
 
 
 def machine_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per machine and day: counts by type and key readings."""
     return ev.machine_daily_kpis(_events(spark, base_dir))
 
 
 def error_code_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors per factory, code and day."""
     return ev.error_code_frequency(_events(spark, base_dir), _machines(spark, base_dir))
 
 
 def stop_reason_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop reasons per factory ranked with shares."""
     return ev.stop_reason_pareto(_events(spark, base_dir), _machines(spark, base_dir))
 
 
 def mtbf_mttr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean time between errors and from an error to the next start."""
     return ev.mtbf_mttr(_events(spark, base_dir))
 
 
 def top_machines_by_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten machines with the most errors."""
     return ev.top_machines_by_errors(_events(spark, base_dir), 10)
 
 
 def error_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-minute windows with three or more errors."""
     return ev.error_bursts(_events(spark, base_dir))
 
 
 def machine_activity_sessions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity sessions computed in batch over the stored events."""
     return ev.activity_sessions(_events(spark, base_dir))
 
 

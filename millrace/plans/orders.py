@@ -30,18 +30,22 @@ def _prior(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_running_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each machine's latest RUNNING order."""
     return od.latest_running_order(_orders(spark, base_dir))
 
 
 def machines_without_running_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machines with no RUNNING order."""
     return od.machines_without_running_order(read_table(spark, base_dir, "machines"), _orders(spark, base_dir))
 
 
 def multiple_running_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Machines with more than one RUNNING order."""
     return od.multiple_running_orders(_orders(spark, base_dir))
 
 
 def order_state_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose status, times and quantities contradict."""
     return od.order_state_violations(_orders(spark, base_dir))
 
 
@@ -72,6 +76,7 @@ def close_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cdc_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change rows between two order extracts."""
     return od.cdc_capture(_prior(spark, base_dir), _orders(spark, base_dir), "order_id", 2)
 
 
@@ -116,6 +121,7 @@ def envelopes(changes: DataFrame, schema: str, table: str, key: str = "order_id"
 
 
 def cdc_envelope_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order changes as JSON envelopes with tombstones."""
     return envelopes(cdc_capture(spark, base_dir), *ORDERS_TABLE).select("key", "value")
 
 
@@ -183,24 +189,29 @@ def order_replica_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each order with its validity interval."""
     return od.order_history_scd2(_prior(spark, base_dir), _orders(spark, base_dir), PRIOR_AT, CURRENT_AT)
 
 
 def order_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Produced over planned quantity and cost, rolled up."""
     return od.order_attainment(
         _orders(spark, base_dir), read_table(spark, base_dir, "machines"), read_table(spark, base_dir, "products")
     )
 
 
 def errors_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors on an order's machine while it was open."""
     return od.errors_per_order(_orders(spark, base_dir), read_table(spark, base_dir, "machine_events"))
 
 
 def order_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed order durations per category."""
     return od.order_duration_stats(_orders(spark, base_dir), read_table(spark, base_dir, "products"))
 
 
 def product_output_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and cost per product and completion day."""
     return od.product_output_daily(_orders(spark, base_dir), read_table(spark, base_dir, "products"))
 
 

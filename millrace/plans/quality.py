@@ -22,6 +22,7 @@ LAKE_REQUIRED = ["event_id", "machine_id", "event_type", "event_time"]
 
 
 def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null or repeated keys."""
     return checks.union_all(
         [checks.check_primary_key(read_table(spark, base_dir, t), PRIMARY_KEYS[t], t) for t in OPERATIONAL]
     )
@@ -45,6 +46,7 @@ def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and events whose parent is missing."""
     orders = read_table(spark, base_dir, "production_orders")
     machines = read_table(spark, base_dir, "machines")
     return checks.union_all([

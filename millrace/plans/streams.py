@@ -28,6 +28,7 @@ PARITY_FIELDS = "event_id BIGINT, machine_id BIGINT, event_type STRING, event_ti
 
 
 def clean_topic(folder: str, min_partitions: int | None = None) -> Topic:
+    """The clean event topic kept as records in ``folder``."""
     return Topic(CLEAN_TOPIC, folder=folder, min_partitions=min_partitions)
 
 
@@ -48,6 +49,7 @@ def run_lake_job(spark: SparkSession, clean: Topic, out: str) -> str:
 
 
 def read_clean_topic(spark: SparkSession, clean: Topic, fields: str | None = None) -> DataFrame:
+    """A clean topic's messages decoded into columns, with the key as text."""
     recs = spark.read.parquet(clean.folder)
     schema = fields or CLEAN_MESSAGE_SCHEMA
     return recs.select(F.col("key").cast("string").alias("key"),
@@ -96,6 +98,7 @@ def run_ingest(spark: SparkSession, base_dir: str, out: str) -> str:
 
 
 def ingest_raw_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract-mode ingestion to a deduplicated lake with a quarantine."""
     out = run_folder(spark, "ingest")
     return spark.read.parquet(run_ingest(spark, base_dir, out)).select(*CHANGE_LAKE_COLUMNS)
 

@@ -42,11 +42,13 @@ def load_if_empty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_time_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events in a half-open time range."""
     events = read_table(spark, base_dir, "machine_events")
     return tb.scan_time_range(events, "2026-03-10 00:00:00", "2026-03-11 00:00:00")
 
 
 def scan_machine_time_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Given machines' events in a time range."""
     events = read_table(spark, base_dir, "machine_events")
     return tb.scan_machine_time_range(events, [7, 12, 13], "2026-03-10 00:00:00", "2026-03-12 00:00:00")
 
