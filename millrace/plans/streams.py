@@ -258,10 +258,13 @@ def machine_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     sessions at silences over thirty minutes (no event is dropped as late)."""
     out = run_folder(spark, "sessions")
     landed = f"{out}/events"
-    q = jobs.start_dedup_sink(event_stream(spark, base_dir), landed, f"{out}/checkpoints/land", ["event_id"],
-                              0, available_now=True, time_col="event_time")
+    # Copies of an event share its date, so the landed events are partitioned by it and
+    # each micro-batch's lookup reads only its own dates.
+    stream = event_stream(spark, base_dir).withColumn("event_date", F.to_date("event_time"))
+    q = jobs.start_dedup_sink(stream, landed, f"{out}/checkpoints/land", ["event_id"], 0, ["event_date"],
+                              available_now=True, time_col="event_time")
     jobs.await_all([q])
-    return ev.activity_sessions(spark.read.parquet(landed))
+    return ev.activity_sessions(spark.read.parquet(landed).drop("event_date"))
 
 
 def topic_source(spark: SparkSession, base_dir: str) -> DataFrame:
