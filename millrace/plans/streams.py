@@ -82,9 +82,9 @@ def stream_dedup(spark: SparkSession, base_dir: str, retention_seconds: int = 60
     out = run_folder(spark, "dedup")
     records = topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism))
     valid, _ = ch.cdc_drop_invalid(records)
-    rows = valid.select(*ch.CLEAN_MESSAGE_FIELDS, "arrival")
+    rows = valid.select(*ch.CLEAN_MESSAGE_FIELDS, "arrival", F.to_date("arrival").alias("arrival_date"))
     q = jobs.start_dedup_sink(rows, f"{out}/deduplicated", f"{out}/checkpoints/dedup", ch.CHANGE_KEY,
-                              retention_seconds, available_now=True)
+                              retention_seconds, ["arrival_date"], available_now=True, arrival_partition=True)
     jobs.await_all([q])
     return spark.read.parquet(f"{out}/deduplicated").select(*ch.CLEAN_MESSAGE_FIELDS, "arrival")
 

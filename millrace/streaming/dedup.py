@@ -13,6 +13,8 @@ its own rows already written and adds nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def _partition_paths(rows: DataFrame, table: str, partition_by) -> list[str] | N
     return [p for p in paths if path_exists(spark, p)]
 
 
+def _date_span_paths(spark, table: str, col: str, lo, hi, retention_seconds: int) -> list[str]:
+    """Existing folders of ``table`` for every UTC date from lo - span to hi + span."""
+    span = dt.timedelta(seconds=retention_seconds)
+    first, last = (lo - span).date(), (hi + span).date()
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    paths = [f"{table}/{col}={d.isoformat()}" for d in days]
+    return [p for p in paths if path_exists(spark, p)]
+
+
 def append_new_keys(
     batch: DataFrame,
     table: str,
@@ -49,11 +60,15 @@ def append_new_keys(
     arrival: str = "arrival",
     retention_seconds: int = 3600,
     partition_by: list[str] | tuple[str, ...] = (),
+    arrival_partition: bool = False,
 ) -> None:
     """Append the batch's keys that the table does not hold yet (see module doc).
 
     ``arrival`` is the time column kept at its earliest and used to bound the lookup:
     an earlier copy of a key lies within ``retention_seconds`` of the copy at hand.
+    With ``arrival_partition`` the single partition column is the UTC date of
+    ``arrival``; copies may then fall on neighbouring dates, so the lookup reads every
+    date the redelivery span around the batch's arrivals touches.
     """
     spark = batch.sparkSession
     micros_timestamps(spark)
@@ -67,7 +82,10 @@ def append_new_keys(
         elif path_exists(spark, table):
             lo = F.lit(span["lo"]) - F.expr(f"INTERVAL {retention_seconds} SECONDS")
             hi = F.lit(span["hi"]) + F.expr(f"INTERVAL {retention_seconds} SECONDS")
-            paths = _partition_paths(rows, table, partition_by)
+            if arrival_partition:
+                paths = _date_span_paths(spark, table, partition_by[0], span["lo"], span["hi"], retention_seconds)
+            else:
+                paths = _partition_paths(rows, table, partition_by)
             if paths is None:
                 seen = spark.read.schema(batch.schema).parquet(table)
             elif paths:

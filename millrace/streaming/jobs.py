@@ -80,12 +80,13 @@ def typed_valid_changes(records: DataFrame) -> DataFrame:
 
 def start_dedup_sink(rows: DataFrame, table: str, checkpoint: str, keys: list[str],
                      retention_seconds: int = 3600, partition_by: list[str] | tuple[str, ...] = (),
-                     available_now: bool = False, time_col: str = "arrival") -> StreamingQuery:
+                     available_now: bool = False, time_col: str = "arrival",
+                     arrival_partition: bool = False) -> StreamingQuery:
     """Append each micro-batch's first copies of new keys to ``table`` (see dedup)."""
     lake.guard_checkpoint(rows.sparkSession, table, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(batch, table, keys, time_col, retention_seconds, partition_by)
+        append_new_keys(batch, table, keys, time_col, retention_seconds, partition_by, arrival_partition)
 
     w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, available_now).start()

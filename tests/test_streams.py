@@ -141,3 +141,17 @@ def test_folded_monitor_reads_the_same(spark, sf001):
     a = jobs.read_latest(spark, f"{out}/counts", ["machine_id"], counts.schema)
     b = jobs.read_latest(spark, f"{out}/folded", ["machine_id"], counts.schema)
     assert same_multiset(a, b)
+
+
+def test_arrival_partitioned_dedup_finds_copies_across_midnight(spark):
+    from millrace.streaming.dedup import append_new_keys
+
+    out = tempfile.mkdtemp(prefix="midnight-")
+    schema = "event_id long, lsn long, cdc_op string, arrival timestamp, arrival_date date"
+    first = spark.createDataFrame([(1, 5, "c", dt.datetime(2026, 3, 1, 23, 58), dt.date(2026, 3, 1))], schema)
+    copy = spark.createDataFrame([(1, 5, "c", dt.datetime(2026, 3, 2, 0, 3), dt.date(2026, 3, 2)),
+                                  (2, 6, "c", dt.datetime(2026, 3, 2, 0, 4), dt.date(2026, 3, 2))], schema)
+    for b in (first, copy):
+        append_new_keys(b, out, ["event_id", "lsn", "cdc_op"], "arrival", 600, ["arrival_date"], True)
+    got = sorted((r.event_id, r.arrival) for r in spark.read.parquet(out).collect())
+    assert got == [(1, dt.datetime(2026, 3, 1, 23, 58)), (2, dt.datetime(2026, 3, 2, 0, 4))]
