@@ -168,9 +168,10 @@ def split_late(batch: DataFrame, late_path: str, ontime_path: str, late_seconds:
     tagged = batch.withColumn("lateness_seconds", lateness).persist()
     try:
         is_late = (F.col("cdc_op") == "c") & F.col("event_time").isNotNull() & (F.col("lateness_seconds") > late_seconds)
-        late = tagged.where(is_late).select("event_id", "lsn", "machine_id", "event_time", "arrival", "lateness_seconds")
+        late = tagged.where(is_late).select("event_id", "lsn", "machine_id", "event_time", "arrival",
+                                            "lateness_seconds", "event_date")
         ontime = tagged.where(~is_late | is_late.isNull()).select(*CHANGE_LAKE_COLUMNS)
-        append_new_keys(late, late_path, ["event_id", "lsn"], "arrival", 0)
+        append_new_keys(late, late_path, ["event_id", "lsn"], "arrival", 0, ["event_date"])
         append_new_keys(ontime, ontime_path, ch.CHANGE_KEY, "arrival", 0, ["event_date"])
     finally:
         tagged.unpersist()
@@ -184,7 +185,8 @@ def stream_late_quarantine(spark: SparkSession, base_dir: str, late_seconds: int
         lambda b, i: split_late(b, f"{out}/late", f"{out}/ontime", late_seconds)
     ).trigger(availableNow=True).start()
     jobs.await_all([q])
-    return spark.read.parquet(f"{out}/late")
+    return spark.read.parquet(f"{out}/late").select(
+        "event_id", "lsn", "machine_id", "event_time", "arrival", "lateness_seconds")
 
 
 def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

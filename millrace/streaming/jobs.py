@@ -103,10 +103,11 @@ def ingest_batch(batch: DataFrame, lake_path: str, quarantine: str, retention_se
     try:
         valid = ch.typed_changes(batch.where(F.col("verdict") == ch.KEEP)).select(*CHANGE_LAKE_COLUMNS)
         rejected = batch.where(F.col("verdict") != ch.KEEP).select(
-            "partition", "offset", "arrival", F.col("verdict").alias("reason")
+            "partition", "offset", "arrival", F.col("verdict").alias("reason"),
+            F.to_date("arrival").alias("arrival_date"),
         )
         append_new_keys(valid, lake_path, ch.CHANGE_KEY, "arrival", retention_seconds, ["event_date"])
-        append_new_keys(rejected, quarantine, ["partition", "offset"], "arrival", 0)
+        append_new_keys(rejected, quarantine, ["partition", "offset"], "arrival", 0, ["arrival_date"], True)
     finally:
         batch.unpersist()
 
