@@ -60,11 +60,6 @@ def _current(spark: SparkSession, path: str) -> str | None:
     return text.strip() if text else None
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    name = _current(spark, path)
-    return int(name.split("=", 1)[1].split("-", 1)[0]) if name else None
-
-
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed version of a snapshot table (empty with ``schema`` before the first)."""
     name = _current(spark, path)
@@ -80,24 +75,6 @@ def commit_snapshot(rows: DataFrame, path: str, version: int) -> None:
     write_text(rows.sparkSession, f"{path}/_current", name)
 
 
-def upsert_snapshot(updates: DataFrame, path: str, keys: list[str], version: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and keep the others.
-
-    Used from ``foreachBatch`` with the batch id as ``version``: a batch committed before
-    a restart is not applied again.
-    """
-    spark = updates.sparkSession
-    prior = current_version(spark, path)
-    if prior is not None and prior >= version:
-        return
-    if prior is None:
-        merged = updates
-    else:
-        old = read_snapshot(spark, path, updates.schema)
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    commit_snapshot(merged, path, version)
-
-
 def append_batch_once(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch's rows under ``batch=<id>`` unless that batch was committed.
 
