@@ -11,7 +11,7 @@ from millrace.operators import checks
 from millrace.schemas import CHANGE_LAKE_COLUMNS, EVENT_COLUMNS
 from millrace.session import run_folder
 from millrace.sources import lake
-from millrace.sources.tables import read_table, spread
+from millrace.sources.tables import read_table, scan_time_range, spread
 from millrace.sources.topics import Topic
 
 EVENTS_TOPIC = "mfg.public.machine_events"
@@ -219,3 +219,16 @@ def event_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean JSON messages parsed with the fixed message schema into typed lake rows."""
     return ch.event_decode(ch.clean_messages(ch.clean_rows(raw_records(spark, base_dir))))
+
+
+def lake_time_range_scan(spark: SparkSession, base_dir: str, start: str = "2026-03-10 00:00:00",
+                         end: str = "2026-03-11 00:00:00") -> DataFrame:
+    """Changes with start <= event_time < end, read from the compacted lake.
+
+    The range adds its event_date predicate, so whole day folders are pruned and, inside
+    a day, row groups sorted by machine and time are skipped by their statistics.
+    """
+    out = run_folder(spark, "lake-scan")
+    backfill(spark, raw_records(spark, base_dir), f"{out}/lake", f"{out}/quarantine")
+    compact(spark, f"{out}/lake", f"{out}/compacted")
+    return scan_time_range(read_lake(spark, f"{out}/compacted"), start, end)

@@ -61,3 +61,9 @@ def test_projection_prunes_scan_columns(spark, sf001):
 def test_envelope_is_parsed_once_per_record(spark, sf001):
     text = plan_text(changes.cdc_apply(spark, sf001))
     assert text.count("parseJson") == 1
+
+
+def test_lake_range_scan_prunes_days_and_row_groups(spark, sf001):
+    text = plan_text(changes.lake_time_range_scan(spark, sf001))
+    assert "PartitionFilters: [" in text and "event_date" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "event_time" in text.split("PushedFilters: [", 1)[1].split("]", 1)[0]
