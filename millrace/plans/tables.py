@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.schemas import EVENT_COLUMNS
+from millrace.schemas import EVENT_COLUMNS, TABLE_COLUMNS
 from millrace.session import run_folder
 from millrace.sources import tables as tb
 from millrace.sources.tables import read_table
@@ -74,3 +74,19 @@ def sample_rows(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 42)
     m = read_table(spark, base_dir, "machines")
     rank = F.md5(F.concat(F.lit(f"{seed}:"), F.col("machine_id").cast("string")))
     return m.orderBy(rank, F.col("machine_id")).limit(k)
+
+
+def table_create(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the four typed operational tables at a new location (each only if absent)
+    and load each from its extract by column name, types enforced; one row per table
+    with its row and column count."""
+    out = run_folder(spark, "typed-tables")
+    parts = []
+    for name in TABLE_COLUMNS:
+        target = f"{out}/{name}"
+        tb.table_create(spark, name, target)
+        tb.table_append(read_table(spark, base_dir, name), name, target)
+        loaded = spark.read.parquet(target)
+        parts.append(loaded.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(loaded.columns)).alias("n_columns")))
+    return reduce(lambda a, b: a.unionByName(b), parts)

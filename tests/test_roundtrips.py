@@ -137,3 +137,17 @@ def test_keyed_reconcile_equals_set_differences(spark):
     keyed = checks.reconcile_by_key(source, replica, "event_id")
     sets = checks.reconcile(source, replica)
     assert keyed.count() == 4 and same_multiset(keyed, sets)
+
+
+def test_created_tables_carry_the_declared_types(spark, odd):
+    from millrace.schemas import TABLE_COLUMNS, table_schema
+    from millrace.sources import tables as tb
+
+    out = run_folder(spark, "typed-test")
+    for name in TABLE_COLUMNS:
+        tb.table_create(spark, name, f"{out}/{name}")
+        assert not tb.table_create(spark, name, f"{out}/{name}")
+        tb.table_append(read_table(spark, odd, name), name, f"{out}/{name}")
+        loaded = spark.read.parquet(f"{out}/{name}")
+        assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in table_schema(name)]
+        assert loaded.count() == read_table(spark, odd, name).count()
