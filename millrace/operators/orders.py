@@ -167,18 +167,22 @@ def rows_equal(left: str, right: str, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
 
 
-def cdc_capture(old: DataFrame, new: DataFrame, key: str = "order_id", version: int = 2) -> DataFrame:
+def cdc_capture(old: DataFrame, new: DataFrame, keys: str | list[str] = "order_id", version: int = 2) -> DataFrame:
     """Change rows turning ``old`` into ``new``: op c, u or d with before/after images.
 
-    A full outer join on the key; unchanged rows (null-safe equal on every column) give
-    no row. ``lsn`` is the version of the later snapshot.
+    A full outer join on the key column(s); unchanged rows (null-safe equal on every
+    column) give no row. ``lsn`` is the version of the later snapshot. Rows sharing a key
+    are stored copies of one row: dropping them by key shuffles by the key once, and the
+    join reuses that partitioning.
     """
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
     cols = old.columns
-    # Rows sharing a key are stored copies of one row: dropping them by key shuffles by
-    # the key once, and the join below reuses that partitioning.
-    o = old.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("before"))
-    n = new.dropDuplicates([key]).select(F.col(key).alias("_k"), F.struct(*cols).alias("after"))
-    j = o.join(n, "_k", "full_outer")
+    alias = {k: f"_k{i}" for i, k in enumerate(key_cols)}
+    o = old.dropDuplicates(key_cols).select(*[F.col(k).alias(a) for k, a in alias.items()],
+                                            F.struct(*cols).alias("before"))
+    n = new.dropDuplicates(key_cols).select(*[F.col(k).alias(a) for k, a in alias.items()],
+                                            F.struct(*cols).alias("after"))
+    j = o.join(n, list(alias.values()), "full_outer")
     same = reduce(
         lambda a, b: a & b, [F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in cols]
     )
@@ -188,7 +192,8 @@ def cdc_capture(old: DataFrame, new: DataFrame, key: str = "order_id", version:
         .when(~same, "u")
     )
     return j.select(
-        F.col("_k").alias(key), op.alias("op"), "before", "after", F.lit(version).cast("bigint").alias("lsn")
+        *[F.col(a).alias(k) for k, a in alias.items()], op.alias("op"), "before", "after",
+        F.lit(version).cast("bigint").alias("lsn"),
     ).where(F.col("op").isNotNull())
 
 

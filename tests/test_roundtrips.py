@@ -151,3 +151,11 @@ def test_created_tables_carry_the_declared_types(spark, odd):
         loaded = spark.read.parquet(f"{out}/{name}")
         assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in table_schema(name)]
         assert loaded.count() == read_table(spark, odd, name).count()
+
+
+def test_capture_on_a_compound_key(spark):
+    schema = "site long, item long, qty int, note string"
+    old = spark.createDataFrame([(1, 1, 5, None), (1, 2, 6, "a"), (2, 1, 7, None), (2, 1, 7, None)], schema)
+    new = spark.createDataFrame([(1, 1, 5, None), (1, 2, 9, "a"), (3, 3, 1, "b")], schema)
+    got = sorted((r.site, r.item, r.op) for r in od.cdc_capture(old, new, ["site", "item"], 4).collect())
+    assert got == [(1, 2, "u"), (2, 1, "d"), (3, 3, "c")]
