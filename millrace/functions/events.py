@@ -27,8 +27,8 @@ def iso_timestamp(text: Column) -> Column:
 
 
 def with_readings(df: DataFrame, type_col: str = "event_type", payload_col: str = "payload",
-                  normalise: bool = True) -> DataFrame:
-    """Add the six typed readings chosen by event type.
+                  normalise: bool = True, fields: list[str] | None = None) -> DataFrame:
+    """Add typed readings chosen by event type (all six, or just ``fields``).
 
     START fills speed (JSON integer within int range); STOP reason (string); ERROR temp
     (number) and severity (string); HEARTBEAT vibration and amp (numbers). Fields of
@@ -38,13 +38,14 @@ def with_readings(df: DataFrame, type_col: str = "event_type", payload_col: str
     t = normal_type(F.col(type_col)) if normalise else F.col(type_col)
     parsed = df.withColumn("_pv", parse_object(F.col(payload_col))).withColumn("_pt", t)
     v, typ = F.col("_pv"), F.col("_pt")
-    out = parsed.select(
-        "*",
-        F.when(typ == "START", json_int(v, "$.speed", "int")).alias("speed"),
-        F.when(typ == "STOP", json_string(v, "$.reason")).alias("reason"),
-        F.when(typ == "ERROR", json_number(v, "$.temp")).alias("temp"),
-        F.when(typ == "ERROR", json_string(v, "$.severity")).alias("severity"),
-        F.when(typ == "HEARTBEAT", json_number(v, "$.vibration")).alias("vibration"),
-        F.when(typ == "HEARTBEAT", json_number(v, "$.amp")).alias("amp"),
-    )
+    readings = {
+        "speed": F.when(typ == "START", json_int(v, "$.speed", "int")),
+        "reason": F.when(typ == "STOP", json_string(v, "$.reason")),
+        "temp": F.when(typ == "ERROR", json_number(v, "$.temp")),
+        "severity": F.when(typ == "ERROR", json_string(v, "$.severity")),
+        "vibration": F.when(typ == "HEARTBEAT", json_number(v, "$.vibration")),
+        "amp": F.when(typ == "HEARTBEAT", json_number(v, "$.amp")),
+    }
+    wanted = fields or READING_COLUMNS
+    out = parsed.select("*", *[readings[f].alias(f) for f in wanted])
     return fence(out.drop("_pv", "_pt"))

@@ -104,7 +104,7 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
 
 def plant_event_summary(events: DataFrame, machines: DataFrame) -> DataFrame:
     """Per factory and machine type: events, errors and the highest error temperature."""
-    d = with_readings(normalised_events(events), normalise=False)
+    d = with_readings(normalised_events(events), normalise=False, fields=["temp"])
     per_machine = d.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("event_type") == "ERROR").alias("n_errors"),
@@ -120,7 +120,7 @@ def plant_event_summary(events: DataFrame, machines: DataFrame) -> DataFrame:
 
 def machine_daily_kpis(events: DataFrame) -> DataFrame:
     """Per machine and UTC day: counts by type and key sensor readings."""
-    d = with_readings(normalised_events(events), normalise=False)
+    d = with_readings(normalised_events(events), normalise=False, fields=["vibration", "amp", "temp"])
     t = F.col("event_type")
     return d.groupBy("machine_id", utc_date(F.col("event_time")).alias("event_date")).agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -146,7 +146,8 @@ def error_code_frequency(events: DataFrame, machines: DataFrame) -> DataFrame:
 
 def stop_reason_pareto(events: DataFrame, machines: DataFrame) -> DataFrame:
     """Stop reasons per factory ranked by frequency with share and cumulative share."""
-    d = with_readings(normalised_events(events).where(F.col("event_type") == "STOP"), normalise=False)
+    d = with_readings(normalised_events(events).where(F.col("event_type") == "STOP"), normalise=False,
+                      fields=["reason"])
     per = d.groupBy("machine_id", F.upper("reason").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
     joined = per.join(machines.select("machine_id", "factory_id"), "machine_id")
     counts = joined.groupBy("factory_id", "reason").agg(F.sum("n").alias("n_stops"))
@@ -210,7 +211,8 @@ def approx_distinct_machines(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_sensor_quantiles(events: DataFrame, machines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p95 and p99 of heartbeat vibration and amp per machine type."""
     d = with_readings(
-        normalised_events(events).where(F.col("event_type") == "HEARTBEAT"), normalise=False
+        normalised_events(events).where(F.col("event_type") == "HEARTBEAT"), normalise=False,
+        fields=["vibration", "amp"],
     ).join(machines.select("machine_id", "machine_type"), "machine_id")
     long = d.select(
         "machine_type",
@@ -231,7 +233,7 @@ def approx_sensor_quantiles(events: DataFrame, machines: DataFrame, accuracy: in
 def vibration_trend(events: DataFrame, origin: str = "2026-03-01 00:00:00", min_readings: int = 10) -> DataFrame:
     """Least-squares line of heartbeat vibration against days since ``origin``."""
     d = with_readings(
-        normalised_events(events).where(F.col("event_type") == "HEARTBEAT"), normalise=False
+        normalised_events(events).where(F.col("event_type") == "HEARTBEAT"), normalise=False, fields=["vibration"]
     ).where(F.col("vibration").isNotNull())
     t = (F.unix_micros("event_time") - F.unix_micros(F.lit(origin).cast("timestamp"))) / F.lit(86_400e6)
     g = d.select("machine_id", "vibration", t.alias("t")).groupBy("machine_id").agg(
@@ -279,7 +281,7 @@ def heartbeat_gaps(events: DataFrame, hours: float = 12.0) -> DataFrame:
 def sensor_anomalies(events: DataFrame, window: int = 20, k: float = 3.0) -> DataFrame:
     """Heartbeat vibration more than k sample deviations from the previous readings' mean."""
     hb = with_readings(
-        normalised_events(events).where(F.col("event_type") == "HEARTBEAT"), normalise=False
+        normalised_events(events).where(F.col("event_type") == "HEARTBEAT"), normalise=False, fields=["vibration"]
     ).where(F.col("vibration").isNotNull()).select("event_id", "machine_id", "event_time", "vibration")
     s = seq.rolling_previous_stats(hb, "machine_id", ["event_time", "event_id"], "vibration", window)
     cond = (
@@ -301,7 +303,7 @@ def state_intervals(events: DataFrame, until: str = "2026-03-31 00:00:00") -> Da
     end = F.lit(until).cast("timestamp")
     ss = with_readings(
         normalised_events(events).where(F.col("event_type").isin("START", "STOP") & (F.col("event_time") < end)),
-        normalise=False,
+        normalise=False, fields=["reason"],
     ).select("machine_id", "event_id", "event_time", "event_type", "reason")
     order = ["event_time", "event_id"]
     prev = seq.with_neighbour(ss, "machine_id", order, ["event_type"], "prev")
@@ -355,7 +357,8 @@ def oee_daily(events: DataFrame, orders: DataFrame, rated_speed: float = 180.0,
     a completed order.
     """
     states = daily_state_seconds(state_intervals(events, until))
-    starts = with_readings(normalised_events(events).where(F.col("event_type") == "START"), normalise=False)
+    starts = with_readings(normalised_events(events).where(F.col("event_type") == "START"), normalise=False,
+                           fields=["speed"])
     speed = starts.where(F.col("speed").isNotNull()).groupBy(
         "machine_id", utc_date(F.col("event_time")).alias("day")).agg(F.avg("speed").alias("avg_speed"))
     done = orders.select(

@@ -193,7 +193,8 @@ def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Severe or hot errors per machine and event-time hour, updated as windows change."""
     out = run_folder(spark, "alerts")
     rows = _lake_stream(spark, base_dir, out).where(F.col("cdc_op").isin("c", "r"))
-    r = with_readings(rows.withColumn("event_type", normal_type(F.col("event_type"))), normalise=False)
+    r = with_readings(rows.withColumn("event_type", normal_type(F.col("event_type"))), normalise=False,
+                      fields=["temp", "severity"])
     hot = r.where((F.col("event_type") == "ERROR") & ((F.col("severity") == "HIGH") | (F.col("temp") >= 100.0)))
     agg = hot.groupBy("machine_id", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
