@@ -80,6 +80,7 @@ def cdc_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return od.cdc_capture(_prior(spark, base_dir), _orders(spark, base_dir), "order_id", 2)
 
 
+# Envelope timestamps: ISO-8601 with six fraction digits; XXX writes "Z" for UTC.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
