@@ -68,7 +68,7 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, window: int = WINDOW) -> li
     index = np.full(int(places[-1]) + 1, -1)
     index[0], index[places] = 0, np.arange(1, len(places) + 1)
     unpadded: dict[int, list[int]] = {}
-    for n in (window, *FREE_LENGTHS):
+    for n in (window, *(n for n in FREE_LENGTHS if n < window)):
         reach = np.flatnonzero(places >= n)
         starts = index[places[reach] - n]
         for j, i in zip((reach[starts >= 0] + 1).tolist(), starts[starts >= 0].tolist()):

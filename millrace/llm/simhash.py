@@ -91,7 +91,7 @@ def near_groups(prints: np.ndarray, max_bits: int) -> np.ndarray:
             near = np.zeros(len(rest), bool)
             for one in prints[front]:
                 left = np.flatnonzero(~near)
-                near[left] = np.bitwise_count(prints[rest[left]] ^ one) <= max_bits
+                near[left] = np.bitwise_count((prints[rest[left]] ^ one).view(np.uint64)) <= max_bits
             front, rest = rest[near], rest[~near]
             group.append(front)
         members = np.concatenate(group)
