@@ -144,7 +144,8 @@ class Mixer:
                 slope = np.bincount(gate, error * x, GATES) / norm
                 self.slopes[:, i] += np.square(slope)
                 self.weights[:, i] += RATE * slope / np.sqrt(self.slopes[:, i])
-            np.add.at(self.corrections, (gate, step_of(margin), bit), 1)
+            seen = (gate * STEPS + step_of(margin)) * 2 + bit
+            self.corrections += np.bincount(seen, minlength=self.corrections.size).reshape(self.corrections.shape)
 
 
 @dataclass
@@ -246,7 +247,7 @@ def train(words: DataFrame) -> Model:
 
     shape = "start long, counts binary"
     table = np.zeros((size, 2), np.float32)
-    for row in words.mapInArrow(fill, shape).repartition("start").mapInArrow(add, shape).toLocalIterator():
+    for row in words.mapInArrow(fill, shape).repartition("start").mapInArrow(add, shape).collect():
         table[row["start"]:row["start"] + CHUNK_SLOTS] = np.frombuffer(row["counts"], np.float32).reshape(-1, 2)
     shared = words.sparkSession.sparkContext.broadcast(table)
 
@@ -260,7 +261,7 @@ def train(words: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays(parts, names=["n", "weights", "corrections"])
 
     mixer, total = Mixer.new(), 0.0
-    for row in words.mapInArrow(learn, "n double, weights binary, corrections binary").toLocalIterator():
+    for row in words.mapInArrow(learn, "n double, weights binary, corrections binary").collect():
         total += row["n"]
         own = np.frombuffer(row["weights"], np.float32).reshape(mixer.weights.shape)
         mixer.weights += (own - mixer.weights) * np.float32(row["n"] / total)

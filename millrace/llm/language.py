@@ -24,12 +24,13 @@ PIECE_BYTES = 8
 STRETCH = 32
 SLOT_BITS = 22
 # Texts that the model learns from, at most.
-MAX_TRAINING_TEXTS = 2_000
+MAX_TRAINING_TEXTS = 1_500
 ROUNDS = 3
 FLOOR = 1e-9
 # A text speaks for its language as if it had this many words, so that the score tells how
 # clear the words are and not how many.
 WEIGHED_WORDS = 20
+FIT_WORDS = 20_000
 UNKNOWN = "und"
 
 
@@ -166,15 +167,16 @@ def fit(words: list[bytes], counts: np.ndarray, languages: list[str], pieces: li
     vocabulary = Vocabulary(pieces)
     data = np.frombuffer(b" ".join(words), np.uint8)
     spans = Words(data, np.array([0, len(data)]))
-    lattice = Lattice(vocabulary, data, spans.start, spans.end)
+    parts = [slice(a, a + FIT_WORDS) for a in range(0, len(words), FIT_WORDS)]
+    lattice = lambda part: Lattice(vocabulary, data, spans.start[part], spans.end[part])
     chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     for _ in range(ROUNDS):
-        used = lattice.expected(chances, counts)
+        used = sum(lattice(part).expected(chances, counts[part]) for part in parts)
         chances = used / used.sum(axis=0) + FLOOR
     total = counts.sum(axis=0)
     hashes = spans.hashes()
     order = np.argsort(hashes)
-    logs = lattice.logs(chances, len(words))
+    logs = np.concatenate([lattice(part).logs(chances, len(counts[part])) for part in parts])
     return Model(languages, vocabulary, chances, np.log(total / total.sum()), hashes[order], logs[order])
 
 
