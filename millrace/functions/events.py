@@ -22,8 +22,10 @@ def utc_date(ts: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """ISO-8601 text ("2026-03-16T05:37:43.089219Z") as a timestamp; null if unparsable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 text ("2026-03-16T05:37:43.089219Z") as a timestamp; null if unparsable.
+
+    The text must start with a full date: a bare time would be read as one of today."""
+    return F.when(text.rlike(r"^\s*[+-]?\d{4,6}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp"))
 
 
 def with_readings(df: DataFrame, type_col: str = "event_type", payload_col: str = "payload",

@@ -17,10 +17,14 @@ _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def parse_object(text: Column) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null.
 
-    A JSON value whose first non-blank character is ``{`` is an object, so the prefix
-    test plus a successful parse is exactly "parses as a JSON object".
+    The parser stops after the first value and accepts whatever follows. So the text is
+    parsed as the first of two array elements: with anything behind the object, the second
+    is not the marker or a third appears. The lambda parses each text once.
     """
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    checked = F.transform(F.array(pair), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), checked[0])
 
 
 def field(v: Column, path: str) -> Column:

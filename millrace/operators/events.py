@@ -86,7 +86,7 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
     d = distinct_events(events).select(
         normal_type(F.col("event_type")).alias("event_type"), "payload"
     ).where(parse_object(F.col("payload")).isNotNull())
-    keys = d.select("event_type", F.explode(F.json_object_keys("payload")).alias("payload_key"))
+    keys = d.select("event_type", F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("payload_key"))
     counts = keys.groupBy("event_type", "payload_key").agg(F.count(F.lit(1)).alias("n_events"))
     named = F.lit(False)
     for etype, fields in EVENT_CONTRACT.items():

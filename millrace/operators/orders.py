@@ -68,28 +68,23 @@ def order_state_violations(orders: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def numbered_in_order(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position over the whole DataFrame in ``order`` (a total order).
+MINUTE_MICROS = 60_000_000
 
-    Range partitioning gives ordered, balanced partitions; a row's position is its
-    index within its sorted partition plus the sizes of all earlier partitions. The
-    per-partition counts are one row per partition, so joining them back is cheap and
-    bounded by the partition count. No single-partition window is needed.
+
+def numbered_in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add a 1-based position over the whole DataFrame in ``order`` (a total order that
+    starts with a timestamp).
+
+    Rows are numbered within their minute and then shifted by the rows of all earlier
+    minutes. A row's minute depends on nothing but the row, so both counts always agree;
+    only one row per minute meets in a single task.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    with_id = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    with_id = with_id.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = with_id.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    cw = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(cw), F.lit(0)).alias("_off"))
-    return (
-        with_id.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("bigint"))
-        .drop("_mid", "_pid", "_local", "_off")
-    )
+    minute = F.coalesce(seq.bucket_of(F.col(order[0]), MINUTE_MICROS), F.lit(-(2**63)))
+    rows = df.withColumn("_b", minute)
+    local = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_b").agg(F.count("*").alias("_n")).select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return local.join(offsets, "_b").withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_rn", "_off")
 
 
 def max_order_id(orders: DataFrame) -> DataFrame:

@@ -11,20 +11,20 @@ from millrace.operators import checks
 from millrace.schemas import CHANGE_LAKE_COLUMNS, EVENT_COLUMNS
 from millrace.session import run_folder
 from millrace.sources import lake
-from millrace.sources.tables import read_table, scan_time_range, spread
+from millrace.sources.tables import read_table, scan_time_range, table_path
 from millrace.sources.topics import Topic
 
 EVENTS_TOPIC = "mfg.public.machine_events"
 
 
-def raw_topic(base_dir: str, min_partitions: int | None = None) -> Topic:
-    """The raw change topic kept as records in ``raw_changes.parquet``."""
-    return Topic(EVENTS_TOPIC, folder=base_dir, glob="raw_changes.parquet", min_partitions=min_partitions)
+def raw_topic(base_dir: str) -> Topic:
+    """The raw change topic kept as records in ``raw_changes.parquet``, a file or a folder."""
+    return Topic(EVENTS_TOPIC, folder=table_path(base_dir, "raw_changes"))
 
 
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The retained raw change records, spread over the cores for envelope parsing."""
-    return spread(read_table(spark, base_dir, "raw_changes"))
+    """The retained raw change records."""
+    return read_table(spark, base_dir, "raw_changes")
 
 
 def cdc_drop_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,21 +37,28 @@ def key_by_machine(spark: SparkSession, base_dir: str) -> DataFrame:
     return ch.clean_messages(ch.clean_rows(raw_records(spark, base_dir)))
 
 
+def typed_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed valid changes with all their copies."""
+    valid, _ = ch.cdc_drop_invalid(raw_records(spark, base_dir))
+    return ch.typed_changes(valid)
+
+
 def deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed valid changes, one per (event_id, lsn, cdc_op), with source.ts_ms."""
-    valid, _ = ch.cdc_drop_invalid(raw_records(spark, base_dir))
-    return ch.dedup_changes(ch.typed_changes(valid), extra=["source_ts_ms"])
+    return ch.dedup_changes(typed_valid(spark, base_dir), extra=["source_ts_ms"])
 
 
 def cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state of the event table rebuilt from the change log."""
-    return ch.current_state(deduplicated(spark, base_dir))
+    """Current state of the event table rebuilt from the change log.
+
+    Copies of a change are not removed first: they cannot alter which is the latest."""
+    return ch.current_state(typed_valid(spark, base_dir))
 
 
 def events_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-03-15 00:00:00") -> DataFrame:
     """The event table as it stood at ``as_of`` (UTC), from changes committed by then."""
     cutoff_ms = F.unix_millis(F.lit(as_of).cast("timestamp"))
-    counted = deduplicated(spark, base_dir).where(F.col("source_ts_ms") <= cutoff_ms)
+    counted = typed_valid(spark, base_dir).where(F.col("source_ts_ms") <= cutoff_ms)
     return ch.current_state(counted)
 
 
@@ -147,18 +154,14 @@ def backfill_lake_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lake(spark, f"{out}/lake")
 
 
-def compact(spark: SparkSession, lake_path: str, out_path: str, files_per_day: int | None = None) -> None:
+def compact(spark: SparkSession, lake_path: str, out_path: str) -> None:
     """Rewrite a change lake by event_date, rows sorted by machine_id then event_time.
 
-    Range partitioning on (event_date, machine_id, event_time) keeps a big day spread
-    over several tasks, each writing sorted files; timestamps are written as INT64
-    microseconds so row-group statistics can skip by time. The input is left intact.
+    Tasks take whole days, and several share a big one, each writing sorted files of the
+    advisory partition size; timestamps are written as INT64 microseconds so row-group
+    statistics can skip by time. The input is left intact.
     """
-    df = spark.read.parquet(lake_path)
-    n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["event_date", "machine_id", "event_time"]
-    out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    lake.replace_table(out, out_path, ["event_date"])
+    lake.replace_table(spark.read.parquet(lake_path), out_path, ["event_date"], ["machine_id", "event_time"])
 
 
 def lake_compact(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -112,13 +112,10 @@ def envelopes(changes: DataFrame, schema: str, table: str, key: str = "order_id"
         )
     value = F.to_json(envelope, opts)
     k = F.to_json(key_obj)
-    rows = changes.select(k.alias("key"), value.alias("value"), F.col("lsn"), F.lit(0).alias("_seq"), "op")
-    if not tombstones:
-        return rows.drop("op")
-    tomb = rows.where(F.col("op") == "d").select(
-        "key", F.lit(None).cast("string").alias("value"), "lsn", F.lit(1).alias("_seq"), "op"
-    )
-    return rows.unionByName(tomb).drop("op")
+    values = F.array(value)
+    if tombstones:
+        values = F.when(F.col("op") == "d", F.array(value, F.lit(None).cast("string"))).otherwise(values)
+    return changes.select(k.alias("key"), "lsn", F.posexplode(values).alias("_seq", "value")).select("key", "value", "lsn", "_seq")
 
 
 def cdc_envelope_encode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +158,9 @@ def publish_order_changes(spark: SparkSession, prior: DataFrame, current: DataFr
         return False
     changes = od.cdc_capture(prior, current, "order_id", version)
     recs = envelopes(changes, *ORDERS_TABLE)
-    topics.append_batch(recs.sortWithinPartitions("key", "lsn", "_seq").select("key", "value"), topic)
+    # A key's records stay in order in one file or topic partition, deletes before tombstones.
+    recs = recs.repartition("key").sortWithinPartitions("key", "lsn", "_seq")
+    topics.append_batch(recs.select("key", "value"), topic)
     write_text(spark, marker, str(version))
     return True
 

@@ -9,27 +9,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.events import normal_type, with_readings
 from millrace.operators import changes as ch
 from millrace.operators import events as ev
 from millrace.plans.changes import raw_topic
-from millrace.schemas import CHANGE_LAKE_COLUMNS, CLEAN_MESSAGE_SCHEMA, LAKE_COLUMNS, table_schema
-from millrace.session import run_folder, prepare_session
+from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA, CLEAN_MESSAGE_SCHEMA, LAKE_COLUMNS, table_schema
+from millrace.session import prepare_session, run_folder, stream_path
 from millrace.sources import lake, topics
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, table_path
 from millrace.sources.topics import Topic
 from millrace.streaming import jobs
-from millrace.streaming.dedup import append_new_keys
+from millrace.streaming.dedup import append_new_keys, read_deduplicated
 
 CLEAN_TOPIC = "mfg.clean.machine_events"
 PARITY_FIELDS = "event_id BIGINT, machine_id BIGINT, event_type STRING, event_time STRING, " \
                 "error_code STRING, payload STRING, cdc_op STRING"
 
 
-def clean_topic(folder: str, min_partitions: int | None = None) -> Topic:
+def clean_topic(folder: str) -> Topic:
     """The clean event topic kept as records in ``folder``."""
-    return Topic(CLEAN_TOPIC, folder=folder, min_partitions=min_partitions)
+    return Topic(CLEAN_TOPIC, folder=folder)
 
 
 def run_clean_job(spark: SparkSession, raw: Topic, out: str, mode: str = "contract") -> Topic:
@@ -59,40 +60,41 @@ def read_clean_topic(spark: SparkSession, clean: Topic, fields: str | None = Non
 def stream_cdc_to_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job 1 in contract mode; the clean topic's messages decoded into columns."""
     out = run_folder(spark, "job1")
-    clean = run_clean_job(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), out)
+    clean = run_clean_job(spark, raw_topic(base_dir), out)
     return read_clean_topic(spark, clean)
 
 
 def stream_cdc_to_clean_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job 1 as originally written: one unkeyed message per raw record."""
     out = run_folder(spark, "job1-parity")
-    clean = run_clean_job(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), out, mode="parity")
+    clean = run_clean_job(spark, raw_topic(base_dir), out, mode="parity")
     return read_clean_topic(spark, clean, PARITY_FIELDS).drop("key")
 
 
 def stream_clean_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job 1 then Job 2; the lake's rows."""
     out = run_folder(spark, "jobs")
-    path = run_lake_job(spark, run_clean_job(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), out), out)
+    path = run_lake_job(spark, run_clean_job(spark, raw_topic(base_dir), out), out)
     return spark.read.parquet(path).select(*LAKE_COLUMNS)
 
 
 def stream_dedup(spark: SparkSession, base_dir: str, retention_seconds: int = 600) -> DataFrame:
     """Clean rows of the raw stream without redeliveries, with their earliest arrival."""
     out = run_folder(spark, "dedup")
-    records = topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism))
+    records = topics.read_stream(spark, raw_topic(base_dir))
     valid, _ = ch.cdc_drop_invalid(records)
     rows = valid.select(*ch.CLEAN_MESSAGE_FIELDS, "arrival", F.to_date("arrival").alias("arrival_date"))
     q = jobs.start_dedup_sink(rows, f"{out}/deduplicated", f"{out}/checkpoints/dedup", ch.CHANGE_KEY,
                               retention_seconds, ["arrival_date"], available_now=True, arrival_partition=True)
     jobs.await_all([q])
-    return spark.read.parquet(f"{out}/deduplicated").select(*ch.CLEAN_MESSAGE_FIELDS, "arrival")
+    found = read_deduplicated(spark, f"{out}/deduplicated", ch.CHANGE_KEY, rows.schema)
+    return found.select(*ch.CLEAN_MESSAGE_FIELDS, "arrival")
 
 
 def run_ingest(spark: SparkSession, base_dir: str, out: str) -> str:
     """Contract-mode ingestion to completion; returns the change lake path."""
     path = f"{out}/lake"
-    jobs.await_all(jobs.start_ingest(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism), path, f"{out}/quarantine",
+    jobs.await_all(jobs.start_ingest(spark, raw_topic(base_dir), path, f"{out}/quarantine",
                                      f"{out}/checkpoints/ingest", available_now=True))
     return path
 
@@ -100,7 +102,7 @@ def run_ingest(spark: SparkSession, base_dir: str, out: str) -> str:
 def ingest_raw_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract-mode ingestion to a deduplicated lake with a quarantine."""
     out = run_folder(spark, "ingest")
-    return spark.read.parquet(run_ingest(spark, base_dir, out)).select(*CHANGE_LAKE_COLUMNS)
+    return read_deduplicated(spark, run_ingest(spark, base_dir, out), ch.CHANGE_KEY, CHANGE_LAKE_SCHEMA)
 
 
 STATE_COLUMNS = ["event_id", "machine_id", "event_type", "event_time", "error_code", "payload", "cdc_op", "lsn"]
@@ -116,7 +118,7 @@ def merge_changes(batch: DataFrame, table: str, batch_id: int) -> None:
     whose lsn is not above the stored one loses on read; a replayed batch changes nothing.
     """
     winners = ch.current_state(batch.select(*STATE_COLUMNS), with_markers=True).select(*STATE_COLUMNS)
-    lake.append_batch_once(winners, table, batch_id)
+    lake.append_batch(winners, table, batch_id)
 
 
 def current_state_table(spark: SparkSession, table: str, with_markers: bool = False) -> DataFrame:
@@ -134,7 +136,8 @@ def stream_cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the change stream into a current-state table; return its visible rows."""
     out = run_folder(spark, "current-state")
     table, ck = f"{out}/state", f"{out}/checkpoints/apply"
-    typed = jobs.typed_valid_changes(topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism)))
+    lake.guard_checkpoint(spark, table, ck)
+    typed = jobs.typed_valid_changes(topics.read_stream(spark, raw_topic(base_dir)))
     q = typed.writeStream.option("checkpointLocation", ck).foreachBatch(
         lambda b, i: merge_changes(b, table, i)).trigger(availableNow=True).start()
     jobs.await_all([q])
@@ -159,6 +162,11 @@ def machine_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_latest(spark, f"{out}/latest", ["machine_id"], latest.schema)
 
 
+LATE_SCHEMA = StructType(
+    [f for f in CHANGE_LAKE_SCHEMA if f.name in ("event_id", "lsn", "machine_id", "event_time", "arrival")]
+).add("lateness_seconds", "double")
+
+
 def split_late(batch: DataFrame, late_path: str, ontime_path: str, late_seconds: int = 3600) -> None:
     """Write a micro-batch's late inserts to the late table and the rest to the lake.
 
@@ -185,8 +193,7 @@ def stream_late_quarantine(spark: SparkSession, base_dir: str, late_seconds: int
         lambda b, i: split_late(b, f"{out}/late", f"{out}/ontime", late_seconds)
     ).trigger(availableNow=True).start()
     jobs.await_all([q])
-    return spark.read.parquet(f"{out}/late").select(
-        "event_id", "lsn", "machine_id", "event_time", "arrival", "lateness_seconds")
+    return lake.read_or_empty(spark, f"{out}/late", LATE_SCHEMA)
 
 
 def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,26 +218,28 @@ def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """machine_events read as a stream of its files."""
     prepare_session(spark)
-    return spark.readStream.schema(table_schema("machine_events")).option(
-        "pathGlobFilter", "machine_events.parquet").parquet(base_dir)
+    return spark.readStream.schema(table_schema("machine_events")).parquet(
+        stream_path(spark, table_path(base_dir, "machine_events")))
 
 
-def once_per_event(stream: DataFrame, retention: str = "1 hour") -> DataFrame:
-    """Drop stored copies of an event (same event_id) from a stream.
+def land_events(spark: SparkSession, base_dir: str, out: str) -> str:
+    """Land the event stream once per event, however late a copy comes; returns the path.
 
-    The watermark is on the micro-batch time, so no row is ever late, and the state of
-    an event_id is kept for ``retention`` of processing time.
-    """
-    return (stream.withColumn("_batch_time", F.current_timestamp())
-            .withWatermark("_batch_time", retention)
-            .dropDuplicatesWithinWatermark(["event_id"]).drop("_batch_time"))
+    Copies of an event share its date, so the landed events are partitioned by it and each
+    micro-batch's lookup reads only its own dates."""
+    landed = f"{out}/events"
+    stream = event_stream(spark, base_dir).withColumn("event_date", F.to_date("event_time"))
+    q = jobs.start_dedup_sink(stream, landed, f"{out}/checkpoints/land", ["event_id"], 0, ["event_date"],
+                              available_now=True, time_col="event_time")
+    jobs.await_all([q])
+    return landed
 
 
 def event_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per machine and UTC day: events and errors, updated as rows arrive."""
     out = run_folder(spark, "window-counts")
-    d = once_per_event(event_stream(spark, base_dir)).withColumn(
-        "event_type", F.upper(F.trim("event_type")))
+    landed = jobs.read_table_stream(spark, land_events(spark, base_dir, out), table_schema("machine_events"))
+    d = landed.withColumn("event_type", F.upper(F.trim("event_type")))
     agg = d.groupBy("machine_id", F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("event_type") == "ERROR").alias("n_errors")
     ).select("machine_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -260,20 +269,14 @@ def machine_activity_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the event stream once per event, then cut each machine's events into
     sessions at silences over thirty minutes (no event is dropped as late)."""
     out = run_folder(spark, "sessions")
-    landed = f"{out}/events"
-    # Copies of an event share its date, so the landed events are partitioned by it and
-    # each micro-batch's lookup reads only its own dates.
-    stream = event_stream(spark, base_dir).withColumn("event_date", F.to_date("event_time"))
-    q = jobs.start_dedup_sink(stream, landed, f"{out}/checkpoints/land", ["event_id"], 0, ["event_date"],
-                              available_now=True, time_col="event_time")
-    jobs.await_all([q])
-    return ev.activity_sessions(spark.read.parquet(landed).drop("event_date"))
+    landed = land_events(spark, base_dir, out)
+    return ev.activity_sessions(lake.read_or_empty(spark, landed, table_schema("machine_events")))
 
 
 def topic_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribe to the raw topic and drain it into a table of its records."""
     out = run_folder(spark, "source")
-    records = topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism))
+    records = topics.read_stream(spark, raw_topic(base_dir))
     q = lake.parquet_stream_sink(records, f"{out}/records", f"{out}/checkpoints/records")
     jobs.await_all([q.trigger(availableNow=True).start()])
     return spark.read.parquet(f"{out}/records")
@@ -282,7 +285,7 @@ def topic_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream clean messages onto a topic folder; the topic's records."""
     out = run_folder(spark, "sink")
-    rows = ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism)))
+    rows = ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir)))
     msgs = rows.select("key", ch.event_encode(rows).alias("value"), "arrival")
     topic = clean_topic(f"{out}/topic")
     w = topics.write_stream(msgs, topic, f"{out}/checkpoints/sink", timestamp="arrival")
@@ -293,7 +296,7 @@ def topic_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 def parquet_stream_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream typed clean rows into Parquet partitioned by event date; the rows written."""
     out = run_folder(spark, "parquet-sink")
-    rows = ch.event_decode(ch.clean_messages(ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir, spark.sparkContext.defaultParallelism)))))
+    rows = ch.event_decode(ch.clean_messages(ch.clean_rows(topics.read_stream(spark, raw_topic(base_dir)))))
     q = lake.parquet_stream_sink(rows, f"{out}/rows", f"{out}/checkpoints/rows", ["event_date"])
     jobs.await_all([q.trigger(availableNow=True).start()])
     return spark.read.parquet(f"{out}/rows").select(*LAKE_COLUMNS)

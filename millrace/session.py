@@ -20,8 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is a shared (distributed) folder set by the operator. Only when the
-    session has none, as in a local test session, a fresh local folder is created and
-    registered so that checkpoints and job outputs have a home.
+    session has none, a fresh folder is created and registered so that checkpoints and job
+    outputs have a home: on the default file system, or a temporary one if that is local.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,7 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+        shared = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/")
+        local = shared.startswith("file:")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-") if local else f"{shared}/tmp/millrace-{uuid.uuid4().hex[:12]}")
     return sc.getCheckpointDir()
 
 
@@ -53,6 +55,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path of a table for a streaming read, which takes folders and patterns only: a
+    table that is a single file is named by a pattern that fits no other."""
+    fs, jpath = _fs_and_path(spark, path)
+    single = fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+    return f"{path[:-1]}[{path[-1]}]" if single else path
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting) through the Hadoop file system."""
     fs, jpath = _fs_and_path(spark, path)

@@ -40,9 +40,26 @@ def parquet_stream_sink(rows: DataFrame, path: str, checkpoint: str,
     return w.outputMode("append")
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
-    """Replace a table as a whole (a rerun never adds to it)."""
+def grouped_for(rows: DataFrame, partition_by: list[str] | tuple[str, ...]) -> DataFrame:
+    """Bring the rows of each partition folder together before a write, so that not every
+    task writes a file for every folder. Big folders are shared out by size."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table's rows, or none when nothing has been written to it yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
+                  sort_by: list[str] | tuple[str, ...] = ()) -> None:
+    """Replace a table as a whole (a rerun never adds to it), its files sorted by ``sort_by``."""
     micros_timestamps(rows.sparkSession)
+    rows = grouped_for(rows, partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     w = rows.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -75,14 +92,12 @@ def commit_snapshot(rows: DataFrame, path: str, version: int) -> None:
     write_text(rows.sparkSession, f"{path}/_current", name)
 
 
-def append_batch_once(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows under ``batch=<id>`` unless that batch was committed.
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows under ``batch=<id>``.
 
-    For tables read through an idempotent merge (highest lsn wins), a retry that finds a
-    partial earlier attempt may append again: repeated rows do not change the result.
+    A batch replayed after a crash is always consumed and written again: a stateful query
+    must read its input to restore its state. The tables written this way are read through
+    an idempotent merge, so repeated rows do not change the result.
     """
-    target = f"{path}/batch={batch_id}"
-    if path_exists(rows.sparkSession, f"{target}/_SUCCESS"):
-        return
     micros_timestamps(rows.sparkSession)
-    rows.write.mode("append").parquet(target)
+    rows.write.mode("append").parquet(f"{path}/batch={batch_id}")

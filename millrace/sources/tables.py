@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +19,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than the cluster.
-
-    A small table stored as one row group is scanned by a single task, and the
-    CPU-heavy steps after it (parsing JSON envelopes) would run on one core. A large
-    table already has at least as many splits as cores and is left as it is, so no
-    shuffle is added where the scan is parallel.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def table_create(spark: SparkSession, name: str, location: str) -> bool:
     """Create an empty typed table at ``location`` unless one exists; True if created."""
     if path_exists(spark, location):
@@ -71,11 +55,10 @@ def load_if_empty(rows: DataFrame, name: str, location: str) -> bool:
 def table_scan(spark: SparkSession, source: str, columns: list[str], split_on: str,
                num_partitions: int = 8, table: str | None = None,
                properties: dict[str, str] | None = None) -> DataFrame:
-    """Read chosen columns in ``num_partitions`` parallel ranges of ``split_on``.
+    """Read chosen columns in parallel.
 
-    For a JDBC URL this is Spark's partitioned JDBC read; for a Parquet path, the same
-    ranges are read as filtered scans (pushed down to row groups) and unioned. The
-    first range also takes null keys, as a partitioned JDBC read does.
+    A JDBC URL is read in ``num_partitions`` ranges of ``split_on``, the first of which also
+    takes null keys. A Parquet path is read once, by Spark's own splits.
     """
     prepare_session(spark)
     if source.startswith("jdbc:"):
@@ -88,21 +71,7 @@ def table_scan(spark: SparkSession, source: str, columns: list[str], split_on: s
         df = spark.read.jdbc(source, table, column=split_on, lowerBound=lo, upperBound=hi + 1,
                              numPartitions=num_partitions, properties=props)
         return df.select(*columns)
-    base = spark.read.parquet(source).select(*columns)
-    b = base.agg(F.min(split_on).alias("lo"), F.max(split_on).alias("hi")).first()
-    if b["lo"] is None:
-        return base
-    lo, hi = int(b["lo"]), int(b["hi"]) + 1
-    stride = max(1, -(-(hi - lo) // num_partitions))
-    key = F.col(split_on)
-    parts = []
-    for i in range(num_partitions):
-        a, z = lo + i * stride, lo + (i + 1) * stride
-        cond = (key >= a) & (key < z) if i < num_partitions - 1 else key >= a
-        if i == 0:
-            cond = cond | key.isNull()
-        parts.append(base.where(cond))
-    return reduce(lambda x, y: x.unionByName(y), parts)
+    return spark.read.parquet(source).select(*columns)
 
 
 def scan_time_range(events: DataFrame, start: str, end: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.schemas import TOPIC_RECORD_SCHEMA
-from millrace.session import prepare_session
+from millrace.session import prepare_session, stream_path
+from millrace.sources.lake import guard_checkpoint
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,8 @@ class Topic:
     glob: optional file-name filter inside the folder (e.g. "raw_changes.parquet").
     kafka: Kafka client options, e.g. {"kafka.bootstrap.servers": "host:9092"}.
     partitions: partitions of the topic, used to place keyed messages in a folder topic.
-    min_partitions: read with at least this many Spark partitions, so that decoding a
-        topic stored in few files (or few Kafka partitions) uses every core. Kafka splits
-        its partitions by offset range (``minPartitions``, no shuffle); a folder topic is
-        spread round-robin.
+    min_partitions: split Kafka's partitions by offset range into at least this many Spark
+        partitions, without a shuffle. A folder topic is read by its files' own splits.
     """
 
     name: str
@@ -54,8 +53,7 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
             reader = reader.option("pathGlobFilter", topic.glob)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        records = reader.parquet(topic.folder)
-        return records.repartition(topic.min_partitions) if topic.min_partitions else records
+        return reader.parquet(stream_path(spark, topic.folder))
     reader = spark.readStream.format("kafka").options(**topic.kafka)
     reader = reader.option("subscribe", topic.name).option("startingOffsets", starting)
     if max_per_trigger:
@@ -105,6 +103,7 @@ def write_stream(messages: DataFrame, topic: Topic, checkpoint: str,
                  timestamp: str | None = None) -> DataStreamWriter:
     """Append (key, value) messages to a topic, at least once (exactly once for folders)."""
     if topic.folder is not None:
+        guard_checkpoint(messages.sparkSession, topic.folder, checkpoint)
         return (
             as_records(messages, topic, timestamp).writeStream.format("parquet")
             .option("path", topic.folder).option("checkpointLocation", checkpoint).outputMode("append")

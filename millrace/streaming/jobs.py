@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators import changes as ch
 from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA
 from millrace.sources import lake, topics
-from millrace.session import path_exists
+from millrace.session import make_folder, path_exists
 from millrace.sources.topics import Topic
 from millrace.streaming.dedup import append_new_keys
 
@@ -138,7 +138,13 @@ def start_ingest(
 
 def read_change_lake_stream(spark: SparkSession, lake_path: str) -> DataFrame:
     """The change lake as a stream of its appended files."""
-    return spark.readStream.schema(CHANGE_LAKE_SCHEMA).parquet(lake_path)
+    return read_table_stream(spark, lake_path, CHANGE_LAKE_SCHEMA)
+
+
+def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table's appended files as a stream; it may not have any yet."""
+    make_folder(spark, path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def start_snapshot_upsert(rows: DataFrame, table: str, keys: list[str], checkpoint: str,
@@ -148,11 +154,12 @@ def start_snapshot_upsert(rows: DataFrame, table: str, keys: list[str], checkpoi
     In update mode a micro-batch holds the full current row of every key it changed, so
     the latest batch wins per key. Each batch appends just its rows under ``batch=<id>``
     (work proportional to the batch, not to the table); ``read_latest`` resolves the
-    table. A replayed batch finds its folder committed and writes nothing.
+    table. A replayed batch is written again, which changes nothing on read.
     """
+    lake.guard_checkpoint(rows.sparkSession, table, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lake.append_batch_once(batch, table, batch_id)
+        lake.append_batch(batch, table, batch_id)
 
     w = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, available_now).start()
@@ -171,7 +178,7 @@ def read_latest(spark: SparkSession, table: str, keys: list[str], schema) -> Dat
 def fold_latest(spark: SparkSession, table: str, keys: list[str], schema, out: str) -> None:
     """Fold a table written by ``start_snapshot_upsert`` into one batch at a new path:
     the latest row per key, so later reads need not resolve every batch again."""
-    lake.append_batch_once(read_latest(spark, table, keys, schema), out, 0)
+    lake.append_batch(read_latest(spark, table, keys, schema), out, 0)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

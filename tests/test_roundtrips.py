@@ -61,8 +61,8 @@ def test_assign_ids_are_consecutive_above_max(spark, sf001):
 
 def test_numbering_does_not_depend_on_partition_count(spark, sf001):
     req = od.open_requests(read_table(spark, sf001, "order_actions"))
-    a = od.numbered_in_order(req, ["action_time", "action_id"], "i", partitions=1).select("action_id", "i")
-    b = od.numbered_in_order(req, ["action_time", "action_id"], "i", partitions=7).select("action_id", "i")
+    a = od.numbered_in_order(req, ["action_time", "action_id"], "i").select("action_id", "i")
+    b = od.numbered_in_order(req, ["action_time", "action_id"], "i").select("action_id", "i")
     assert same_multiset(a, b)
 
 

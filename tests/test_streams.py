@@ -51,7 +51,7 @@ def test_restart_resumes_from_checkpoints(spark, sf001):
     feed = os.path.join(out, "raw")
     raw = read_table(spark, sf001, "raw_changes").select(*TOPIC_RECORD_SCHEMA.fieldNames())
     cut = F.lit(dt.datetime(2026, 3, 15))
-    raw_t = Topic("mfg.public.machine_events", folder=feed, min_partitions=4)
+    raw_t = Topic("mfg.public.machine_events", folder=feed)
     clean = streams.clean_topic(os.path.join(out, "clean"))
     lake = os.path.join(out, "lake")
     for part in (raw.where(F.col("timestamp") < cut), raw.where(F.col("timestamp") >= cut)):
@@ -65,7 +65,7 @@ def test_restart_resumes_from_checkpoints(spark, sf001):
 
 def test_lake_sink_refuses_output_without_checkpoint(spark, sf001):
     out = tempfile.mkdtemp(prefix="guard-")
-    clean = streams.run_clean_job(spark, changes.raw_topic(sf001, 4), out)
+    clean = streams.run_clean_job(spark, changes.raw_topic(sf001), out)
     streams.run_lake_job(spark, clean, out)
     try:
         jobs.start_clean_to_lake(spark, clean, f"{out}/lake", f"{out}/other-checkpoint", available_now=True)
@@ -77,7 +77,7 @@ def test_lake_sink_refuses_output_without_checkpoint(spark, sf001):
 
 def test_equal_keys_share_a_topic_partition(spark, sf001):
     out = tempfile.mkdtemp(prefix="keys-")
-    clean = streams.run_clean_job(spark, changes.raw_topic(sf001, 4), out)
+    clean = streams.run_clean_job(spark, changes.raw_topic(sf001), out)
     recs = spark.read.parquet(clean.folder).where("key IS NOT NULL")
     spread = recs.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1")
     assert recs.count() > 0 and spread.count() == 0
