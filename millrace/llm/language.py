@@ -30,7 +30,8 @@ FLOOR = 1e-9
 # A text speaks for its language as if it had this many words, so that the score tells how
 # clear the words are and not how many.
 WEIGHED_WORDS = 20
-FIT_WORDS = 20_000
+# Words whose segmentations are held at a time.
+LATTICE_WORDS = 20_000
 UNKNOWN = "und"
 
 
@@ -140,10 +141,11 @@ class Model:
         """Logarithms of the words numbered ``one``, which have these hashes."""
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         out = self.known_logs[at]
-        new = self.known[at] != hashes
-        if new.any():
-            lattice = Lattice(self.vocabulary, words.data, words.start[one[new]], words.end[one[new]])
-            out[new] = lattice.logs(self.chances, int(new.sum()))
+        new = np.flatnonzero(self.known[at] != hashes)
+        for some in np.split(new, range(LATTICE_WORDS, len(new), LATTICE_WORDS)):
+            if len(some):
+                lattice = Lattice(self.vocabulary, words.data, words.start[one[some]], words.end[one[some]])
+                out[some] = lattice.logs(self.chances, len(some))
         return out
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +169,7 @@ def fit(words: list[bytes], counts: np.ndarray, languages: list[str], pieces: li
     vocabulary = Vocabulary(pieces)
     data = np.frombuffer(b" ".join(words), np.uint8)
     spans = Words(data, np.array([0, len(data)]))
-    parts = [slice(a, a + FIT_WORDS) for a in range(0, len(words), FIT_WORDS)]
+    parts = [slice(a, a + LATTICE_WORDS) for a in range(0, len(words), LATTICE_WORDS)]
     lattice = lambda part: Lattice(vocabulary, data, spans.start[part], spans.end[part])
     chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     for _ in range(ROUNDS):

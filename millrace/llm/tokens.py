@@ -14,7 +14,7 @@ from functools import lru_cache
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 # Longer stretches go to the tokenizer itself; the rank encoder below is fast on short ones.
 SHORT = 1000
 SPLIT = (
