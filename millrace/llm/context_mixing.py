@@ -130,13 +130,13 @@ class Mixer:
         """One online step for each bit. Each word is predicted from counters without itself,
         as a new word would be."""
         for _, slots, bit in bits_of(words):
-            inputs, levels = [], []
+            inputs, totals = [], []
             for slot in slots:
                 seen = table[slot]
                 zeros, ones = seen[:, 0] - (bit == 0), seen[:, 1] - (bit == 1)
                 inputs.append(odds(zeros, ones))
-                levels.append(level(zeros + ones))
-            gate = levels[-1].astype(np.int64) * (len(LEVELS) + 1) + levels[2]
+                totals.append(zeros + ones)
+            gate = level(totals[-1]).astype(np.int64) * (len(LEVELS) + 1) + level(totals[2])
             margin = sum(x * self.weights[gate, i] for i, x in enumerate(inputs))
             error = bit - squash(margin)
             norm = np.bincount(gate, minlength=GATES) + 1
