@@ -26,6 +26,8 @@ CORE = 0.75
 ROUNDS = 4
 # Groups of fewer documents use the estimate of their language, or else of all documents.
 MIN_GROUP = 200
+# Parts into which the rows of a group may be divided among tasks.
+SHARES = 32
 # Least standard deviation of each feature: most clean texts have no symbols or repeats at
 # all, and without a floor the first one would be infinitely far away.
 FLOORS = [0.5, 0.12, 0.05, 0.25, 0.2]
@@ -129,8 +131,16 @@ def fitted(means: pd.Series, products: pd.Series) -> pd.Series:
     return pd.Series([fit(m, p) for m, p in zip(means, products)])
 
 
+def with_group_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Join ``values``, one row per group, to all rows of the groups. A group may hold a large
+    part of all rows, so each of its shares gets a copy of the values and may go to a task of
+    its own."""
+    copies = values.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return rows.join(copies, [key, "share"])
+
+
 def robust_models(rows: DataFrame) -> DataFrame:
-    """``(group, model)`` from rows ``(group, x)`` by the minimum covariance determinant.
+    """``(group, model)`` from rows ``(group, share, x)`` by the minimum covariance determinant.
 
     Starts at the medians, then repeatedly keeps the closest ``CORE`` of each group and
     estimates again from those, which never increases the determinant.
@@ -140,9 +150,9 @@ def robust_models(rows: DataFrame) -> DataFrame:
     start = [F.lit(1 / f**2 if i == j else 0.0) for i, j in PAIRS for f in [FLOORS[i]]]
     models = rows.groupBy("group").agg(median.alias("m")).select("group", F.concat("m", F.array(*start)).alias("model"))
     for _ in range(ROUNDS):
-        near = rows.join(models, "group").withColumn("d", squared_distance(F.col("x"), F.col("model")))
+        near = with_group_values(rows, models, "group").withColumn("d", squared_distance(F.col("x"), F.col("model")))
         models = near.groupBy("group").agg(F.first("model").alias("model"), F.percentile_approx("d", CORE, 1000).alias("limit"))
-        core = rows.join(models, "group").where(squared_distance(F.col("x"), F.col("model")) <= F.col("limit") + 1e-9)
+        core = with_group_values(rows, models, "group").where(squared_distance(F.col("x"), F.col("model")) <= F.col("limit") + 1e-9)
         means = F.array(*[F.avg(F.col("x")[i]) for i in range(SIZE)])
         products = F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in PAIRS])
         models = core.groupBy("group").agg(means.alias("m"), products.alias("p")).select("group", fit("m", "p").alias("model"))
@@ -150,15 +160,16 @@ def robust_models(rows: DataFrame) -> DataFrame:
 
 
 def grouped(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Adds ``group``: the values of ``by``, without the last ones where a group would have
-    fewer than ``MIN_GROUP`` rows."""
-    levels = [F.struct(*[F.col(c) if i < n else F.lit(None).cast(rows.schema[c].dataType).alias(c) for i, c in enumerate(by)], F.lit(n).alias("depth")) for n in range(len(by), -1, -1)]
+    """Adds ``group`` to rows ``(row, share, x)``: the values that ``row`` has in ``by``,
+    without the last ones where a group would have fewer than ``MIN_GROUP`` rows."""
+    part = lambda i, n: F.when(F.lit(i < n), F.col("row")[by[i]]).alias(f"part{i}")
+    levels = [F.struct(*[part(i, n) for i in range(len(by))], F.lit(n).alias("depth")) for n in range(len(by), -1, -1)]
     group = levels[-1]
     for n, level in list(enumerate(levels))[-2::-1]:
-        sizes = rows.groupBy(level.alias(f"_level{n}")).agg(F.count("*").alias(f"_size{n}"))
-        rows = rows.withColumn(f"_level{n}", level).join(sizes, f"_level{n}")
-        group = F.when(F.col(f"_size{n}") >= MIN_GROUP, F.col(f"_level{n}")).otherwise(group)
-    return rows.withColumn("group", group).drop(*[f"_{k}{n}" for n in range(len(by)) for k in ("level", "size")])
+        sizes = rows.groupBy(level.alias(f"level{n}")).agg(F.count("*").alias(f"size{n}"))
+        rows = with_group_values(rows.withColumn(f"level{n}", level), sizes, f"level{n}")
+        group = F.when(F.col(f"size{n}") >= MIN_GROUP, F.col(f"level{n}")).otherwise(group)
+    return rows.select("row", "share", "x", group.alias("group"))
 
 
 def judge_documents(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), text_col: str = "text") -> DataFrame:
@@ -169,12 +180,14 @@ def judge_documents(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), t
     its own. Texts under ten words, empty and null ones among them, fail at once.
     """
     checkpoint_root(docs.sparkSession)
-    rows = text_statistics(docs, text_col).withColumn("base_failed", base_failed())
-    rows = rows.withColumn("x", F.array(*features())).checkpoint()
-    judged = grouped(rows.where(~F.col("base_failed")), list(by))
-    models = robust_models(judged.select("group", "x"))
+    counted = text_statistics(docs, text_col).withColumn("base_failed", base_failed())
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int")
+    rows = counted.select(F.struct("*").alias("row"), share.alias("share"), F.array(*features()).alias("x")).checkpoint()
+    judged = grouped(rows.where(~F.col("row.base_failed")), list(by))
+    models = robust_models(judged.select("group", "share", "x"))
     distance = F.sqrt(squared_distance(F.col("x"), F.col("model")))
-    judged = judged.join(models, "group").withColumn("distance", distance).drop("group", "model")
-    failed = rows.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
+    judged = with_group_values(judged, models, "group").select("row", distance.alias("distance"))
+    failed = rows.where("row.base_failed").select("row", F.lit(None).cast("double").alias("distance"))
     kept = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False))
-    return judged.unionByName(failed).withColumn("kept", kept).drop("x")
+    own = [F.col("row")[c].alias(c) for c in counted.columns if c not in ("distance", "kept")]
+    return judged.unionByName(failed).select(*own, "distance", kept.alias("kept"))

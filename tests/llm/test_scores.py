@@ -46,6 +46,13 @@ def test_counts_equal_plain_ones(odd_docs):
     assert outliers.judge_documents(odd_docs).count() == odd_docs.count()
 
 
+def test_columns_with_names_of_the_models_are_kept(odd_docs):
+    names = ["x", "group", "model", "row", "share", "limit"]
+    named = odd_docs.select("*", *[F.lit(n).alias(n) for n in names])
+    judged = outliers.judge_documents(named)
+    assert judged.select(*names).distinct().collect() == [tuple(names)] and judged.count() == odd_docs.count()
+
+
 def test_junk_is_rejected_and_clean_text_kept(documents, labels):
     judged = outliers.judge_documents(documents).where("not base_failed").join(labels, "doc_id")
     share = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
