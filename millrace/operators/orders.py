@@ -285,15 +285,24 @@ def product_output_daily(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def errors_per_order(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Errors on each order's machine while it was open; 0 for orders without any."""
-    d = distinct_orders(orders).select("order_id", "machine_id", "order_start_time", "order_end_time")
-    errs = events.dropDuplicates(["event_id"]).where(normal_type(F.col("event_type")) == "ERROR").select(
-        "machine_id", "event_time"
+    """Errors on each order's machine while it was open; 0 for orders without any.
+
+    The machine's errors before the order's end less those before its start, so the work
+    grows with the errors and the orders, not with how many orders an error falls into.
+    """
+    errs = events.dropDuplicates(["event_id"]).where(
+        (normal_type(F.col("event_type")) == "ERROR") & F.col("event_time").isNotNull()
+    ).select("machine_id", F.col("event_time").alias("at"))
+    start, end = F.col("order_start_time"), F.coalesce("order_end_time", F.timestamp_micros(F.lit(2**63 - 1)))
+    sign = F.when(F.col("machine_id").isNotNull() & (start < end), 1).otherwise(0)
+    edges = F.array(
+        F.struct(F.coalesce(start, end).alias("at"), (-sign).alias("sign")), F.struct(end.alias("at"), sign.alias("sign"))
     )
-    pairs = seq.interval_join(errs, d, "machine_id", "event_time", "order_start_time", "order_end_time")
-    counts = pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    return d.join(counts, "order_id", "left").select(
-        "order_id", "machine_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_errors")
+    bounds = distinct_orders(orders).select(F.struct(*ORDER_COLUMNS).alias("o"), "machine_id", F.explode(edges).alias("e"))
+    both = bounds.select("machine_id", "e.at", "o", "e.sign").unionByName(errs, allowMissingColumns=True)
+    counted = seq.with_count_before(both, "machine_id", "at", F.col("o").isNull(), "before").where("o is not null")
+    return counted.groupBy("o").agg(F.sum(F.col("sign") * F.col("before")).alias("n_errors")).select(
+        "o.order_id", "o.machine_id", "n_errors"
     )
 
 

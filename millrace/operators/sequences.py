@@ -176,6 +176,36 @@ def with_next_time_after(
     )
 
 
+def with_count_before(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    counted: Column,
+    name: str,
+    bucket_micros: int = HOUR_MICROS,
+) -> DataFrame:
+    """Add how many rows of the key for which ``counted`` holds are strictly earlier.
+
+    ``ts`` must not be null. The count within the row's bucket is added to that of the
+    key's earlier buckets.
+    """
+    d = (
+        df.withColumn("_b", bucket_of(F.col(ts), bucket_micros))
+        .withColumn("_hit", F.coalesce(counted.cast("bigint"), F.lit(0)))
+        .withColumn("_us", F.unix_micros(F.col(ts)))
+    )
+    w = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    local = d.withColumn("_ln", F.sum("_hit").over(w))
+    summary = d.groupBy(key, "_b").agg(F.sum("_hit").alias("_bn"))
+    sw = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_b", F.sum("_bn").over(sw).alias("_carry"))
+    return (
+        local.join(carry, [key, "_b"], "left")
+        .withColumn(name, F.coalesce("_ln", F.lit(0)) + F.coalesce("_carry", F.lit(0)))
+        .drop("_b", "_hit", "_us", "_ln", "_carry")
+    )
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,

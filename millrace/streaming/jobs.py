@@ -22,8 +22,11 @@ from millrace.sources.topics import Topic
 from millrace.streaming.dedup import append_new_keys
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
+def _trigger(writer, available_now: bool, every: str | None = None):
+    """Drain and stop, or run a micro-batch ``every`` so often (as soon as possible if None)."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=every) if every else writer
 
 
 def start_cdc_to_clean(
@@ -35,6 +38,7 @@ def start_cdc_to_clean(
     mode: str = "contract",
     available_now: bool = False,
     max_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
     """Job 1. ``contract`` mode keeps valid changes keyed by machine and quarantines the
     rest; ``parity`` mode reproduces the original unfiltered, unkeyed extraction."""
@@ -43,18 +47,18 @@ def start_cdc_to_clean(
     if mode == "parity":
         msgs = ch.parity_messages(ch.parity_rows(records))
         w = topics.write_stream(msgs, clean, f"{checkpoint}/clean")
-        return [_trigger(w, available_now).start()]
+        return [_trigger(w, available_now, every).start()]
     decoded = ch.decode_changes(records)
     valid = ch.key_by_machine_id(decoded.where(F.col("verdict") == ch.KEEP))
     msgs = valid.select("key", ch.event_encode(valid).alias("value"), "arrival")
     w = topics.write_stream(msgs, clean, f"{checkpoint}/clean", timestamp="arrival")
-    queries.append(_trigger(w, available_now).start())
+    queries.append(_trigger(w, available_now, every).start())
     if quarantine:
         rejected = decoded.where(F.col("verdict") != ch.KEEP).select(
             "partition", "offset", "arrival", F.col("verdict").alias("reason")
         )
         qw = lake.parquet_stream_sink(rejected, quarantine, f"{checkpoint}/quarantine")
-        queries.append(_trigger(qw, available_now).start())
+        queries.append(_trigger(qw, available_now, every).start())
     return queries
 
 
@@ -64,12 +68,13 @@ def start_clean_to_lake(
     lake_path: str,
     checkpoint: str,
     available_now: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Job 2: clean messages -> typed lake rows, appended as Parquet by event_date."""
     records = topics.read_stream(spark, clean)
     rows = ch.event_decode(records)
     w = lake.parquet_stream_sink(rows, lake_path, f"{checkpoint}/lake", partition_by=["event_date"])
-    return _trigger(w, available_now).start()
+    return _trigger(w, available_now, every).start()
 
 
 def typed_valid_changes(records: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.events import iso_timestamp
 from millrace.functions.json import parse_object
+from millrace.operators import changes as ch
 from millrace.operators import events as ev
 from millrace.operators import orders as od
 from millrace.plans import orders, streams
 from millrace.sources import lake, topics
 from millrace.sources.tables import read_table
 from millrace.sources.topics import Topic
+from millrace.streaming import submit
 from millrace.streaming.dedup import append_new_keys, read_deduplicated
 
 
@@ -105,3 +107,50 @@ def test_few_files_for_each_day(spark, tmp_path):
     lake.replace_table(rows, f"{tmp_path}/{uuid.uuid4().hex}", ["day"])
     files = list(tmp_path.rglob("*.parquet"))
     assert len(files) == 10
+
+
+# Made-up change records: an insert, a delete, its tombstone and text that is no JSON.
+RECORDS = [
+    '{"op":"c","after":{"event_id":1,"machine_id":7,"event_type":"STOP","event_time":"2026-03-10T01:02:03Z"},"source":{"lsn":5}}',
+    '{"op":"d","before":{"event_id":1},"source":{"lsn":6}}', None, "no change",
+]
+
+
+@pytest.fixture
+def raw_folder(spark, tmp_path):
+    messages = spark.createDataFrame([("k", v) for v in RECORDS], "key string, value string")
+    topics.append_batch(messages, Topic("raw", folder=f"{tmp_path}/raw"))
+    return f"{tmp_path}/raw"
+
+
+def test_both_jobs_can_be_submitted(spark, raw_folder, tmp_path):
+    out = str(tmp_path)
+    jobs = [
+        ["clean", raw_folder, f"{out}/clean", "--quarantine", f"{out}/rejected", "--checkpoint", f"{out}/progress-1", "--drain"],
+        ["lake", f"{out}/clean", f"{out}/lake", "--checkpoint", f"{out}/progress-2", "--drain"],
+    ]
+    for job in jobs:
+        submit.run(spark, submit.arguments(job))
+    landed = spark.read.parquet(f"{out}/lake").where("event_type = 'STOP'").select("event_id", "machine_id", F.col("event_date").cast("string"))
+    assert [tuple(r) for r in landed.collect()] == [(1, 7, "2026-03-10")]
+    reasons = [r[0] for r in spark.read.parquet(f"{out}/rejected").select("reason").collect()]
+    assert sorted(reasons) == ["malformed", "tombstone"]
+
+
+def test_values_are_read_as_text_from_a_topic(spark, raw_folder):
+    records = topics.read_batch(spark, Topic("raw", folder=raw_folder))
+    key = lambda value: (value is None, value or "")
+    assert sorted((r[0] for r in ch.value_decode(records).collect()), key=key) == sorted(RECORDS, key=key)
+    assert {bytes(r["key"]) for r in records.collect()} == {b"k"} and {r["topic"] for r in records.collect()} == {"raw"}
+
+
+def test_errors_count_from_an_orders_start_until_before_its_end(spark):
+    at = lambda minute: None if minute is None else dt.datetime(2026, 3, 10, 0, minute, tzinfo=dt.timezone.utc)
+    # Order id, machine, start, end, errors expected; machine 1 has errors at 10, 20, 20 and 30.
+    wanted = [(1, 1, 10, 20, 1), (2, 1, 11, None, 3), (3, 1, 20, 31, 3), (4, 1, 30, 10, 0), (5, 2, 0, None, 0), (6, None, 0, None, 0), (7, 1, None, 40, 0)]
+    found = od.errors_per_order(
+        spark.createDataFrame([(i, 1, m, at(s), at(e), 100, None, "RUNNING") for i, m, s, e, _ in wanted],
+                              "order_id long, product_id long, machine_id long, order_start_time timestamp, order_end_time timestamp, planned_qty int, actual_qty int, order_status string"),
+        spark.createDataFrame([(i, m, "ERROR", at(t)) for i, (m, t) in enumerate([(1, 10), (1, 20), (1, 20), (1, 30), (1, None), (None, 5)])],
+                              "event_id long, machine_id long, event_type string, event_time timestamp"))
+    assert sorted((r["order_id"], r["n_errors"]) for r in found.collect()) == [(w[0], w[4]) for w in wanted]

@@ -96,6 +96,16 @@ def test_next_time_after(spark):
         assert (w is None and pd.isna(r.nx)) or pd.Timestamp(r.nx) == pd.Timestamp(w)
 
 
+def test_count_before_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.7 else rng.choice("ab"), rng.randint(0, 90), rng.random() < 0.5) for _ in range(400)]
+    at = F.timestamp_seconds(F.col("t") * 60)
+    df = spark.createDataFrame(rows, "k string, t long, hit boolean").withColumn("ts", at)
+    got = seq.with_count_before(df, "k", "ts", F.col("hit"), "n", 7 * MINUTE).select("k", "t", "hit", "n").collect()
+    want = [(k, t, h, sum(k2 == k and t2 < t and h2 for k2, t2, h2 in rows)) for k, t, h in rows]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_interval_join_matches_brute_force(spark):
     pts = sample(spark).select("k", "id", "ts")
     t0 = dt.datetime(2026, 3, 1)
