@@ -49,6 +49,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 if __name__ == "__main__":
-    session = SparkSession.builder.appName("millrace").getOrCreate()
+    chosen = arguments()
+    session = SparkSession.builder.appName(f"millrace {chosen.job}").getOrCreate()
     apply_scale_settings(session)
-    run(session, arguments())
+    run(session, chosen)
