@@ -1,13 +1,14 @@
 """Score texts by the bits that a context-mixing model needs for them.
 
-A text is read as its lower-cased words and one end. Three predictors are combined, so that
-all texts together have a probability of at most one:
-
-- How often the corpus has each word.
-- For words that the corpus lacks, their spelling, bit by bit. Every bit is predicted by
-  several counters, each found by a hash of the last few bytes. A logistic mixer adds up
-  their log odds with weights that a gate picks by how much the counters know. It learns
-  online, and a last table corrects its odds where they have been wrong.
+A text is read as its lower-cased words, each with a blank after it, and one empty word as
+its end. Two predictors are combined, so that all texts together have a probability of at
+most one:
+
+- Every bit of every word is predicted by several counters, learned from the whole corpus.
+  Each is found by a hash of what comes before: the last few bytes, or the word so far with
+  up to two earlier words. A logistic mixer adds up their log odds with weights that a gate
+  picks by how much the counters know. It learns online, and a last table corrects its odds
+  where they have been wrong.
 - The text itself so far: the word that followed the last three words when they last
   occurred. How far it is trusted follows how often that has been right in this text.
 """
@@ -26,10 +27,17 @@ from pyspark.sql import functions as F
 from millrace.llm.arrow_text import MIX_1, Words, blocks, mix, utf8
 from millrace.session import checkpoint_root
 
-# Bytes of the word so far that each counter sees.
-CONTEXTS = (1, 2, 3, 4, 6)
+# Bytes before each position that a counter sees, blanks and earlier words included.
+REACHES = (2, 3, 5)
+# Words before the present one that a counter sees besides the word so far.
+EARLIER = (0, 1, 2)
+CONTEXTS = len(REACHES) + len(EARLIER)
+# The contexts whose counts open the gates.
+GATED = (len(REACHES), len(REACHES) + 1)
 SLOT_BITS = 22
 CHUNK_SLOTS = 1 << 16
+# Partitions of the input, at most, whose bits one table counts. Every table is shuffled whole.
+SHARED_PARTITIONS = 16
 # Counts from which a counter is trusted one level more.
 LEVELS = (1, 3, 16, 256)
 GATES = (len(LEVELS) + 1) ** 2
@@ -45,30 +53,57 @@ ESCAPE = 31
 CODE = np.full(256, ESCAPE, np.uint8)
 CODE[list(FREQUENT)] = np.arange(len(FREQUENT))
 BATCH_BYTES = 1 << 16
-BATCH_WORDS = 2000
 
 
-class Bits:
-    """The bits of some words, first byte first: ``byte`` of each position, the word it is
-    of, and a hash of each context."""
+class Stream:
+    """The texts of a block as the model reads them. By word, with an empty one at the end of
+    each text: ``row``, ``hashes`` and ``first``, the index of each row's first word (rows + 1
+    entries). By position: ``byte`` and ``word``."""
 
-    def __init__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray):
-        size = end - start + 1
-        self.first = np.cumsum(size) - size
+    def __init__(self, words: Words):
+        ends, rows = words.first[1:], np.arange(len(words.first) - 1)
+        self.first = words.first + np.arange(len(words.first))
+        self.row = np.repeat(rows, np.diff(self.first))
+        self.hashes = np.insert(words.hashes(), ends, 0)
+        start = np.insert(words.start, ends, words.offsets[1:])
+        size = np.insert(words.end - words.start, ends, 0) + 1
+        begin = np.cumsum(size) - size
         self.word = np.repeat(np.arange(len(size)), size)
-        place = np.arange(len(self.word)) - self.first[self.word]
-        text = np.zeros(len(place) + 24, np.uint8)
-        self.byte = text[16:16 + len(place)]
-        self.byte[:] = np.append(data, END)[np.minimum(start[self.word] + place, len(data))]
-        self.byte[self.first + size - 1] = END
-        eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
-        at = np.arange(len(place)) + 16
-        self.contexts = []
-        for number, reach in enumerate(CONTEXTS):
+        place = np.arange(len(self.word)) - begin[self.word]
+        text = np.zeros(len(place) + 8, np.uint8)
+        self.byte = text[8:]
+        self.byte[:] = np.append(words.data, END)[np.minimum(start[self.word] + place, len(words.data))]
+        self.byte[begin + size - 1] = END
+        self.eight = np.ndarray((len(place) + 1,), "<u8", text, strides=(1,))
+        self.begin = begin[self.first[:-1]]
+        # Sums over the word so far of each byte times a power that stands for its place.
+        powers = np.cumprod(np.full(int(size.max(initial=1)), MIX_1))
+        sums = np.append(np.uint64(0), np.cumsum((self.byte + np.uint64(1)) * powers[place]))
+        self.so_far = sums[:-1] - sums[begin][self.word]
+        before = np.arange(len(size)) - self.first[self.row]
+        self.earlier = [np.zeros(len(size), np.uint64)]
+        for k in range(1, max(EARLIER) + 1):
+            self.earlier.append(np.where(before >= k, mix(self.earlier[-1] ^ np.roll(self.hashes, k)), self.earlier[-1]))
+
+    def batches(self) -> Iterator[Bits]:
+        for a in range(0, len(self.byte), BATCH_BYTES):
+            yield Bits(self, slice(a, min(a + BATCH_BYTES, len(self.byte))))
+
+
+class Bits:
+    """The bits of a stretch of a stream, first byte first: ``byte`` of each position, the
+    ``word`` it is of, and a hash of each context."""
+
+    def __init__(self, stream: Stream, part: slice):
+        self.byte, self.word = stream.byte[part], stream.word[part]
+        place = np.arange(part.start, part.stop) - stream.begin[stream.row[self.word]]
+        keys = []
+        for reach in REACHES:
             seen = np.minimum(place, reach)
             shift = np.uint64(64) - np.uint64(8) * np.maximum(seen, 1).astype(np.uint64)
-            key = np.where(seen > 0, eight[at - 8] >> shift, 0)
-            self.contexts.append(mix(key ^ (seen.astype(np.uint64) << np.uint64(56)) ^ np.uint64(number * 0x9E3779B1)))
+            keys.append(np.where(seen > 0, stream.eight[part] >> shift, 0) ^ (seen.astype(np.uint64) << np.uint64(56)))
+        keys += [stream.so_far[part] ^ stream.earlier[k][self.word] for k in EARLIER]
+        self.contexts = [mix(key ^ np.uint64(number * 0x9E3779B1)) for number, key in enumerate(keys)]
 
     def __iter__(self) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
         """Bit by bit of the code: the positions that have it, their counters' slots by
@@ -86,22 +121,21 @@ class Bits:
                     node += np.uint64(1 << 10)
 
 
-def count_bits(words: list[bytes], table: np.ndarray) -> None:
-    """Add words to ``table`` (zeros and ones by slot)."""
-    for _, slots, bit in bits_of(words):
+def count_bits(bits: Bits, table: np.ndarray) -> None:
+    """Add bits to ``table`` (zeros and ones by slot)."""
+    for _, slots, bit in bits:
         for slot in slots:
-            np.add.at(table.reshape(-1), slot * 2 + bit, 1)
-
-
-def bits_of(words: list[bytes]) -> Bits:
-    end = np.cumsum([len(w) for w in words], dtype=np.int64)
-    return Bits(np.frombuffer(b"".join(words), np.uint8), end - np.array([len(w) for w in words], np.int64), end)
+            np.add.at(table.reshape(-1), slot * 2 + bit, np.uint32(1))
 
 
 def odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
 
 
+def gates(levels: list[np.ndarray]) -> np.ndarray:
+    return levels[0].astype(np.int64) * (len(LEVELS) + 1) + levels[1]
+
+
 def level(total: np.ndarray) -> np.ndarray:
     return sum((total >= n).astype(np.uint8) for n in LEVELS)
 
@@ -123,20 +157,21 @@ class Mixer:
 
     @staticmethod
     def new() -> Mixer:
-        shape = (GATES, len(CONTEXTS))
-        return Mixer(np.full(shape, 1 / len(CONTEXTS), np.float32), np.full(shape, 1e-6, np.float32), np.zeros((GATES, STEPS, 2)))
-
-    def learn(self, words: list[bytes], table: np.ndarray) -> None:
-        """One online step for each bit. Each word is predicted from counters without itself,
-        as a new word would be."""
-        for _, slots, bit in bits_of(words):
-            inputs, totals = [], []
-            for slot in slots:
-                seen = table[slot]
-                zeros, ones = seen[:, 0] - (bit == 0), seen[:, 1] - (bit == 1)
-                inputs.append(odds(zeros, ones))
-                totals.append(zeros + ones)
-            gate = level(totals[-1]).astype(np.int64) * (len(LEVELS) + 1) + level(totals[2])
+        shape = (GATES, CONTEXTS)
+        return Mixer(np.full(shape, 1 / CONTEXTS, np.float32), np.full(shape, 1e-6, np.float32), np.zeros((GATES, STEPS, 2)))
+
+    def learn(self, bits: Bits, table: np.ndarray) -> None:
+        """One online step for each bit. Each is predicted from the counters without itself, as
+        a new one would be."""
+        pairs = table.reshape(-1).view(np.uint64)
+        for _, slots, bit in bits:
+            # Both counts of a slot are read at once.
+            counts = [pairs.take(slot).view(np.float32) for slot in slots]
+            for c in counts:
+                c[::2] -= bit == 0
+                c[1::2] -= bit == 1
+            inputs = [odds(c[::2], c[1::2]) for c in counts]
+            gate = gates([level(counts[i][::2] + counts[i][1::2]) for i in GATED])
             margin = sum(x * self.weights[gate, i] for i, x in enumerate(inputs))
             error = bit - squash(margin)
             norm = np.bincount(gate, minlength=GATES) + 1
@@ -155,23 +190,20 @@ class Model:
     weights: np.ndarray
     corrected: np.ndarray
 
-    def logs(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The logarithm (base 10) of the probability of each word's spelling."""
-        out = np.zeros(len(start))
-        ends = np.cumsum(end - start + 1)
-        a = 0
-        while a < len(start):
-            b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + BATCH_BYTES)))
-            bits = Bits(data, start[a:b], end[a:b])
+    def logs(self, stream: Stream) -> np.ndarray:
+        """The logarithm (base 10) of the probability of each word after all before it."""
+        out = np.zeros(len(stream.row))
+        for bits in stream.batches():
             total = np.zeros(len(bits.byte), np.float32)
             for where, slots, bit in bits:
-                gate = self.level[slots[-1]].astype(np.int64) * (len(LEVELS) + 1) + self.level[slots[2]]
+                gate = gates([self.level[slots[i]] for i in GATED])
                 weights = self.weights[gate]
                 margin = sum(self.odds[s] * weights[:, i] for i, s in enumerate(slots))
                 chance = (squash(margin) + self.corrected[gate, step_of(margin)]) / 2
                 total[where] += np.log10(np.where(bit == 1, chance, 1 - chance))
-            out[a:b] = np.add.reduceat(total.astype(np.float64), bits.first)
-            a = b
+            low = bits.word[0]
+            sums = np.bincount(bits.word - low, total)
+            out[low:low + len(sums)] += sums
         return out
 
 
@@ -216,22 +248,22 @@ def counted(held: dict[bytes, int]) -> pa.RecordBatch:
         [pa.array(hashes.view(np.int64)), pa.array(list(held), pa.binary()), pa.array(held.values(), pa.int64())], names=["hash", "word", "n"])
 
 
-def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    for batch in batches:
-        for a in range(0, batch.num_rows, BATCH_WORDS):
-            yield batch.column("word").slice(a, BATCH_WORDS).to_pylist()
+def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[Stream]:
+    for block in blocks(batches):
+        yield Stream(Words(*utf8(block.column("text")), lower=True))
 
 
-def train(words: DataFrame) -> Model:
-    """Fit the spelling of words to distinct ones in ``word``. Every task fills counters from its words; they are added up by
-    ranges of slots. Then every task trains a mixer on its words, and the mixers' weights
-    are averaged. What reaches the driver has a fixed size."""
+def train(texts: DataFrame) -> Model:
+    """Fit to every bit of column ``text``. Every task fills counters from its texts; they are
+    added up by ranges of slots. Then every task trains a mixer on its texts, and the mixers'
+    weights are averaged. What reaches the driver has a fixed size."""
     size = 1 << SLOT_BITS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((size, 2))
-        for some in word_batches(batches):
-            count_bits(some, table)
+        table = np.zeros((size, 2), np.uint32)
+        for stream in streams(batches):
+            for bits in stream.batches():
+                count_bits(bits, table)
         for a in range(0, size, CHUNK_SLOTS):
             part = table[a:a + CHUNK_SLOTS].astype(np.float32)
             if part.any():
@@ -247,21 +279,23 @@ def train(words: DataFrame) -> Model:
 
     shape = "start long, counts binary"
     table = np.zeros((size, 2), np.float32)
-    for row in words.mapInArrow(fill, shape).repartition("start").mapInArrow(add, shape).collect():
+    tables = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SHARED_PARTITIONS)
+    for row in texts.coalesce(tables).mapInArrow(fill, shape).repartition("start").mapInArrow(add, shape).collect():
         table[row["start"]:row["start"] + CHUNK_SLOTS] = np.frombuffer(row["counts"], np.float32).reshape(-1, 2)
-    shared = words.sparkSession.sparkContext.broadcast(table)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, total = Mixer.new(), 0.0
-        for some in word_batches(batches):
-            mixer.learn(some, shared.value)
-            total += len(some)
+        for stream in streams(batches):
+            for bits in stream.batches():
+                mixer.learn(bits, shared.value)
+            total += len(stream.byte)
         if total:
             parts = [pa.array([total]), pa.array([mixer.weights.tobytes()]), pa.array([mixer.corrections.tobytes()])]
             yield pa.RecordBatch.from_arrays(parts, names=["n", "weights", "corrections"])
 
     mixer, total = Mixer.new(), 0.0
-    for row in words.mapInArrow(learn, "n double, weights binary, corrections binary").collect():
+    for row in texts.mapInArrow(learn, "n double, weights binary, corrections binary").collect():
         total += row["n"]
         own = np.frombuffer(row["weights"], np.float32).reshape(mixer.weights.shape)
         mixer.weights += (own - mixer.weights) * np.float32(row["n"] / total)
@@ -270,22 +304,22 @@ def train(words: DataFrame) -> Model:
     return finished(table, mixer)
 
 
-def echoes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def echoes(stream: Stream) -> tuple[np.ndarray, np.ndarray]:
     """For each word, whether it is the one that followed the same three words when they last
     occurred in its text, and how far such a guess is trusted by then (0: no guess)."""
-    hashes, row = words.hashes(), words.row
-    place = np.arange(len(words)) - words.first[row]
+    hashes, row = stream.hashes, stream.row
+    place = np.arange(len(row)) - stream.first[row]
     context = mix(row.astype(np.uint64))
     for k in (3, 2, 1):
         context = mix(context ^ np.roll(hashes, k))
     context[place < 3] = mix(np.arange(int((place < 3).sum()), dtype=np.uint64))
     order = np.argsort(context, kind="stable")
     again = np.flatnonzero(context[order][1:] == context[order][:-1])
-    guessed, right = np.zeros(len(words), bool), np.zeros(len(words), bool)
+    guessed, right = np.zeros(len(row), bool), np.zeros(len(row), bool)
     guessed[order[again + 1]] = True
     right[order[again + 1]] = hashes[order[again + 1]] == hashes[order[again]]
     tries, hits = (np.concatenate([[0], np.cumsum(x)]) for x in (guessed, right))
-    tries, hits = (x[:-1] - x[words.first[row]] for x in (tries, hits))
+    tries, hits = (x[:-1] - x[stream.first[row]] for x in (tries, hits))
     return right, np.where(guessed, (hits + 0.3) / (tries + 1.5), 0)
 
 
@@ -302,12 +336,9 @@ def score_documents(docs: DataFrame, training: str, id_col: str = "doc_id", text
     checkpoint_root(spark)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     words = corpus_words(docs.where(training).select(text)).checkpoint()
-    single = F.sum((F.col("n") == 1).cast("long"))
     ends = F.max(F.when(F.col("word") == F.lit(b""), F.col("n")))
-    tokens, distinct, single, ends = (x or 0 for x in words.agg(F.sum("n"), F.count("*"), single, ends).first())
-    model = train(words.select("word"))
-    # The share of words seen once estimates that of words not seen yet.
-    new = (single + 1) / (tokens + 2)
+    tokens, distinct, ends = (x or 0 for x in words.agg(F.sum("n"), F.count("*"), ends).first())
+    model = train(docs.where(training).select(text))
 
     # The least count at which no more than COMMON_WORDS words are common.
     sizes = words.groupBy(F.floor(F.log2("n") * 8).alias("size")).count().orderBy(F.desc("size")).collect()
@@ -320,7 +351,7 @@ def score_documents(docs: DataFrame, training: str, id_col: str = "doc_id", text
     common = words.where(F.floor(F.log2("n") * 8) >= limit) if limit is not None else words.limit(0)
     common = common.select("hash", "n").toPandas().sort_values("hash")
     shared = spark.sparkContext.broadcast((model, common["hash"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-    source = docs.select(F.col(id_col).alias("id"), text, F.coalesce(F.expr(training), F.lit(False)).alias("seen"))
+    source = docs.select(F.col(id_col).alias("id"), text)
     floor = tokens + 0.1 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,50 +359,35 @@ def score_documents(docs: DataFrame, training: str, id_col: str = "doc_id", text
         row_id = TaskContext.get().partitionId() << 36
         for block in blocks(batches):
             words, many = Words(*utf8(block.column("text")), lower=True), block.num_rows
-            row = words.row
-            found, one, which = np.unique(words.hashes().view(np.int64), return_index=True, return_inverse=True)
+            stream, row = Stream(words), words.row
+            right, trust = echoes(stream)
+            cost = np.log10(1 - trust) + model.logs(stream)
+            cost[right] = np.log10(trust[right] + 10 ** cost[right])
+            found = words.hashes().view(np.int64)
             at = np.searchsorted(keys, found)
             n = np.append(counts, 0)[np.where(np.append(keys, 0)[at] == found, at, len(keys))]
-            # Words of the training texts are known, so only others need their spelling.
-            fresh = np.zeros(len(found), bool)
-            fresh[which[~block.column("seen").to_numpy(zero_copy_only=False)[row]]] = True
-            fresh &= n == 0
-            spelled = np.zeros(len(found))
-            spelled[fresh] = new * 10 ** model.logs(words.data, words.start[one[fresh]], words.end[one[fresh]])
-            chance = np.where(n > 0, (1 - new) * n / max(tokens, 1), spelled)[which]
-            right, trust = echoes(words)
-            rest = n[which] == 0
-            later = rest & ~right
-            cost = np.log10(1 - trust)
-            cost[~later] = np.log10((right * trust + (1 - trust) * chance)[~later])
-            base = np.where(rest, 0, np.log10((n[which] + 0.1) / floor))
-            totals = [np.bincount(row, x, many) for x in (cost, base, ~rest)]
+            rest = n == 0
+            base = np.where(rest, 0, np.log10((n + 0.1) / floor))
             tail = np.flatnonzero(rest)
             cuts = pa.array(np.searchsorted(row[tail], np.arange(many + 1)), pa.int32())
-            open_words = pa.StructArray.from_arrays(
-                [pa.array(found[which[tail]]), pa.array(chance[tail]), pa.array(later[tail])], names=["hash", "spelled", "later"])
             yield pa.RecordBatch.from_arrays([
                 block.column("id"), pa.array(row_id + np.arange(many)), pa.array(np.diff(words.first) + 1), pa.array(np.diff(words.offsets)),
-                pa.array(totals[0]), pa.array(totals[1]), pa.array(totals[2].astype(np.int64)), pa.ListArray.from_arrays(cuts, open_words),
+                pa.array(np.bincount(stream.row, cost, many)), pa.array(np.bincount(row, base, many)), pa.array(np.bincount(row[~rest], minlength=many)),
+                pa.ListArray.from_arrays(cuts, pa.array(found[tail])),
             ], names=["id", "row", "n_tokens", "bytes", "score", "base", "known", "rest"])
             row_id += many
 
     kind = source.schema["id"].dataType.simpleString()
-    shape = (f"id {kind}, row long, n_tokens long, bytes long, score double, base double, known long, "
-             "rest array<struct<hash: long, spelled: double, later: boolean>>")
+    shape = f"id {kind}, row long, n_tokens long, bytes long, score double, base double, known long, rest array<long>"
     scored = source.mapInArrow(score, shape).checkpoint()
-    rare = scored.select("row", F.inline("rest")).join(words.select("hash", "n"), "hash", "left")
+    rare = scored.select("row", F.explode("rest").alias("hash")).join(words.select("hash", "n"), "hash", "left")
     n = F.coalesce("n", F.lit(0))
-    chance = F.when(n > 0, (1 - new) * n / max(tokens, 1)).otherwise(F.greatest("spelled", F.lit(1e-300)))
     rest = rare.groupBy("row").agg(
         F.sum(F.log10((n + 0.1) / floor)).alias("base_more"), F.sum((n > 0).cast("long")).alias("known_more"),
-        F.sum(F.when(F.col("later"), F.log10(chance)).otherwise(0.0)).alias("score_more"),
     )
     end_base = float(np.log10((ends + 0.1) / floor))
-    end_score = float(np.log10((1 - new) * ends / tokens if ends else new))
-    total = F.col("score") + F.coalesce("score_more", F.lit(0.0)) + end_score
     return scored.join(rest, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("known_more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("base_more", F.lit(0.0)) + end_base).alias("base_score"),
-        total.alias("score"), F.when(F.col("bytes") > 0, total / F.col("bytes") * float(-np.log2(10))).alias("bits_per_byte"),
+        "score", F.when(F.col("bytes") > 0, F.col("score") / F.col("bytes") * float(-np.log2(10))).alias("bits_per_byte"),
     )

@@ -134,6 +134,18 @@ def test_likely_text_scores_higher(spark):
     assert bits[1002] < bits[1000] < bits[1001]
 
 
+def test_known_words_are_predicted_from_earlier_ones(spark):
+    # Made-up texts: each word has one that always follows it.
+    rng = random.Random(3)
+    words = [prose(rng, 1)[:-1] + str(i) for i in range(40)]
+    rows = [(i, " ".join(words[i % 40:] + words[:i % 40])) for i in range(200)]
+    rows += [(1000, " ".join(words)), (1001, " ".join(rng.sample(words, 40)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in context_mixing.score_documents(docs, "doc_id < 200").collect()}
+    assert found[1000]["n_known"] == found[1001]["n_known"] == 41
+    assert found[1000]["bits_per_byte"] < 0.5 * found[1001]["bits_per_byte"]
+
+
 def test_no_documents(no_docs):
     assert outliers.judge_documents(no_docs).count() == 0
     assert toxicity.score(no_docs, toxicity.train(no_docs.withColumn("label", F.lit(1)))).count() == 0
