@@ -22,9 +22,11 @@ PATTERNS = [
     ("mixed", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+", 0, 32),
 ]
 KINDS = [p[0] for p in PATTERNS]
-# Long runs of mixed characters are secrets only if they hold all three kinds and if no
-# more owners than this have them.
+# A value that more owners or more repositories than this have is a widely copied example.
+# Long runs of mixed characters are secrets only if they hold all three kinds and are no
+# such example.
 MAX_OWNERS = 3
+MAX_REPOSITORIES = 10
 MASK = "[secret]"
 
 
@@ -59,7 +61,8 @@ def scanned(docs: DataFrame, id_col: str, text_col: str, repository: Column, own
 def find_secrets(rows: DataFrame) -> DataFrame:
     """One row per candidate of the scanned rows: ``key``, ``kind``, ``start`` and ``end``
     (characters, end exclusive), ``n_repositories`` and ``n_owners`` that hold its value, and
-    ``live``: held by at most ``MAX_OWNERS`` owners. Null owners count as one."""
+    ``live``: held by at most ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES`` repositories. Null
+    owners count as one, and so do an owner's null repositories."""
     some = rows.where(" or ".join(f"size({kind}) > 0" for kind in KINDS)).dropDuplicates(["key"])
     each = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(p[3]).alias("least"), F.col(k).alias("found")) for k, p in zip(KINDS, PATTERNS)]))
     spread = some.select("key", "repository", "owner", each.alias("k")).select("key", "repository", "owner", "k.kind", "k.least", F.posexplode("k.found").alias("n", "m"))
@@ -75,7 +78,8 @@ def find_secrets(rows: DataFrame) -> DataFrame:
     held = found.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
     held = held.groupBy("value", "owner").agg(F.count("*").alias("n"))
     held = held.groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners"))
-    return found.drop("repository", "owner").join(held, "value").withColumn("live", F.col("n_owners") <= MAX_OWNERS)
+    live = (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_repositories") <= MAX_REPOSITORIES)
+    return found.drop("repository", "owner").join(held, "value").withColumn("live", live)
 
 
 def secret_spans(docs: DataFrame, repository: Column, owner: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,7 +96,7 @@ def secret_spans(docs: DataFrame, repository: Column, owner: Column, id_col: str
 
 def mask_secrets(docs: DataFrame, repository: Column, owner: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with each live secret in its text replaced by ``MASK``. All rows stay, and
-    so do examples that many owners have."""
+    so do examples that many owners or repositories have."""
     found = find_secrets(scanned(docs, id_col, text_col, repository, owner)).where("live")
     # Overlapping finds become one stretch.
     order = W.partitionBy("key").orderBy("start", "end")
