@@ -159,11 +159,24 @@ def robust_models(rows: DataFrame) -> DataFrame:
     return models
 
 
+def levels_of(by: list[str]) -> list[Column]:
+    """The groups of a row, from the values of all columns in ``by`` to those of none."""
+    part = lambda i, n: F.when(F.lit(i < n), F.col("row")[by[i]]).alias(f"part{i}")
+    return [F.struct(*[part(i, n) for i in range(len(by))], F.lit(n).alias("depth")) for n in range(len(by), -1, -1)]
+
+
+def members(judged: DataFrame, by: list[str]) -> DataFrame:
+    """``(group, share, x)``: all rows of each group that judges any, so that a row judged by
+    its language is compared with the whole language."""
+    used = judged.groupBy("group").agg(F.count("*").alias("judged"))
+    every = judged.select("share", "x", F.explode(F.array(*levels_of(by))).alias("group"))
+    return with_group_values(every, used, "group").select("group", "share", "x")
+
+
 def grouped(rows: DataFrame, by: list[str]) -> DataFrame:
     """Adds ``group`` to rows ``(row, share, x)``: the values that ``row`` has in ``by``,
     without the last ones where a group would have fewer than ``MIN_GROUP`` rows."""
-    part = lambda i, n: F.when(F.lit(i < n), F.col("row")[by[i]]).alias(f"part{i}")
-    levels = [F.struct(*[part(i, n) for i in range(len(by))], F.lit(n).alias("depth")) for n in range(len(by), -1, -1)]
+    levels = levels_of(by)
     group = levels[-1]
     for n, level in list(enumerate(levels))[-2::-1]:
         sizes = rows.groupBy(level.alias(f"level{n}")).agg(F.count("*").alias(f"size{n}"))
@@ -184,7 +197,7 @@ def judge_documents(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), t
     share = F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int")
     rows = counted.select(F.struct("*").alias("row"), share.alias("share"), F.array(*features()).alias("x")).checkpoint()
     judged = grouped(rows.where(~F.col("row.base_failed")), list(by))
-    models = robust_models(judged.select("group", "share", "x"))
+    models = robust_models(members(judged, list(by)).checkpoint())
     distance = F.sqrt(squared_distance(F.col("x"), F.col("model")))
     judged = with_group_values(judged, models, "group").select("row", distance.alias("distance"))
     failed = rows.where("row.base_failed").select("row", F.lit(None).cast("double").alias("distance"))

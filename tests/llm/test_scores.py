@@ -59,6 +59,16 @@ def test_junk_is_rejected_and_clean_text_kept(documents, labels):
     assert share[1] > 0.99 and share[0] < 0.1
 
 
+def test_junk_of_a_small_source_is_compared_with_its_language(spark):
+    # Made-up texts: one source has a single document, which is junk.
+    rng = random.Random(4)
+    rows = [(i, prose(rng, rng.randint(30, 90)), "en", "large") for i in range(400)]
+    rows.append((1000, " ".join(f"#$%&|<>*{i}" for i in range(60)), "en", "small"))
+    judged = outliers.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"]: r["kept"] for r in judged.collect()}
+    assert not kept.pop(1000) and sum(kept.values()) > 0.9 * len(kept)
+
+
 def test_an_insult_counts_for_more_beside_a_group(spark):
     # Made-up texts: only "blockhead" and "villagers" together are labelled.
     rng, rows = random.Random(2), []
