@@ -23,8 +23,10 @@ PIECE_BYTES = 8
 # Longer words are scored in stretches of this many bytes.
 STRETCH = 32
 SLOT_BITS = 22
-# Texts that the model learns from, at most.
+# Texts that the model learns from, about; a language has at least LEAST_TEXTS of them, or
+# all it has.
 MAX_TRAINING_TEXTS = 1_500
+LEAST_TEXTS = 200
 ROUNDS = 3
 FLOOR = 1e-9
 # A text speaks for its language as if it had this many words, so that the score tells how
@@ -184,12 +186,19 @@ def fit(words: list[bytes], counts: np.ndarray, languages: list[str], pieces: li
 
 def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit on texts whose language is known. ``vocabulary`` is the path of a piece file. Of
-    more than ``MAX_TRAINING_TEXTS``, those with the least hashes are used; their distinct
-    words with counts reach the driver. Raises ValueError if there are none."""
+    more than ``MAX_TRAINING_TEXTS``, those with the least hashes are used, chosen for each
+    language so that none is left out; their distinct words with counts reach the driver.
+    How common a language is follows from all texts. Raises ValueError if there are none."""
     known = texts.where(F.col(lang_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    share = MAX_TRAINING_TEXTS / max(1, known.count())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    least = F.min(F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), place))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"), least.alias("least")).dropna().collect()
+    total = sum(r["texts"] for r in sizes)
+    if total > MAX_TRAINING_TEXTS:
+        share = lambda n: min(1, max(MAX_TRAINING_TEXTS / total, LEAST_TEXTS / n))
+        limits = [(r["lang"], max(r["least"], int(share(r["texts"]) * (1 << 30)))) for r in sizes]
+        limits = texts.sparkSession.createDataFrame(limits, "lang string, most long")
+        known = known.join(F.broadcast(limits), "lang").where(place <= F.col("most")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -204,7 +213,10 @@ def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: s
     if rows.empty:
         raise ValueError("no text with a known language has a word")
     table = rows.assign(word=rows["word"].map(bytes)).pivot(index="word", columns="lang", values="n").fillna(0).sort_index()
-    return fit(list(table.index), table.to_numpy(float), list(table.columns), read_pieces(vocabulary))
+    model = fit(list(table.index), table.to_numpy(float), list(table.columns), read_pieces(vocabulary))
+    number = {r["lang"]: r["texts"] for r in sizes}
+    model.prior = np.log([number[lang] / total for lang in model.languages])
+    return model
 
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -102,6 +102,15 @@ def test_held_out_languages(documents, pieces, odd_docs):
         assert 0 <= r["lang_score"] <= 1
 
 
+def test_rare_languages_are_learned(spark, pieces, monkeypatch):
+    monkeypatch.setattr(language, "MAX_TRAINING_TEXTS", 300)
+    rng = random.Random(5)
+    rows = [(prose(rng, 12), "common") for _ in range(5994)] + [(f"zyx wvu {i}", "rare") for i in range(6)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), pieces)
+    assert model.languages == ["common", "rare"]
+    assert math.isclose(model.prior[1], math.log(0.001))
+
+
 def test_word_probability_sums_over_all_segmentations():
     some = [bytes([b]) for b in range(256)] + [b" a", b"ab", b" ab", b"bc"]
     model = language.fit([b"abc"], language.np.array([[1.0]]), ["x"], some)
