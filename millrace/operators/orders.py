@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.events import normal_type, utc_date
 from millrace.operators import sequences as seq
+from millrace.operators.numbering import number_rows
 from millrace.schemas import ORDER_COLUMNS
 
 RUNNING = "RUNNING"
@@ -68,32 +69,13 @@ def order_state_violations(orders: DataFrame) -> DataFrame:
     ).distinct()
 
 
-MINUTE_MICROS = 60_000_000
-
-
-def numbered_in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Add a 1-based position over the whole DataFrame in ``order`` (a total order that
-    starts with a timestamp).
-
-    Rows are numbered within their minute and then shifted by the rows of all earlier
-    minutes. A row's minute depends on nothing but the row, so both counts always agree;
-    only one row per minute meets in a single task.
-    """
-    minute = F.coalesce(seq.bucket_of(F.col(order[0]), MINUTE_MICROS), F.lit(-(2**63)))
-    rows = df.withColumn("_b", minute)
-    local = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("_b").agg(F.count("*").alias("_n")).select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return local.join(offsets, "_b").withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_rn", "_off")
-
-
 def max_order_id(orders: DataFrame) -> DataFrame:
     return orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_m"))
 
 
 def assign_ids(requests: DataFrame, orders: DataFrame, order: list[str]) -> DataFrame:
     """Give requests consecutive order ids above the current maximum, following ``order``."""
-    numbered = numbered_in_order(requests, order, "_i")
+    numbered = number_rows(requests, order, "_i")
     top = max_order_id(orders).scalar()
     return numbered.withColumn("order_id", top + F.col("_i")).drop("_i")
 

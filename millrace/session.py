@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -21,7 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is a shared (distributed) folder set by the operator. Only when the
     session has none, a fresh folder is created and registered so that checkpoints and job
-    outputs have a home: on the default file system, or a temporary one if that is local.
+    outputs have a home: on the default file system, or a temporary one if both that and the
+    session are local. A cluster with neither is an error, since its machines share no folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     else:
         shared = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/")
         local = shared.startswith("file:")
+        if local and not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-") if local else f"{shared}/tmp/millrace-{uuid.uuid4().hex[:12]}")
     return sc.getCheckpointDir()
 
@@ -42,6 +45,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new shared folder and read them back: later steps neither compute them
+    again nor see them change, even if executors are lost. Unlike ``checkpoint``, this
+    computes the rows once."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

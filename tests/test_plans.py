@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from millrace.operators.numbering import in_parts
 from millrace.plans import changes, events, orders, quality, tables
+from millrace.sources.tables import read_table
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
@@ -40,8 +42,8 @@ def test_no_single_partition_window_over_rows(spark, sf001, job):
 def test_numbering_has_no_window_over_rows(spark, sf001):
     """assign_ids numbers rows inside range partitions; its only unpartitioned steps
     run over one row per partition (the counts) and one row (the current maximum)."""
+    assert "rangepartitioning" in plan_text(in_parts(read_table(spark, sf001, "order_actions"), ["action_time"])).lower()
     text = plan_text(orders.assign_ids(spark, sf001))
-    assert "rangepartitioning" in text.lower()
     assert text.count("Window [") == 1 and "_pid" in text.split("Window [", 1)[1].split("\n", 1)[0]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from millrace.functions.events import READING_COLUMNS, with_readings
 from millrace.operators import events as ev
 from millrace.operators import orders as od
+from millrace.operators.numbering import number_rows
 from millrace.plans import changes, orders, tables
 from millrace.plans import events as pe
 from millrace.session import run_folder
@@ -61,8 +62,8 @@ def test_assign_ids_are_consecutive_above_max(spark, sf001):
 
 def test_numbering_does_not_depend_on_partition_count(spark, sf001):
     req = od.open_requests(read_table(spark, sf001, "order_actions"))
-    a = od.numbered_in_order(req, ["action_time", "action_id"], "i").select("action_id", "i")
-    b = od.numbered_in_order(req, ["action_time", "action_id"], "i").select("action_id", "i")
+    a = number_rows(req.repartition(1), ["action_time", "action_id"], "i").select("action_id", "i")
+    b = number_rows(req.repartition(13), ["action_time", "action_id"], "i").select("action_id", "i")
     assert same_multiset(a, b)
 
 
