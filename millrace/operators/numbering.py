@@ -19,9 +19,10 @@ def in_parts(df: DataFrame, order: list[Column | str]) -> DataFrame:
     })
 
 
-def number_rows(df: DataFrame, order: list[Column | str], name: str, within: tuple[str, ...] = ()) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column | str], name: str, within: tuple[str, ...] = (), total: str | None = None) -> DataFrame:
     """Add a 1-based position ``name`` over the whole DataFrame, or over each combination of
-    the ``within`` columns, which must then lead ``order``.
+    the ``within`` columns, which must then lead ``order``. ``total`` names a column for the
+    number of rows that are numbered together.
 
     The ranges are written once and read back: a range that is computed again may get other
     limits, and then two rows could share a position. A row's position is its place in its
@@ -33,8 +34,9 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str, within: tup
     shifts = sizes.select(
         F.col("_pid").alias("_part"), *(F.col(c).alias(f"_in_{c}") for c in within),
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_from")).alias("_shift"),
+        *([F.sum("_n").over(Window.partitionBy(*within)).alias(total)] if total else []),
     )
     same = F.col("_pid") == F.col("_part")
     for c in within:
         same &= F.col(c).eqNullSafe(F.col(f"_in_{c}"))
-    return rows.join(shifts, same).select(*df.columns, (F.col("_at") + F.col("_shift") + 1).cast("bigint").alias(name))
+    return rows.join(shifts, same).select(*df.columns, (F.col("_at") + F.col("_shift") + 1).cast("bigint").alias(name), *([total] if total else []))
