@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (
-    chunk_encoding, context_mixing, language, outliers, packing, secrets, simhash, sketches, toxicity,
+    chunk_encoding, context_mixing, language, line_dedup, outliers, packing, resampling, secrets, simhash, sketches, toxicity,
 )
 
 
@@ -96,3 +96,15 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     n_live = F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live")
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), n_live)
+
+
+def without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents hold from all documents."""
+    docs = documents(spark, base_dir)
+    found = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs, min_docs=10))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like those of the benchmark."""
+    return resampling.resample(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"), percent=10, runs=1)
