@@ -85,7 +85,8 @@ def blocks(nodes: DataFrame, levels: int) -> DataFrame:
 
 def build_trees(leaves: DataFrame, order: list[str], levels: int) -> Trees:
     """Trees of the leaves ``(tree, digest, ...)``, those of a tree in the given order."""
-    numbered = number_rows(leaves, ["tree", *order], "at", within=("tree",), total="size")
+    # Finding the ranges reads the leaves twice, so their digests are computed before.
+    numbered = number_rows(written(leaves, "leaves"), ["tree", *order], "at", within=("tree",), total="size")
     nodes = written(numbered.withColumn("at", F.col("at") - 1), "manifest")
     stored = [nodes]
 
