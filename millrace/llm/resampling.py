@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import LOWER, blocks
 from millrace.operators.numbering import number_rows
+from millrace.session import written
 
 BUCKETS = 10_000
 # Words, and pairs of words, that are sent to every task.
@@ -147,7 +148,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, runs: int =
                 names=["id", "n_words", "n_features", "weight", "score"])
 
     kind = source.schema["id"].dataType.simpleString()
-    scored = source.mapInArrow(score, f"id {kind}, n_words long, n_features long, weight long, score long")
+    # Finding the ranges of scores reads them twice.
+    scored = written(source.mapInArrow(score, f"id {kind}, n_words long, n_features long, weight long, score long"), "scores")
     scored = scored.withColumn("short", F.col("n_words") < min_words)
     placed = number_rows(scored, ["short", F.desc("score"), "id"], "rank", within=("short",), total="many")
     drawn = ~F.col("short") & (F.col("rank") <= F.floor(F.col("many") * percent / 100))
