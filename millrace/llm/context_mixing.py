@@ -34,11 +34,13 @@ from millrace.session import written
 
 # Words before the present one by which the corpus predicts it.
 ORDERS = (2, 3)
-# Contexts that are remembered: up to 2^23, 64 MB in every worker. Beyond, frequent ones stay.
-MAX_SLOT_BITS = 23
+# Contexts that are remembered: more for a larger corpus, up to 2^24, which are 64 MB in every
+# worker. Beyond, those seen more often stay.
+SLOT_BITS = range(22, 25)
+TOKENS_PER_SLOT = 16
 # Words with a code of their own; the others are looked up by a join.
 COMMON_WORDS = 400_000
-WORD_BITS, CHECK_BITS, COUNT_BITS = 20, 16, 14
+WORD_BITS, CHECK_BITS, COUNT_BITS = 19, 5, 4  # of a 32-bit record
 KEY_BITS = WORD_BITS + CHECK_BITS
 MAX_COUNT = (1 << COUNT_BITS) - 1
 # Partitions of the input, at most, whose contexts one table remembers. Each is shuffled whole.
@@ -147,8 +149,7 @@ def place_of(contexts: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarr
 def remember(table: np.ndarray, stream: Stream) -> None:
     """Add what followed each context to ``table``: for each slot, from the highest bits, the
     context's check, the word that it expects, and how often that was right and wrong."""
-    slot_bits = len(table).bit_length() - 1
-    found = []
+    slot_bits, found = len(table).bit_length() - 1, []
     for contexts in stream.contexts:
         slot, check = place_of(contexts, slot_bits)
         found.append(slot << np.uint64(KEY_BITS) | check << np.uint64(WORD_BITS) | stream.code.astype(np.uint64))
@@ -162,6 +163,7 @@ def remember(table: np.ndarray, stream: Stream) -> None:
 
 def parts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key (check and word), hits and misses."""
+    records = records.astype(np.uint64)
     return records >> np.uint64(2 * COUNT_BITS), (records >> np.uint64(COUNT_BITS) & low(COUNT_BITS)).astype(np.int64), (records & low(COUNT_BITS)).astype(np.int64)
 
 
@@ -363,9 +365,9 @@ def train(texts: DataFrame, code: Code, spelling: np.ndarray, tokens: int) -> Mo
 
     Every task remembers the contexts of its texts, and tables are merged by ranges of slots.
     The lessons' contexts are kept apart until the mixer has learned from them how reliable the
-    others are. What reaches the driver has at most ``MAX_SLOT_BITS``.
+    others are. What reaches the driver has one record for each slot.
     """
-    size = 1 << min(MAX_SLOT_BITS, max(16, tokens.bit_length() + 1))
+    size = 1 << min(SLOT_BITS[-1], max(SLOT_BITS[0], (tokens // TOKENS_PER_SLOT).bit_length()))
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(code)
     shape = "lesson boolean, start long, slots binary, records binary"
@@ -378,7 +380,7 @@ def train(texts: DataFrame, code: Code, spelling: np.ndarray, tokens: int) -> Mo
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["lesson", "start", "slots", "records"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {lesson: np.zeros(size, np.uint64) for lesson in (False, True)}
+        tables = {lesson: np.zeros(size, np.uint32) for lesson in (False, True)}
         for batch in batches:
             for lesson in tables:
                 for _, _, stream in streams(iter([batch.filter(pc.equal(batch.column("lesson"), lesson))]), shared.value):
@@ -389,15 +391,15 @@ def train(texts: DataFrame, code: Code, spelling: np.ndarray, tokens: int) -> Mo
         held: dict[tuple, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                put(held.setdefault((row["lesson"], row["start"]), np.zeros(CHUNK_SLOTS, np.uint64)), row)
+                put(held.setdefault((row["lesson"], row["start"]), np.zeros(CHUNK_SLOTS, np.uint32)), row)
         yield from record(held)
 
     def put(part: np.ndarray, row) -> None:
-        merge(part, np.frombuffer(row["slots"], np.uint16).astype(np.int64), *parts(np.frombuffer(row["records"], np.uint64)))
+        merge(part, np.frombuffer(row["slots"], np.uint16).astype(np.int64), *parts(np.frombuffer(row["records"], np.uint32)))
 
     tables = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SHARED_PARTITIONS)
     found = written(texts.coalesce(tables).mapInArrow(fill, shape).repartition("start").mapInArrow(add, shape), "contexts")
-    table = np.zeros(size, np.uint64)
+    table = np.zeros(size, np.uint32)
     for row in found.where("not lesson").toLocalIterator():
         put(table[row["start"]:row["start"] + CHUNK_SLOTS], row)
     known = spark.sparkContext.broadcast(table)
@@ -422,7 +424,7 @@ def train(texts: DataFrame, code: Code, spelling: np.ndarray, tokens: int) -> Mo
     for row in lessons.groupBy("gate").agg(F.sum("n").alias("n"), each("weights", INPUTS), each("seen", STEPS)).collect():
         mixer.weights[row["gate"]] = np.array(row["weights"]) / row["n"]
         mixer.seen[row["gate"]] = row["seen"]
-    known.unpersist()
+    known.destroy()
     for row in found.where("lesson").toLocalIterator():
         put(table[row["start"]:row["start"] + CHUNK_SLOTS], row)
     return Model(code, table, mixer, mixer.corrected(), spelling)

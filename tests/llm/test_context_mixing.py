@@ -21,7 +21,7 @@ def model(odd_texts) -> tuple:
     often = counts > 3
     code = cm.Code.of(hashes[often], np.append(counts[often], counts[~often].sum()))
     stream = cm.Stream(words, code)
-    table, mixer = np.zeros(1 << 16, np.uint64), cm.Mixer.new()
+    table, mixer = np.zeros(1 << 16, np.uint32), cm.Mixer.new()
     cm.remember(table, stream)
     mixer.learn(cm.Bits(stream, code, table))
     return cm.Model(code, table, mixer, mixer.corrected(), np.zeros(0)), stream
@@ -52,8 +52,8 @@ def test_score_equals_a_loop_over_bits(model):
                 context = mix(np.array([int(context) ^ name], np.uint64))[0]
                 if k in cm.ORDERS:
                     record = int(model.table[int(context) >> 48])
-                    known = record >> 48 == int(context) & 0xFFFF
-                    expected.append((record >> 28 & 0xFFFFF, int(cm.level(np.array(record >> 14 & 0x3FFF), np.array(record & 0x3FFF))) * known))
+                    known = record >> 27 == int(context) & 0x1F
+                    expected.append((record >> 8 & 0x7FFFF, int(cm.level(np.array(record >> 4 & 15), np.array(record & 15))) * known))
             guess = last.get(tuple(before))
             expected.append((guess[0], int(cm.level(np.array(hits + 1), np.array(tries - hits)))) if guess else (0, 0))
             if guess:
