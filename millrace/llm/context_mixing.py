@@ -73,7 +73,14 @@ class Code:
     length: np.ndarray
     start: np.ndarray
     odds: np.ndarray
-    rest: np.ndarray
+    rest: np.ndarray = None
+
+    def __post_init__(self):
+        after = np.cumsum(log_share(self.odds[::-1].astype(float)))[::-1]
+        self.rest = (after - np.append(np.repeat(after[self.start[1:]], self.length), after[-1])).astype(np.float32)
+
+    def __reduce__(self):
+        return Code, (self.hashes, self.bits, self.length, self.start, self.odds)
 
     @staticmethod
     def of(hashes: np.ndarray, counts: np.ndarray) -> Code:
@@ -97,12 +104,10 @@ class Code:
             steps.append((word, np.log(weight[at] / (weight[parent[at]] - weight[at]))))
             at = parent[at]
         start = np.concatenate([[0], np.cumsum(length)])
-        odds = np.zeros(start[-1] + 1, np.float32)
+        odds = np.zeros(start[-1] + 1, np.float16)
         for k, (word, found) in enumerate(steps):
             odds[start[word + 1] - 1 - k] = found
-        after = np.cumsum(log_share(odds[::-1].astype(float)))[::-1]
-        rest = after - np.append(np.repeat(after[start[1:]], length), after[-1])
-        return Code(hashes, bits << (np.uint64(52) - length.astype(np.uint64)), length, start, odds, rest.astype(np.float32))
+        return Code(hashes, bits << (np.uint64(52) - length.astype(np.uint64)), length.astype(np.int8), start, odds)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.hashes, hashes)
@@ -219,7 +224,7 @@ class Bits:
             self.reach = np.maximum(self.reach, np.where(sure > 0, np.minimum(right + 1, code.length[stream.code]), 0))
         self.word = np.repeat(np.arange(len(self.reach)), self.reach)
         at = np.arange(len(self.word)) - np.repeat(np.cumsum(self.reach) - self.reach, self.reach)
-        self.inputs, self.gate = [code.odds[code.start[stream.code[self.word]] + at]], np.zeros(len(at), np.int64)
+        self.inputs, self.gate = [code.odds[code.start[stream.code[self.word]] + at].astype(np.float32)], np.zeros(len(at), np.int64)
         for right, (_, sure) in zip(agreed, expected):
             right, sure = right[self.word], sure[self.word]
             sure = np.where(at <= right, sure, 0)
@@ -425,6 +430,7 @@ def train(texts: DataFrame, code: Code, spelling: np.ndarray, tokens: int) -> Mo
         mixer.weights[row["gate"]] = np.array(row["weights"]) / row["n"]
         mixer.seen[row["gate"]] = row["seen"]
     known.destroy()
+    shared.destroy()
     for row in found.where("lesson").toLocalIterator():
         put(table[row["start"]:row["start"] + CHUNK_SLOTS], row)
     return Model(code, table, mixer, mixer.corrected(), spelling)
