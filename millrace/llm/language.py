@@ -12,10 +12,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from millrace.llm.arrow_text import Words, blocks, mix, utf8
 
@@ -33,7 +33,7 @@ FLOOR = 1e-9
 # clear the words are and not how many.
 WEIGHED_WORDS = 20
 # Words whose segmentations are held at a time.
-LATTICE_WORDS = 20_000
+LATTICE_WORDS = 5_000
 UNKNOWN = "und"
 
 
@@ -169,6 +169,8 @@ class Model:
 def fit(words: list[bytes], counts: np.ndarray, languages: list[str], pieces: list[bytes]) -> Model:
     """Fit to words (lower-cased) with their counts in each language."""
     vocabulary = Vocabulary(pieces)
+    if not languages:
+        return Model([], vocabulary, np.zeros((len(pieces) + 1, 0)), np.zeros(0), np.zeros(0, np.uint64), np.zeros((0, 0)))
     data = np.frombuffer(b" ".join(words), np.uint8)
     spans = Words(data, np.array([0, len(data)]))
     parts = [slice(a, a + LATTICE_WORDS) for a in range(0, len(words), LATTICE_WORDS)]
@@ -186,19 +188,20 @@ def fit(words: list[bytes], counts: np.ndarray, languages: list[str], pieces: li
 
 def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit on texts whose language is known. ``vocabulary`` is the path of a piece file. Of
-    more than ``MAX_TRAINING_TEXTS``, those with the least hashes are used, chosen for each
-    language so that none is left out; their distinct words with counts reach the driver.
-    How common a language is follows from all texts. Raises ValueError if there are none."""
+    more than ``MAX_TRAINING_TEXTS`` different ones, those with the least hashes are used, once
+    each, chosen for each language so that none is left out; their distinct words with counts
+    reach the driver. How common a language is follows from all texts. Without texts the model
+    knows no language."""
     known = texts.where(F.col(lang_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     least = F.min(F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), place))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"), least.alias("least")).dropna().collect()
-    total = sum(r["texts"] for r in sizes)
-    if total > MAX_TRAINING_TEXTS:
-        share = lambda n: min(1, max(MAX_TRAINING_TEXTS / total, LEAST_TEXTS / n))
-        limits = [(r["lang"], max(r["least"], int(share(r["texts"]) * (1 << 30)))) for r in sizes]
+    sizes = known.groupBy("lang").agg(F.count("*").alias("texts"), F.approx_count_distinct(place).alias("different"), least.alias("least")).dropna().collect()
+    total, different = (sum(r[c] for r in sizes) for c in ("texts", "different"))
+    if different > MAX_TRAINING_TEXTS:
+        share = lambda n: min(1, max(MAX_TRAINING_TEXTS / different, LEAST_TEXTS / n))
+        limits = [(r["lang"], max(r["least"], int(share(r["different"]) * (1 << 30)))) for r in sizes]
         limits = texts.sparkSession.createDataFrame(limits, "lang string, most long")
-        known = known.join(F.broadcast(limits), "lang").where(place <= F.col("most")).select("text", "lang")
+        known = known.join(F.broadcast(limits), "lang").where(place <= F.col("most")).select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -211,7 +214,7 @@ def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: s
 
     rows = known.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
     if rows.empty:
-        raise ValueError("no text with a known language has a word")
+        return fit([], np.zeros((0, 0)), [], read_pieces(vocabulary))
     table = rows.assign(word=rows["word"].map(bytes)).pivot(index="word", columns="lang", values="n").fillna(0).sort_index()
     model = fit(list(table.index), table.to_numpy(float), list(table.columns), read_pieces(vocabulary))
     number = {r["lang"]: r["texts"] for r in sizes}
@@ -221,22 +224,29 @@ def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: s
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """The input with ``lang_pred`` and ``lang_score`` (0 to 1), which replace columns of the
-    same names. Null texts and those without a letter get ``und`` and 0."""
+    same names. Null texts and those without a letter get ``und`` and 0, and so do all texts
+    if the model knows no language."""
+    kept = docs.select(*(c for c in docs.columns if c not in ("lang_pred", "lang_score")))
+    if not model.languages:
+        return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
 
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = np.array(shared.value.languages, object)
-        for series in texts:
-            batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string())], names=["text"])
-            found = [shared.value.predict(*utf8(b.column("text"))) for b in blocks(iter([batch]))]
-            best = np.concatenate([f[0] for f in found]) if found else np.zeros(0, int)
-            yield pd.DataFrame({"lang": names[best], "score": np.concatenate([f[1] for f in found]) if found else []})
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(shared.value.languages, pa.string())
+        for batch in batches:
+            for block in blocks(batch_with_text(batch, text_col)):
+                best, score = shared.value.predict(*utf8(block.column("text")))
+                yield pa.RecordBatch.from_arrays([*block.columns[:-1], names.take(pa.array(best)), pa.array(score)], names=schema.names)
 
-    predicted = F.pandas_udf(predict, "lang string, score double")(F.col(text_col).cast("string"))
     lettered = F.coalesce(F.col(text_col).cast("string").rlike(r"\p{L}"), F.lit(False))
-    kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "lang_score")]
-    return docs.select(*kept, predicted.alias("_found"), lettered.alias("_lettered")).select(
-        *[c for c in docs.columns if c not in ("lang_pred", "lang_score")],
-        F.when(F.col("_lettered"), F.col("_found.lang")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0).alias("lang_score"),
-    )
+    found = kept.mapInArrow(predict, schema)
+    return found.select(
+        *kept.columns, F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(lettered, F.col("lang_score")).otherwise(0.0).alias("lang_score"))
+
+
+def batch_with_text(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
+    """The batch with its texts once more, as the last column, under the name ``text``."""
+    columns = [*batch.columns, batch.column(text_col).cast(pa.string())]
+    yield pa.RecordBatch.from_arrays(columns, names=[*(f"_{i}" for i in range(batch.num_columns)), "text"])

@@ -79,9 +79,9 @@ def row_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return both & ((1 << BUCKET_BITS) - 1), first
 
 
-def descend(rows: list[np.ndarray], labels: np.ndarray, table: np.ndarray, bias: float, sparsity: float) -> float:
+def descend(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, table: np.ndarray, bias: float, sparsity: float) -> float:
     """Fit ``table`` (a weight and factors for each column) in place by Adam on the logistic
-    loss, with a proximal step that keeps what the labels don't support at zero. Returns the
+    loss, where ``weights`` are the rows' shares, with a proximal step that keeps what the labels don't support at zero. Returns the
     new bias."""
     first = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
     columns = np.concatenate(rows)
@@ -89,7 +89,7 @@ def descend(rows: list[np.ndarray], labels: np.ndarray, table: np.ndarray, bias:
     speed, square = np.zeros_like(table), np.zeros_like(table)
     for epoch in range(1, EPOCHS + 1):
         margin, total = margins(columns, first, table[:, 0], table[:, 1:])
-        error = ((sigmoid(bias + margin) - labels) / len(labels)).astype(np.float32)
+        error = ((sigmoid(bias + margin) - labels) * weights).astype(np.float32)
         bias -= float(error.sum())
         slope = np.empty_like(table)
         slope[:, 0] = np.bincount(columns, error[row], len(table))
@@ -104,15 +104,16 @@ def descend(rows: list[np.ndarray], labels: np.ndarray, table: np.ndarray, bias:
     return bias
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Model:
-    """Fit on texts given as their distinct buckets.
+def fit(terms: list[np.ndarray], labels: np.ndarray, copies: np.ndarray | None = None, seed: int = 0) -> Model:
+    """Fit on different texts given as their distinct buckets, which count by their copies.
 
     A first pass with weights alone picks the terms that tell the labels apart; how much
     evidence that takes falls with the number of texts. The second pass fits the weights and
     factors of those terms almost freely.
     """
     size = 1 << BUCKET_BITS
-    rate = (labels.sum() + 0.5) / (len(labels) + 1)
+    copies = np.ones(len(labels)) if copies is None else copies
+    rate = ((labels * copies).sum() + 0.5) / (copies.sum() + 1)
     bias = float(np.log(rate / (1 - rate)))
     seen = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]), minlength=size)
     known = np.flatnonzero(seen >= MIN_TEXTS)
@@ -124,7 +125,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Model:
         noise = np.random.default_rng(seed).normal(0, 0.01, (len(known) + 1, width))
         table = np.concatenate([table[:, :1], noise], axis=1).astype(np.float32)
         if sum(map(len, rows)):
-            bias = descend(rows, labels, table, bias, share * EVIDENCE / np.sqrt(len(labels)))
+            bias = descend(rows, labels, copies / copies.sum(), table, bias, share * EVIDENCE / np.sqrt(len(labels)))
         if not width:
             used = table[1:, 0] != 0
             known, table = known[used], np.concatenate([table[:1], table[1:][used]])
@@ -133,22 +134,25 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Model:
 
 
 def train(texts: DataFrame, text_col: str = "text", label_col: str = "label") -> Model:
-    """Fit on labelled texts (0 or 1). Of more than ``MAX_TRAINING_TEXTS``, those with the
-    least hashes are used. Only their hashed terms reach the driver."""
+    """Fit on labelled texts (0 or 1). Of more than about ``MAX_TRAINING_TEXTS`` different ones,
+    those with the least hashes are used; each comes once, with its number of copies. Only
+    their hashed terms reach the driver."""
     labelled = texts.where(F.col(label_col).isNotNull()).select(
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    share = MAX_TRAINING_TEXTS / max(1, labelled.count())
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    share = MAX_TRAINING_TEXTS / max(1, labelled.agg(F.approx_count_distinct(place)).first()[0])
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+        labelled = labelled.where(place < int(share * (1 << 30)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             terms, first = row_terms(*utf8(block.column("text")))
             packed = [terms[a:b].astype("<i4").tobytes() for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), block.column("label")], names=["terms", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), block.column("label"), block.column("copies")], names=["terms", "label", "copies"])
 
-    rows = labelled.mapInArrow(read, "terms binary, label int").toPandas().sort_values(["terms", "label"])
-    return fit([np.frombuffer(t, "<i4") for t in rows["terms"]], rows["label"].to_numpy(np.float32))
+    different = labelled.groupBy("text", "label").agg(F.count("*").alias("copies"))
+    rows = different.mapInArrow(read, "terms binary, label int, copies long").toPandas().sort_values(["terms", "label", "copies"])
+    return fit([np.frombuffer(t, "<i4") for t in rows["terms"]], rows["label"].to_numpy(np.float32), rows["copies"].to_numpy(float))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

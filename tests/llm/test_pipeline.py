@@ -14,3 +14,9 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001, odd):
             docs = kept
         packed = corpus_pipeline.packed(spark, docs, folder)
         assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_no_documents_give_no_sequences(spark, sf001, tmp_path):
+    queries.documents(spark, sf001).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert queries.document_languages(spark, str(tmp_path)).count() == 0

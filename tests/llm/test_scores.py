@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,28 @@ def test_an_insult_counts_for_more_beside_a_group(spark):
     assert scored.where("(score >= 0.5) = (label = 1)").count() / scored.count() > 0.97
 
 
+def test_copies_are_a_weight_not_rows(spark, monkeypatch):
+    """With most rows alike, the training texts stay within their bound."""
+    monkeypatch.setattr(toxicity, "MAX_TRAINING_TEXTS", 200)
+    got = []
+    monkeypatch.setattr(toxicity, "fit", lambda terms, labels, copies: got.append((len(terms), copies.max())))
+    rows = [("the same text again", 0)] * 5000 + [(f"text {i}", i % 2) for i in range(2000)]
+    for salt in range(8):
+        toxicity.train(spark.createDataFrame([(f"{salt} {t}", y) for t, y in rows], "text string, label int"))
+    assert all(100 < n < 300 for n, _ in got) and {most for _, most in got} <= {1, 5000}
+
+
+def test_score_is_the_sum_over_all_pairs():
+    """Weights of the terms, and the product of the factors of every two of them."""
+    rng = np.random.default_rng(3)
+    weights, factors = rng.normal(size=30), rng.normal(size=(30, 4))
+    rows = [rng.choice(30, n, replace=False) for n in (0, 1, 2, 9)]
+    first = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
+    found, _ = toxicity.margins(np.concatenate(rows).astype(int), first, weights, factors)
+    plain = [weights[r].sum() + sum(factors[a] @ factors[b] for i, a in enumerate(r) for b in r[:i]) for r in rows]
+    assert np.allclose(found, plain)
+
+
 def test_held_out_toxicity(documents, labels):
     held = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity.train(documents.join(labels.where(~held), "doc_id").withColumn("label", F.col("toxic")))
@@ -125,9 +148,21 @@ def test_word_probability_sums_over_all_segmentations():
         assert math.isclose(lattice.logs(model.chances, 1)[0, 0], math.log(total(b" " + word)), rel_tol=1e-9)
 
 
-def test_language_needs_texts(no_docs, pieces):
-    with pytest.raises(ValueError):
-        language.train(no_docs, pieces)
+def test_without_texts_no_language_is_known(odd_docs, no_docs, pieces):
+    model = language.train(no_docs, pieces)
+    assert language.identify(no_docs, model).count() == 0
+    assert language.identify(odd_docs, model).where("lang_pred = 'und' and lang_score = 0").count() == odd_docs.count()
+
+
+def test_copies_count_once_among_training_texts(spark, pieces, monkeypatch):
+    """A language with one text copied many times still learns from its others."""
+    monkeypatch.setattr(language, "MAX_TRAINING_TEXTS", 100)
+    rng = random.Random(6)
+    rows = [("always the same text", "a")] * 3000 + [(f"{prose(rng, 5)} zyx{i % 10}", "a") for i in range(150)] + [(f"{prose(rng, 5)} wvu{i % 10}", "b") for i in range(150)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), pieces)
+    asked = spark.createDataFrame([(f"zyx{i} zyx{i + 1}",) for i in range(9)], "text string")
+    assert {r["lang_pred"] for r in language.identify(asked, model).collect()} == {"a"}
+    assert math.isclose(model.prior[1], math.log(150 / 3300))
 
 
 def test_base_score_equals_plain_counts(odd_docs, monkeypatch):
