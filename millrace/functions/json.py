@@ -17,14 +17,14 @@ _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def parse_object(text: Column) -> Column:
     """The text parsed as a VARIANT when it is one JSON object, else null.
 
-    The parser stops after the first value and accepts whatever follows. So the text is
-    parsed as the first of two array elements: with anything behind the object, the second
-    is not the marker or a third appears. The lambda parses each text once.
+    The parser stops after the first value and accepts whatever follows. So the text must
+    also be the only element of an array around it. It could close that array itself, but
+    then an element put behind it isn't counted. Counting elements builds no values, which
+    is much cheaper than parsing.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
-    checked = F.transform(F.array(pair), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), checked[0])
+    elements = lambda after: F.json_array_length(F.concat(F.lit("["), text, F.lit(after)))
+    alone = text.rlike(r"^[ \t\r\n]*\{") & (elements("]") == 1) & (elements(",0]") == 2)
+    return F.when(alone, F.try_parse_json(text))
 
 
 def field(v: Column, path: str) -> Column:

@@ -22,6 +22,7 @@ from millrace.operators.fence import fence
 from millrace.schemas import CDC_OPS, CHANGE_LAKE_COLUMNS, CLEAN_MESSAGE_FIELDS, CLEAN_MESSAGE_SCHEMA
 
 KEEP = "keep"
+VERDICTS = [KEEP, "tombstone", "malformed", "unknown_op", "missing_key"]
 CHANGE_KEY = ["event_id", "lsn", "cdc_op"]
 
 

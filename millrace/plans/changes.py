@@ -9,7 +9,7 @@ from millrace.functions.events import normal_type, utc_date, with_readings
 from millrace.operators import changes as ch
 from millrace.operators import checks
 from millrace.schemas import CHANGE_LAKE_COLUMNS, EVENT_COLUMNS
-from millrace.session import run_folder
+from millrace.session import run_folder, shared_out
 from millrace.sources import lake
 from millrace.sources.tables import read_table, scan_time_range, table_path
 from millrace.sources.topics import Topic
@@ -24,7 +24,7 @@ def raw_topic(base_dir: str) -> Topic:
 
 def raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The retained raw change records."""
-    return read_table(spark, base_dir, "raw_changes")
+    return shared_out(read_table(spark, base_dir, "raw_changes"))
 
 
 def cdc_drop_invalid(spark: SparkSession, base_dir: str) -> DataFrame:

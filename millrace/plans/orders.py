@@ -150,8 +150,10 @@ def publish_order_changes(spark: SparkSession, prior: DataFrame, current: DataFr
                           version: int, state_dir: str) -> bool:
     """Capture order changes between two extracts and append them to ``topic`` once.
 
-    The published version is recorded under ``state_dir``; a rerun for a version that
-    was already published writes nothing and returns False.
+    A rerun for a version that was already published writes nothing and returns False, also
+    after a crash at any point. On Kafka, which can't tell, the published version is recorded
+    under ``state_dir``; a crash just before that sends the version again, and consumers drop
+    copies by key and lsn.
     """
     marker = f"{state_dir}/published-v{version}"
     if path_exists(spark, marker):
@@ -160,9 +162,9 @@ def publish_order_changes(spark: SparkSession, prior: DataFrame, current: DataFr
     recs = envelopes(changes, *ORDERS_TABLE)
     # A key's records stay in order in one file or topic partition, deletes before tombstones.
     recs = recs.repartition("key").sortWithinPartitions("key", "lsn", "_seq")
-    topics.append_batch(recs.select("key", "value"), topic)
+    published = topics.publish_once(recs.select("key", "value"), topic, f"version={version}")
     write_text(spark, marker, str(version))
-    return True
+    return published
 
 
 def orders_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,30 @@ def stream_clean_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*LAKE_COLUMNS)
 
 
+def run_streaming_jobs(spark: SparkSession, base_dir: str, every: str = "5 seconds") -> DataFrame:
+    """Run both jobs side by side, as when submitted, until all raw records have passed; then
+    start them once more from their checkpoints, which must write nothing more. One row per
+    job: records read, rejected and written."""
+    out = run_folder(spark, "submitted")
+    clean, path, progress = clean_topic(f"{out}/clean_topic"), f"{out}/lake", f"{out}/checkpoints"
+    landed = 0
+    for _ in range(2):
+        first = jobs.start_cdc_to_clean(spark, raw_topic(base_dir), clean, f"{progress}/job1", f"{out}/quarantine", every=every)
+        running = [*first, jobs.start_clean_to_lake(spark, clean, path, f"{progress}/job2", every=every)]
+        try:
+            for query in running:
+                query.processAllAvailable()
+            landed += sum(p.numInputRows for p in running[-1].recentProgress)
+        finally:
+            for query in running:
+                query.stop()
+    verdicts = dict(jobs.read_counts(spark, f"{progress}/job1").collect())
+    n_read = sum(verdicts.values())
+    sent, stored = (spark.read.parquet(p).count() for p in (clean.folder, path))
+    rows = [("stream_cdc_to_clean", n_read, n_read - verdicts.get(ch.KEEP, 0), sent), ("stream_clean_to_lake", landed, 0, stored)]
+    return spark.createDataFrame(rows, "job string, n_read long, n_rejected long, n_written long")
+
+
 def stream_dedup(spark: SparkSession, base_dir: str, retention_seconds: int = 600) -> DataFrame:
     """Clean rows of the raw stream without redeliveries, with their earliest arrival."""
     out = run_folder(spark, "dedup")

@@ -81,6 +81,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder its final name."""
+    fs, source = _fs_and_path(spark, old)
+    if not fs.rename(source, _fs_and_path(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def shared_out(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores if their files have fewer splits than that, as a small file
+    has. Larger tables are read as they are, without a shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwriting) through the Hadoop file system."""
     fs, jpath = _fs_and_path(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.session import path_exists, read_text, write_text
+from millrace.session import path_exists, read_text, rename, write_text
 
 
 def micros_timestamps(spark: SparkSession) -> None:
@@ -29,11 +29,14 @@ def guard_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
 
 
 def parquet_stream_sink(rows: DataFrame, path: str, checkpoint: str,
-                        partition_by: list[str] | tuple[str, ...] = ()) -> DataStreamWriter:
-    """Append stream rows as Parquet, each input row once (file sink with a checkpoint)."""
+                        partition_by: list[str] | tuple[str, ...] = (), files_each: int = 4) -> DataStreamWriter:
+    """Append stream rows as Parquet, each input row once (file sink with a checkpoint). A
+    micro-batch writes at most ``files_each`` files to each partition folder."""
     spark = rows.sparkSession
     micros_timestamps(spark)
     guard_checkpoint(spark, path, checkpoint)
+    if partition_by:
+        rows = rows.repartition(*partition_by, F.pmod(F.xxhash64(*rows.columns), F.lit(files_each)))
     w = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -46,6 +49,24 @@ def grouped_for(rows: DataFrame, partition_by: list[str] | tuple[str, ...]) -> D
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def publish_once(rows: DataFrame, table: str, part: str) -> bool:
+    """Add rows to a table as the folder ``part`` ("version=2"), all of them or none; false if
+    the table has that part already.
+
+    The rows are written under a hidden name, which the part gets at the end. A crash leaves
+    the part out, so a retry writes it again; a retry after success writes nothing. This
+    needs a file system that renames folders in one step.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, f"{table}/{part}"):
+        return False
+    micros_timestamps(spark)
+    draft = f"{table}/_draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    rename(spark, draft, f"{table}/{part}")
+    return True
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table's rows, or none when nothing has been written to it yet."""
     if not path_exists(spark, path):

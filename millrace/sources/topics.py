@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.schemas import TOPIC_RECORD_SCHEMA
 from millrace.session import prepare_session, stream_path
+from millrace.sources import lake
 from millrace.sources.lake import guard_checkpoint
 
 
@@ -48,7 +49,8 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "latest",
     """
     prepare_session(spark)
     if topic.folder is not None:
-        reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+        # Sub-folders name published batches; they are no column of the records.
+        reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
         if topic.glob:
             reader = reader.option("pathGlobFilter", topic.glob)
         if max_per_trigger:
@@ -70,7 +72,7 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
         reader = spark.read.schema(TOPIC_RECORD_SCHEMA)
         if topic.glob:
             reader = reader.option("pathGlobFilter", topic.glob)
-        return reader.parquet(topic.folder)
+        return reader.parquet(topic.folder).select(*TOPIC_RECORD_SCHEMA.fieldNames())
     return (
         spark.read.format("kafka").options(**topic.kafka).option("subscribe", topic.name)
         .option("startingOffsets", "earliest").option("endingOffsets", "latest").load()
@@ -114,6 +116,18 @@ def write_stream(messages: DataFrame, topic: Topic, checkpoint: str,
     )
 
 
+def publish_once(messages: DataFrame, topic: Topic, part: str, timestamp: str | None = None) -> bool:
+    """Append a batch of (key, value) messages under a name that tells a retry from a new one.
+
+    A folder topic takes each name once, whole. Kafka has no such names: a retry sends its
+    messages again, and consumers drop copies by key and log position.
+    """
+    if topic.folder is not None:
+        return lake.publish_once(as_records(messages, topic, timestamp), topic.folder, part)
+    append_batch(messages, topic)
+    return True
+
+
 def append_batch(messages: DataFrame, topic: Topic, timestamp: str | None = None) -> None:
     """Append a batch of (key, value) messages to a topic."""
     if topic.folder is not None:

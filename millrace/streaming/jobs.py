@@ -10,18 +10,22 @@ saved offsets, never from "latest".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.operators import changes as ch
 from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA
 from millrace.sources import lake, topics
-from millrace.session import make_folder, path_exists
+from millrace.session import make_folder, path_exists, shared_out
 from millrace.sources.topics import Topic
 from millrace.streaming.dedup import append_new_keys
 
 
+COUNTS = StructType.fromDDL("verdict string, n_records long")
+
+
 def _trigger(writer, available_now: bool, every: str | None = None):
     """Drain and stop, or run a micro-batch ``every`` so often (as soon as possible if None)."""
     if available_now:
@@ -41,25 +45,53 @@ def start_cdc_to_clean(
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Job 1. ``contract`` mode keeps valid changes keyed by machine and quarantines the
-    rest; ``parity`` mode reproduces the original unfiltered, unkeyed extraction."""
+    rest; ``parity`` mode reproduces the original unfiltered, unkeyed extraction.
+
+    Each record is parsed once for both outputs. ``read_counts`` tells how many records the
+    job has read and rejected."""
     records = topics.read_stream(spark, raw, max_per_trigger=max_per_trigger)
-    queries = []
     if mode == "parity":
         msgs = ch.parity_messages(ch.parity_rows(records))
         w = topics.write_stream(msgs, clean, f"{checkpoint}/clean")
         return [_trigger(w, available_now, every).start()]
-    decoded = ch.decode_changes(records)
-    valid = ch.key_by_machine_id(decoded.where(F.col("verdict") == ch.KEEP))
-    msgs = valid.select("key", ch.event_encode(valid).alias("value"), "arrival")
-    w = topics.write_stream(msgs, clean, f"{checkpoint}/clean", timestamp="arrival")
-    queries.append(_trigger(w, available_now, every).start())
-    if quarantine:
-        rejected = decoded.where(F.col("verdict") != ch.KEEP).select(
-            "partition", "offset", "arrival", F.col("verdict").alias("reason")
-        )
-        qw = lake.parquet_stream_sink(rejected, quarantine, f"{checkpoint}/quarantine")
-        queries.append(_trigger(qw, available_now, every).start())
-    return queries
+    for output in (clean.folder, quarantine):
+        if output:
+            lake.guard_checkpoint(spark, output, f"{checkpoint}/clean")
+    w = records.writeStream.option("checkpointLocation", f"{checkpoint}/clean").foreachBatch(
+        lambda batch, number: clean_batch(batch, number, clean, quarantine, f"{checkpoint}/counts"))
+    return [_trigger(w, available_now, every).start()]
+
+
+def rejected_records(decoded: DataFrame) -> DataFrame:
+    """Where each rejected record stood in its topic, and why it was rejected."""
+    return decoded.where(F.col("verdict") != ch.KEEP).select("partition", "offset", "arrival", F.col("verdict").alias("reason"))
+
+
+def clean_batch(records: DataFrame, number: int, clean: Topic, quarantine: str | None, counts: str) -> None:
+    """One micro-batch of Job 1. Its number names what it writes, so a batch replayed after a
+    crash writes only what is still missing.
+
+    The verdicts are counted while the records pass, without another pass over them."""
+    seen = Observation()
+    each = [F.count_if(F.col("verdict") == reason).alias(reason) for reason in ch.VERDICTS]
+    decoded = ch.decode_changes(shared_out(records)).observe(seen, *each).persist()
+    try:
+        valid = ch.key_by_machine_id(decoded.where(F.col("verdict") == ch.KEEP))
+        messages = valid.select("key", ch.event_encode(valid).alias("value"), "arrival")
+        decoded.count()
+        topics.publish_once(messages, clean, f"batch={number}", timestamp="arrival")
+        if quarantine:
+            lake.publish_once(rejected_records(decoded), quarantine, f"batch={number}")
+        totals = records.sparkSession.createDataFrame([(reason, n) for reason, n in seen.get.items()], COUNTS)
+        lake.publish_once(totals.coalesce(1), counts, f"batch={number}")
+    finally:
+        decoded.unpersist()
+
+
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """How many records Job 1 has given each verdict so far."""
+    found = lake.read_or_empty(spark, f"{checkpoint}/counts", COUNTS)
+    return found.groupBy("verdict").agg(F.sum("n_records").alias("n_records"))
 
 
 def start_clean_to_lake(
@@ -71,6 +103,8 @@ def start_clean_to_lake(
     every: str | None = None,
 ) -> StreamingQuery:
     """Job 2: clean messages -> typed lake rows, appended as Parquet by event_date."""
+    if clean.folder:
+        make_folder(spark, clean.folder)  # Job 1 may not have written yet
     records = topics.read_stream(spark, clean)
     rows = ch.event_decode(records)
     w = lake.parquet_stream_sink(rows, lake_path, f"{checkpoint}/lake", partition_by=["event_date"])
@@ -97,22 +131,19 @@ def start_dedup_sink(rows: DataFrame, table: str, checkpoint: str, keys: list[st
     return _trigger(w, available_now).start()
 
 
-def ingest_batch(batch: DataFrame, lake_path: str, quarantine: str, retention_seconds: int = 3600) -> None:
-    """One micro-batch of decoded records into the change lake and the quarantine.
+def ingest_batch(records: DataFrame, number: int, lake_path: str, quarantine: str, retention_seconds: int = 3600) -> None:
+    """One micro-batch of records into the change lake and the quarantine.
 
-    Both writes append only keys their table does not hold yet (a change for the lake, a
-    record position for the quarantine), so a batch replayed after a restart adds
-    nothing to either.
+    The lake takes only changes that it does not hold yet, and the quarantine each batch
+    once, so a batch replayed after a restart adds nothing to either. Rejected records are
+    never compared with each other: records of a folder topic have no offset to tell them
+    apart.
     """
-    batch = batch.persist()
+    batch = ch.decode_changes(shared_out(records)).persist()
     try:
         valid = ch.typed_changes(batch.where(F.col("verdict") == ch.KEEP)).select(*CHANGE_LAKE_COLUMNS)
-        rejected = batch.where(F.col("verdict") != ch.KEEP).select(
-            "partition", "offset", "arrival", F.col("verdict").alias("reason"),
-            F.to_date("arrival").alias("arrival_date"),
-        )
         append_new_keys(valid, lake_path, ch.CHANGE_KEY, "arrival", retention_seconds, ["event_date"])
-        append_new_keys(rejected, quarantine, ["partition", "offset"], "arrival", 0, ["arrival_date"], True)
+        lake.publish_once(rejected_records(batch), quarantine, f"batch={number}")
     finally:
         batch.unpersist()
 
@@ -133,10 +164,9 @@ def start_ingest(
     One query reads and decodes each record once and writes both tables per micro-batch.
     """
     records = topics.read_stream(spark, raw, max_per_trigger=max_per_trigger)
-    decoded = ch.decode_changes(records)
     lake.guard_checkpoint(spark, lake_path, checkpoint)
-    w = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda b, i: ingest_batch(b, lake_path, quarantine, retention_seconds)
+    w = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda b, i: ingest_batch(b, i, lake_path, quarantine, retention_seconds)
     )
     return [_trigger(w, available_now).start()]
 

@@ -154,3 +154,13 @@ def test_errors_count_from_an_orders_start_until_before_its_end(spark):
         spark.createDataFrame([(i, m, "ERROR", at(t)) for i, (m, t) in enumerate([(1, 10), (1, 20), (1, 20), (1, 30), (1, None), (None, 5)])],
                               "event_id long, machine_id long, event_type string, event_time timestamp"))
     assert sorted((r["order_id"], r["n_errors"]) for r in found.collect()) == [(w[0], w[4]) for w in wanted]
+
+
+def test_a_crash_after_publishing_changes_sends_nothing_twice(spark, sf001, tmp_path):
+    """The folder that records what was published is lost before the retry."""
+    topic = Topic("orders", folder=f"{tmp_path}/topic")
+    prior, current = (read_table(spark, sf001, t) for t in ("production_orders_prior", "production_orders"))
+    assert orders.publish_order_changes(spark, prior, current, topic, 2, f"{tmp_path}/state")
+    n = topics.read_batch(spark, topic).count()
+    assert not orders.publish_order_changes(spark, prior, current, topic, 2, f"{tmp_path}/lost")
+    assert topics.read_batch(spark, topic).count() == n > 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.operators import changes as ch
 from millrace.plans import changes, streams
 from millrace.schemas import CHANGE_LAKE_COLUMNS, LAKE_COLUMNS, TOPIC_RECORD_SCHEMA
+from millrace.sources import topics
 from millrace.sources.tables import read_table
 from millrace.sources.topics import Topic
 from millrace.streaming import jobs
@@ -93,15 +94,44 @@ def test_stream_quarantine_equals_batch_rejects(spark, sf001):
 
 def test_replayed_ingest_batch_adds_nothing(spark, sf001):
     out = tempfile.mkdtemp(prefix="replay-")
-    decoded = ch.decode_changes(changes.raw_records(spark, sf001))
-    jobs.ingest_batch(decoded, f"{out}/lake", f"{out}/q")
+    records = changes.raw_records(spark, sf001)
+    jobs.ingest_batch(records, 0, f"{out}/lake", f"{out}/q")
     first = (spark.read.parquet(f"{out}/lake").count(), spark.read.parquet(f"{out}/q").count())
-    jobs.ingest_batch(decoded, f"{out}/lake", f"{out}/q")
+    jobs.ingest_batch(records, 0, f"{out}/lake", f"{out}/q")
     again = (spark.read.parquet(f"{out}/lake").count(), spark.read.parquet(f"{out}/q").count())
     assert first == again
     assert first[0] == changes.backfill_lake_batch(spark, sf001).count()
 
 
+def test_rejected_records_without_offsets_are_all_kept(spark):
+    """Records that this library wrote to a folder topic have no offset."""
+    out = tempfile.mkdtemp(prefix="rejects-")
+    topic = Topic("t", folder=f"{out}/topic")
+    bad = spark.range(100).select(F.lit(None).cast("string").alias("key"), F.lit("no json").alias("value"))
+    topics.append_batch(bad, topic)
+    records = topics.read_batch(spark, topic)
+    for _ in range(2):
+        jobs.ingest_batch(records, 3, f"{out}/lake", f"{out}/q1")
+        jobs.clean_batch(records, 3, Topic("c", folder=f"{out}/clean"), f"{out}/q2", f"{out}/counts")
+    assert [spark.read.parquet(f"{out}/{q}").count() for q in ("q1", "q2")] == [100, 100]
+    assert spark.read.parquet(f"{out}/counts").where("verdict = 'malformed'").first()["n_records"] == 100
+
+
+def test_both_jobs_account_for_every_record(spark, sf001):
+    first, second = streams.run_streaming_jobs(spark, sf001, every="1 second").orderBy("job").collect()
+    reasons = {r["reason"]: r["n"] for r in changes.cdc_drop_invalid(spark, sf001).groupBy(F.col("verdict").alias("reason")).agg(F.count("*").alias("n")).collect()}
+    kept = reasons.pop("keep")
+    assert tuple(first)[1:] == (kept + sum(reasons.values()), sum(reasons.values()), kept)
+    assert tuple(second)[1:] == (kept, 0, kept)
+
+
+def test_lake_sink_writes_few_files_for_each_day(spark, sf001):
+    out = tempfile.mkdtemp(prefix="files-")
+    path = streams.run_lake_job(spark, streams.run_clean_job(spark, changes.raw_topic(sf001), out), out)
+    files = spark.read.parquet(path).select("event_date", F.input_file_name().alias("f")).distinct().groupBy("event_date").count()
+    assert files.agg(F.max("count")).first()[0] <= 4
+
+
 def test_late_split_keeps_every_change(spark, sf001):
     out = tempfile.mkdtemp(prefix="late-")
     lake_rows = changes.backfill_lake_batch(spark, sf001)
