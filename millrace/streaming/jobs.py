@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from millrace.operators import changes as ch
 from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA
@@ -23,7 +23,7 @@ from millrace.sources.topics import Topic
 from millrace.streaming.dedup import append_new_keys
 
 
-COUNTS = StructType.fromDDL("verdict string, n_records long")
+COUNTS = StructType([StructField("verdict", StringType()), StructField("n_records", LongType())])
 
 
 def _trigger(writer, available_now: bool, every: str | None = None):
