@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.json import parse_object
 from millrace.session import checkpoint_root
 
 CALL_KEY = ["conv_id", "call_id"]
@@ -56,6 +57,22 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     return both.withColumn("error", error).where("error is not null").groupBy(*CALL_KEY).agg(F.sort_array(F.collect_set("error")).alias("errors"))
 
 
+def unlinked_turns(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``(conv_id, call_id, turn, problem)`` for each call and result that ``link_tool_calls``
+    leaves out: ``call without id``, ``repeated call``, ``result without call`` (those without
+    an id among them) and ``repeated result``."""
+    first = lambda rows, name: rows.dropna(subset=CALL_KEY).groupBy(*CALL_KEY).agg(F.min("turn").alias(name))
+    known, answered = first(calls, "first_call"), first(results, "first_result")
+    no_id = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    wrong_call = F.when(no_id, "call without id").when(F.col("turn") > F.col("first_call"), "repeated call")
+    wrong_result = F.when(F.col("first_call").isNull(), "result without call").when(F.col("turn") > F.col("first_result"), "repeated result")
+    found = [
+        calls.join(known, CALL_KEY, "left").select(*CALL_KEY, "turn", wrong_call.alias("problem")),
+        results.join(known, CALL_KEY, "left").join(answered, CALL_KEY, "left").select(*CALL_KEY, "turn", wrong_result.alias("problem")),
+    ]
+    return found[0].unionByName(found[1]).where("problem is not null")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row per tool call with its result, place, errors and canonical JSON.
 
@@ -63,6 +80,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     ``needs`` (ids of calls that must come first); ``results`` has ``conv_id``, ``call_id``,
     ``turn`` and ``content``. Calls without an id or conversation are dropped; of several
     with the same id the one with the lowest turn counts, and of several results likewise.
+    ``unlinked_turns`` reports all that is left out here.
 
     Returns ``conv_id``, ``call_id``, ``turn``, ``level`` (sorting by level and turn puts every
     call after those it needs; null in a circle), ``tool``, ``answered``, ``errors`` (empty if
@@ -71,8 +89,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     """
     first = F.min(F.struct("turn", "tool", "arguments", "needs")).alias("call")
     calls = calls.dropna(subset=CALL_KEY).groupBy(*CALL_KEY).agg(first).select(*CALL_KEY, "call.*")
-    args = F.try_parse_json("arguments")
-    calls = calls.withColumn("args", F.when(F.schema_of_variant(args).startswith("OBJECT"), args))
+    calls = calls.withColumn("args", parse_object(F.col("arguments")))
     answers = results.dropna(subset=CALL_KEY).groupBy(*CALL_KEY).agg(F.min(F.struct("turn", "content")).alias("answer"))
     errors = argument_errors(calls, parameters)
     unread = F.when(F.col("args").isNull(), F.array(F.lit("arguments are no object"))).otherwise(F.array().cast("array<string>"))

@@ -47,6 +47,25 @@ def test_counts_equal_plain_ones(odd_docs):
     assert outliers.judge_documents(odd_docs).count() == odd_docs.count()
 
 
+def test_distances_equal_a_plain_robust_estimate(spark):
+    """Centre and scatter of the closest three quarters, found step by step from the medians."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(301, 5)) @ rng.normal(size=(5, 5))
+    x[:40] += 30
+    rows = [("g", i % outliers.SHARES, [float(v) for v in row]) for i, row in enumerate(x)]
+    models = outliers.robust_models(spark.createDataFrame(rows, "group string, share int, x array<double>"))
+    found = np.array(models.first()["model"])
+    rank = lambda values, share: np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+    centre, inverse = rank(x, 0.5), np.diag(1 / np.square(outliers.FLOORS))
+    for _ in range(outliers.ROUNDS):
+        distance = np.einsum("ni,ij,nj->n", x - centre, inverse, x - centre)
+        core = x[distance <= rank(distance, outliers.CORE) + 1e-9]
+        centre = core.mean(axis=0)
+        inverse = np.linalg.inv(np.cov(core.T, bias=True) + np.diag(np.square(outliers.FLOORS)))
+    assert np.allclose(found, [*centre, *(inverse[i, j] for i, j in outliers.PAIRS)], rtol=1e-6, atol=1e-9)
+    assert np.abs(centre).max() < 5
+
+
 def test_columns_with_names_of_the_models_are_kept(odd_docs):
     names = ["x", "group", "model", "row", "share", "limit"]
     named = odd_docs.select("*", *[F.lit(n).alias(n) for n in names])

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from millrace.llm.tool_calls import link_tool_calls
+from millrace.llm.tool_calls import link_tool_calls, unlinked_turns
 
 CALLS = "conv_id long, call_id string, turn long, tool string, arguments string, needs array<string>, content string"
 RESULTS = "conv_id long, call_id string, turn long, content string"
@@ -45,3 +45,18 @@ def test_calls_are_linked_ordered_and_checked(spark, parameters):
 
 def test_no_calls(spark, parameters):
     assert link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), parameters).count() == 0
+
+
+def test_text_behind_the_arguments_is_an_error(spark, parameters):
+    calls = [(1, str(i), i, "find", text, [], None) for i, text in enumerate(['{"q": "a"} ', '{"q": "a"} trailing', '{"q": "a"}{}', '["q"]'])]
+    found = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), parameters)
+    assert {r["call_id"] for r in found.collect() if "arguments are no object" not in r["errors"]} == {"0"}
+
+
+def test_turns_left_out_are_reported(spark):
+    calls = [(1, "a", 1), (1, "a", 3), (1, None, 5), (None, "a", 6), (2, "a", 1)]
+    results = [(1, "a", 2), (1, "a", 4), (1, "b", 7), (1, None, 8), (2, "a", 2)]
+    shape = "conv_id long, call_id string, turn long"
+    found = unlinked_turns(spark.createDataFrame(calls, shape), spark.createDataFrame(results, shape))
+    assert {r["turn"]: r["problem"] for r in found.collect()} == {
+        3: "repeated call", 5: "call without id", 6: "call without id", 4: "repeated result", 7: "result without call", 8: "result without call"}
