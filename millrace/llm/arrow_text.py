@@ -26,8 +26,8 @@ MIX_2 = np.uint64(0xBF58476D1CE4E5B9)
 LONG_WORD = 256
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose texts hold about ``BLOCK_BYTES`` together, so
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows whose texts hold about ``size`` bytes together, so
     that a task's working arrays do not depend on the batch size. One longer text forms a
     block of its own."""
     for batch in batches:
@@ -36,7 +36,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -55,6 +55,8 @@ STEPS = 64
 RATE = 0.3
 BATCH_BITS = 1 << 13
 LETTER_ROWS = 1 << 12
+# Texts that are read at a time; every word takes some hundred bytes of working arrays.
+BLOCK_BYTES = 1 << 19
 
 
 def low(bits: int) -> np.uint64:
@@ -314,7 +316,7 @@ def corpus_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, int] = {}
         ends = 0
-        for block in blocks(batches):
+        for block in blocks(batches, size=BLOCK_BYTES):
             words = Words(*utf8(block.column("text")), lower=True)
             ends += block.num_rows
             _, one, n = np.unique(words.hashes(), return_index=True, return_counts=True)
@@ -322,7 +324,7 @@ def corpus_words(texts: DataFrame) -> DataFrame:
             for a, b, k in zip(words.start[one].tolist(), words.end[one].tolist(), n.tolist()):
                 word = text[a:b]
                 held[word] = held.get(word, 0) + k
-            if len(held) > 600_000:
+            if len(held) > 300_000:
                 yield counted(held)
                 held = {}
         if ends:
@@ -342,7 +344,7 @@ def counted(held: dict[bytes, int]) -> pa.RecordBatch:
 
 
 def streams(batches: Iterator[pa.RecordBatch], code: Code) -> Iterator[tuple[pa.RecordBatch, Words, Stream]]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=BLOCK_BYTES):
         words = Words(*utf8(block.column("text")), lower=True)
         yield block, words, Stream(words, code)
 
