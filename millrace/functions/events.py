@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from millrace.functions.json import json_int, json_number, json_string, parse_object
 from millrace.operators.fence import fence
@@ -35,10 +36,11 @@ def with_readings(df: DataFrame, type_col: str = "event_type", payload_col: str
     START fills speed (JSON integer within int range); STOP reason (string); ERROR temp
     (number) and severity (string); HEARTBEAT vibration and amp (numbers). Fields of
     other types, absent fields and fields of the wrong JSON type are null. The payload
-    is parsed once into a hidden variant column.
+    is parsed once into a hidden variant column, or read as it is if stored parsed.
     """
     t = normal_type(F.col(type_col)) if normalise else F.col(type_col)
-    parsed = df.withColumn("_pv", parse_object(F.col(payload_col))).withColumn("_pt", t)
+    stored = isinstance(df.schema[payload_col].dataType, VariantType)
+    parsed = df.withColumn("_pv", F.col(payload_col) if stored else parse_object(F.col(payload_col))).withColumn("_pt", t)
     v, typ = F.col("_pv"), F.col("_pt")
     readings = {
         "speed": F.when(typ == "START", json_int(v, "$.speed", "int")),

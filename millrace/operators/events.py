@@ -120,7 +120,19 @@ def plant_event_summary(events: DataFrame, machines: DataFrame) -> DataFrame:
 
 def machine_daily_kpis(events: DataFrame) -> DataFrame:
     """Per machine and UTC day: counts by type and key sensor readings."""
-    d = with_readings(normalised_events(events), normalise=False, fields=["vibration", "amp", "temp"])
+    return daily_kpis(normalised_events(events))
+
+
+def parsed_events(events: DataFrame) -> DataFrame:
+    """Distinct events with normalised types, their payload parsed into a VARIANT (null if it
+    is no JSON object), and their UTC date."""
+    return normalised_events(events).withColumns({
+        "payload": parse_object(F.col("payload")), "event_date": utc_date(F.col("event_time"))})
+
+
+def daily_kpis(events: DataFrame) -> DataFrame:
+    """``machine_daily_kpis`` of distinct events with normalised types."""
+    d = with_readings(events, normalise=False, fields=["vibration", "amp", "temp"])
     t = F.col("event_type")
     return d.groupBy("machine_id", utc_date(F.col("event_time")).alias("event_date")).agg(
         F.count(F.lit(1)).alias("n_events"),

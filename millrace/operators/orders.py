@@ -174,6 +174,62 @@ def cdc_capture(old: DataFrame, new: DataFrame, keys: str | list[str] = "order_i
     ).where(F.col("op").isNotNull())
 
 
+RANGE_KEYS = 10_000
+
+
+def range_digests(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """For each range of ``RANGE_KEYS`` keys: its number of rows and sums over their hashes."""
+    h = F.xxhash64(*columns)
+    return rows.groupBy(F.floor(F.col(key) / RANGE_KEYS).alias("_range")).agg(
+        F.count("*").alias("n"), F.sum(h.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(h, 32)).alias("high"))
+
+
+def in_changed_ranges(old: DataFrame, new: DataFrame, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
+    """Both snapshots without the ranges of an integer key in which they are equal.
+
+    Only one digest for each range is compared, so most rows of a large table that changes
+    little are read but never shuffled. A null key is a range of its own."""
+    a, b = (range_digests(rows, key, old.columns) for rows in (old, new))
+    same = [a[c].eqNullSafe(b[c]) for c in ("_range", "n", "low", "high")]
+    changed = a.join(b, reduce(lambda x, y: x & y, same), "left_anti").unionByName(b.join(a, reduce(lambda x, y: x & y, same), "left_anti"))
+    changed = changed.select(F.col("_range").alias("_changed")).distinct()
+    keep = lambda rows: rows.join(changed, F.floor(F.col(key) / RANGE_KEYS).eqNullSafe(F.col("_changed")), "left_semi")
+    return keep(old), keep(new)
+
+
+def with_following_order(orders: DataFrame, after: str) -> DataFrame:
+    """Add ``next_start`` and ``next_orders`` to distinct orders: when the next order of the
+    machine started, strictly later than ``after``, and the two lowest ids that did, with
+    their products."""
+    starts = orders.select("machine_id", F.col("order_start_time").alias("at"), F.col("order_start_time").alias("start"))
+    points = orders.select("machine_id", F.col(after).alias("at"), F.struct(*orders.columns).alias("o"))
+    found = seq.with_next_time_after(points.unionByName(starts, allowMissingColumns=True), "machine_id", "at", F.col("start"), "next_start")
+    ids = F.sort_array(F.collect_set(F.struct("order_id", "product_id")))
+    begun = orders.groupBy("machine_id", F.col("order_start_time").alias("next_start")).agg(F.slice(ids, 1, 2).alias("next_orders"))
+    found = found.where("o is not null").select("machine_id", "o", "next_start").join(begun, ["machine_id", "next_start"], "left")
+    return found.select("o.*", "next_start", "next_orders")
+
+
+def changeover_times(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Minutes that machines stand between an order's end and the next order's start, by the
+    product categories they change from and to."""
+    ended = distinct_orders(orders).withColumn("just_before", F.col("order_end_time") - F.expr("INTERVAL 1 MICROSECOND"))
+    found = with_following_order(ended, "just_before").where("order_end_time is not null and next_start is not null")
+    other = F.get(F.filter("next_orders", lambda o: o["order_id"] != F.col("order_id")), F.lit(0))
+    # An order that started no earlier than it ended may have found only itself.
+    alone = F.size("next_orders") == F.when(F.get("next_orders", F.lit(0))["order_id"] == F.col("order_id"), 1).otherwise(0)
+    later = with_following_order(ended, "order_start_time").select(F.col("order_id").alias("_id"), F.col("next_start").alias("_start"), F.get("next_orders", F.lit(0)).alias("_next"))
+    again = found.where(alone).join(later, F.col("order_id") == F.col("_id")).where("_next is not null")
+    columns = lambda start, product: ["product_id", "order_end_time", F.col(start).alias("next_start"), product.alias("next_product")]
+    pairs = found.where(~alone).select(*columns("next_start", other["product_id"])).unionByName(
+        again.select(*columns("_start", F.col("_next.product_id"))))
+    category = lambda key, name: products.select(F.col("product_id").alias(key), F.col("category").alias(name))
+    named = pairs.join(category("product_id", "from_category"), "product_id").join(category("next_product", "to_category"), "next_product")
+    minutes = (F.unix_micros("next_start") - F.unix_micros("order_end_time")) / F.lit(60e6)
+    return named.groupBy("from_category", "to_category").agg(
+        F.count("*").alias("n_changeovers"), F.avg(minutes).alias("avg_minutes"), F.max(minutes).alias("max_minutes"))
+
+
 def order_replica_merge(replica: DataFrame, changes: DataFrame, key: str = "order_id") -> DataFrame:
     """Apply c/u/d changes to a replica: rows of changed keys are replaced or removed.
 

@@ -113,6 +113,20 @@ def machine_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.machine_daily_kpis(_events(spark, base_dir))
 
 
+def build_parsed_lake(spark: SparkSession, base_dir: str) -> str:
+    """Store all events by day with their payloads parsed; returns the lake's path."""
+    path = f"{run_folder(spark, 'parsed-events')}/lake"
+    lake.shredded_variants(spark)
+    lake.replace_table(ev.parsed_events(_events(spark, base_dir)), path, ["event_date"], ["machine_id", "event_time"])
+    return path
+
+
+def parsed_lake_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The machine-day readings from a lake that keeps payloads parsed: marts read the fields
+    that they need as columns, without parsing JSON again."""
+    return ev.daily_kpis(spark.read.parquet(build_parsed_lake(spark, base_dir)))
+
+
 def error_code_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Errors per factory, code and day."""
     return ev.error_code_frequency(_events(spark, base_dir), _machines(spark, base_dir))

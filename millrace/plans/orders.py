@@ -77,7 +77,7 @@ def close_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change rows between two order extracts."""
-    return od.cdc_capture(_prior(spark, base_dir), _orders(spark, base_dir), "order_id", 2)
+    return od.cdc_capture(*od.in_changed_ranges(_prior(spark, base_dir), _orders(spark, base_dir)), "order_id", 2)
 
 
 # Envelope timestamps: ISO-8601 with six fraction digits; XXX writes "Z" for UTC.
@@ -158,7 +158,7 @@ def publish_order_changes(spark: SparkSession, prior: DataFrame, current: DataFr
     marker = f"{state_dir}/published-v{version}"
     if path_exists(spark, marker):
         return False
-    changes = od.cdc_capture(prior, current, "order_id", version)
+    changes = od.cdc_capture(*od.in_changed_ranges(prior, current), "order_id", version)
     recs = envelopes(changes, *ORDERS_TABLE)
     # A key's records stay in order in one file or topic partition, deletes before tombstones.
     recs = recs.repartition("key").sortWithinPartitions("key", "lsn", "_seq")
@@ -195,6 +195,11 @@ def order_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     return od.order_history_scd2(_prior(spark, base_dir), _orders(spark, base_dir), PRIOR_AT, CURRENT_AT)
 
 
+def changeover_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long machines stand between orders, by product category before and after."""
+    return od.changeover_times(_orders(spark, base_dir), read_table(spark, base_dir, "products"))
+
+
 def order_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Produced over planned quantity and cost, rolled up."""
     return od.order_attainment(

@@ -16,6 +16,13 @@ def micros_timestamps(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def shredded_variants(spark: SparkSession) -> None:
+    """Write the fields that most values of a VARIANT column share as columns of their own, so
+    that a reader of one field doesn't read the others."""
+    for setting in ("inferShreddingSchema", "writeShredding.enabled", "allowReadingShredded"):
+        spark.conf.set(f"spark.sql.variant.{setting}", "true")
+
+
 def guard_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
     """Refuse to start a file sink whose output exists without its checkpoint.
 

@@ -69,3 +69,13 @@ def test_lake_range_scan_prunes_days_and_row_groups(spark, sf001):
     text = plan_text(changes.lake_time_range_scan(spark, sf001))
     assert "PartitionFilters: [" in text and "event_date" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "event_time" in text.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_stored_payloads_are_read_by_field_and_not_parsed(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        text = plan_text(events.parsed_lake_kpis(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "parseJson" not in text and "parse_json" not in text
+    assert "payload:struct<" in text.split("ReadSchema: ", 1)[1]

@@ -160,3 +160,16 @@ def test_capture_on_a_compound_key(spark):
     new = spark.createDataFrame([(1, 1, 5, None), (1, 2, 9, "a"), (3, 3, 1, "b")], schema)
     got = sorted((r.site, r.item, r.op) for r in od.cdc_capture(old, new, ["site", "item"], 4).collect())
     assert got == [(1, 2, "u"), (2, 1, "d"), (3, 3, "c")]
+
+
+def test_only_changed_key_ranges_are_compared(spark):
+    """One changed, one missing, one new and one repeated row leave four ranges of ten, and
+    capture finds the same changes there as in the whole tables."""
+    old = spark.range(100_000).select(F.col("id").alias("order_id"), (F.col("id") % 7).alias("qty"))
+    edited = F.when(F.col("order_id") == 15_000, 99).otherwise(F.col("qty"))
+    new = old.withColumn("qty", edited).where("order_id <> 25001")
+    new = new.unionByName(spark.createDataFrame([(100_500, 1), (33_333, 33_333 % 7), (None, 5)], "order_id long, qty long"))
+    few = od.in_changed_ranges(old, new)
+    assert [rows.count() for rows in few] == [30_000, 29_999 + 1 + 2]
+    changed = lambda pair: sorted(map(str, od.cdc_capture(*pair).collect()))
+    assert changed(few) == changed((old, new)) and len(changed(few)) == 4

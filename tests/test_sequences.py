@@ -12,6 +12,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from millrace.operators import orders as od
 from millrace.operators import sequences as seq
 
 MINUTE = 60_000_000
@@ -141,3 +142,13 @@ def test_jobs_do_not_depend_on_partition_count(spark, sf001):
             assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), job.__name__
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_an_order_never_follows_itself(spark):
+    """Orders that end when they start, alone or beside others, and one that nothing follows."""
+    at = lambda minute: dt.datetime(2026, 3, 1, 0, minute)
+    rows = [(1, 1, 1, at(5), at(5)), (2, 2, 1, at(9), at(20)), (3, 1, 2, at(5), at(5)), (4, 2, 2, at(5), at(6)), (5, 1, 2, at(5), None)]
+    orders = spark.createDataFrame(rows, "order_id long, product_id long, machine_id long, order_start_time timestamp, order_end_time timestamp")
+    products = spark.createDataFrame([(1, "A"), (2, "B")], "product_id long, category string")
+    found = {(r[0], r[1]): tuple(r)[2:] for r in od.changeover_times(orders, products).collect()}
+    assert found == {("A", "B"): (2, 2.0, 4.0)}
