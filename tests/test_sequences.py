@@ -149,6 +149,7 @@ def test_an_order_never_follows_itself(spark):
     at = lambda minute: dt.datetime(2026, 3, 1, 0, minute)
     rows = [(1, 1, 1, at(5), at(5)), (2, 2, 1, at(9), at(20)), (3, 1, 2, at(5), at(5)), (4, 2, 2, at(5), at(6)), (5, 1, 2, at(5), None)]
     orders = spark.createDataFrame(rows, "order_id long, product_id long, machine_id long, order_start_time timestamp, order_end_time timestamp")
+    orders = orders.withColumns({"planned_qty": F.lit(1), "actual_qty": F.lit(1), "order_status": F.lit("COMPLETED")})
     products = spark.createDataFrame([(1, "A"), (2, "B")], "product_id long, category string")
     found = {(r[0], r[1]): tuple(r)[2:] for r in od.changeover_times(orders, products).collect()}
     assert found == {("A", "B"): (2, 2.0, 4.0)}
