@@ -493,8 +493,8 @@ def score_documents(docs: DataFrame, training: str, id_col: str = "doc_id", text
             cuts = pa.array(np.searchsorted(words.row[rare], np.arange(many + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 block.column("id"), pa.array(row_id + np.arange(many)), pa.array(np.diff(stream.first)), pa.array(np.diff(words.offsets)),
-                pa.array(cost), pa.array(np.bincount(words.row, base, many)), pa.array(np.bincount(words.row[number < len(counts)], minlength=many)),
-                pa.ListArray.from_arrays(cuts, pa.array(words.hashes()[rare].view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(model.spelled(words, rare))),
+                pa.array(cost, pa.float64()), pa.array(np.bincount(words.row, base, many), pa.float64()), pa.array(np.bincount(words.row[number < len(counts)], minlength=many)),
+                pa.ListArray.from_arrays(cuts, pa.array(words.hashes()[rare].view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(model.spelled(words, rare), pa.float64())),
             ], names=["id", "row", "n_tokens", "bytes", "score", "base", "known", "rare", "spelled"])
             row_id += many
 

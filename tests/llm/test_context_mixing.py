@@ -85,3 +85,10 @@ def test_unseen_texts_are_likelier_than_by_word_counts(spark, sf001):
     unseen = cm.score_documents(docs, training).where(~F.expr(training))
     model, base = unseen.agg(F.sum("score"), F.sum("base_score")).first()
     assert model > 0.9 * base
+
+
+def test_tasks_may_hold_no_words_or_no_rare_ones(spark):
+    rows = [(i, text) for text in ("", "the same words", "the same words new%d") for i in range(4)]
+    docs = spark.createDataFrame([(i, t % i if "%" in t else t) for i, t in rows], "doc_id long, text string").repartition(12, "text")
+    found = cm.score_documents(docs, "text not like '%new%'").collect()
+    assert len(found) == 12 and all(r["score"] <= 0 and r["base_score"] < 0 for r in found)
