@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.events import normal_type, utc_date
 from millrace.operators import sequences as seq
+from millrace.operators.events import state_intervals
 from millrace.operators.numbering import number_rows
 from millrace.schemas import ORDER_COLUMNS
 
@@ -344,6 +345,37 @@ def errors_per_order(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def order_downtime(orders: DataFrame, events: DataFrame, until: str = "2026-03-31 00:00:00") -> DataFrame:
+    """Seconds each order's machine was running and stopped while the order was open, and the
+    stop reason that took most of it (ties: the first by name; null without any).
+
+    Orders and machine states are both cut into hours and meet by machine and hour, so a busy
+    machine's month is never paired as a whole.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+
+    def by_hour(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        """The rows once for each hour they touch, ``lo`` and ``hi`` being their part of it."""
+        hours = F.sequence(F.date_trunc("hour", start), end - F.expr("INTERVAL 1 MICROSECOND"), hour)
+        cut = rows.where(start < end).withColumn("hour", F.explode(hours))
+        return cut.withColumn("lo", F.greatest(start, "hour")).withColumn("hi", F.least(end, F.col("hour") + hour))
+
+    held = distinct_orders(orders).select(F.struct(*ORDER_COLUMNS).alias("o"), "machine_id")
+    limit = F.lit(until).cast("timestamp")
+    open_hours = by_hour(held, F.col("o.order_start_time"), F.least(F.coalesce("o.order_end_time", limit), limit))
+    states = by_hour(state_intervals(events, until), F.col("start"), F.col("end")).select(
+        "machine_id", "hour", "state", F.upper("reason").alias("reason"), F.col("lo").alias("from"), F.col("hi").alias("to"))
+    micros = F.unix_micros(F.least("hi", "to")) - F.unix_micros(F.greatest("lo", "from"))
+    spent = open_hours.join(states, ["machine_id", "hour"]).select("o", "state", "reason", micros.alias("micros")).where("micros > 0")
+    by_reason = spent.unionByName(held.select("o"), allowMissingColumns=True).groupBy("o", "state", "reason").agg(
+        F.sum("micros").alias("micros"))
+    seconds = lambda state: F.coalesce(F.sum(F.when(F.col("state") == state, F.col("micros"))), F.lit(0)) / F.lit(1e6)
+    rank = F.when(F.col("reason").isNotNull(), F.struct((-F.col("micros")).alias("less"), "reason"))
+    return by_reason.groupBy("o").agg(
+        seconds("RUNNING").alias("running_seconds"), seconds("STOPPED").alias("stopped_seconds"), F.min(rank).alias("main")
+    ).select("o.order_id", "o.machine_id", "running_seconds", "stopped_seconds", F.col("main.reason").alias("main_reason"))
+
+
 def event_fact(events: DataFrame, machines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each event with its machine's factory and type and the order running at that moment."""
     ev = events.dropDuplicates(["event_id"]).select(

@@ -212,6 +212,11 @@ def errors_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return od.errors_per_order(_orders(spark, base_dir), read_table(spark, base_dir, "machine_events"))
 
 
+def order_downtime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stoppages cost each order: its machine's running and stopped time and the main reason."""
+    return od.order_downtime(_orders(spark, base_dir), read_table(spark, base_dir, "machine_events"))
+
+
 def order_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed order durations per category."""
     return od.order_duration_stats(_orders(spark, base_dir), read_table(spark, base_dir, "products"))

@@ -22,6 +22,7 @@ from millrace.sources.tables import read_table, table_path
 from millrace.sources.topics import Topic
 from millrace.streaming import jobs
 from millrace.streaming.dedup import append_new_keys, read_deduplicated
+from millrace.streaming.orphans import orphans_after_wait
 
 CLEAN_TOPIC = "mfg.clean.machine_events"
 PARITY_FIELDS = "event_id BIGINT, machine_id BIGINT, event_type STRING, event_time STRING, " \
@@ -220,6 +221,23 @@ def stream_late_quarantine(spark: SparkSession, base_dir: str, late_seconds: int
     return lake.read_or_empty(spark, f"{out}/late", LATE_SCHEMA)
 
 
+def stream_orphan_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes of events whose machine is not registered within an hour of their arrival.
+
+    The change lake and the machine table are both read as streams; a machine counts from its
+    installation. Changes of the last hour and ten minutes are still waiting, not reported.
+    """
+    out = run_folder(spark, "orphans")
+    path = stream_path(spark, table_path(base_dir, "machines"))
+    machines = spark.readStream.schema(table_schema("machines")).parquet(path).select(
+        "machine_id", F.col("install_date").cast("timestamp").alias("arrival"))
+    orphans = orphans_after_wait(_lake_stream(spark, base_dir, out), machines, "machine_id", "machine_id").select(
+        "event_id", "lsn", "cdc_op", "machine_id", "arrival")
+    q = lake.parquet_stream_sink(orphans, f"{out}/orphans", f"{out}/checkpoints/orphans")
+    jobs.await_all([q.trigger(availableNow=True).start()])
+    return lake.read_or_empty(spark, f"{out}/orphans", orphans.schema)
+
+
 def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Severe or hot errors per machine and event-time hour, updated as windows change."""
     out = run_folder(spark, "alerts")

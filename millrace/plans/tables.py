@@ -41,6 +41,14 @@ def load_if_empty(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/machines")
 
 
+def orders_already_loaded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of the newest extract that the table loaded from the earlier one has already:
+    they must be merged, as appending them would repeat their keys."""
+    table = run_folder(spark, "orders") + "/production_orders"
+    tb.append_with_key_filter(read_table(spark, base_dir, "production_orders_prior"), table, "order_id")
+    return tb.stored_keys(read_table(spark, base_dir, "production_orders"), table, "order_id")
+
+
 def scan_time_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events in a half-open time range."""
     events = read_table(spark, base_dir, "machine_events")

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from millrace.schemas import TABLE_COLUMNS, table_schema
 from millrace.session import path_exists, prepare_session
 
+# Most keys that are looked up as values in a scan. Parquet nests one condition for each, and
+# thousands overflow the stack.
+MAX_LOOKUP = 500
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -87,3 +91,35 @@ def scan_time_range(events: DataFrame, start: str, end: str) -> DataFrame:
 def scan_machine_time_range(events: DataFrame, machine_ids: list[int], start: str, end: str) -> DataFrame:
     """Events of the given machines in ``[start, end)``."""
     return scan_time_range(events, start, end).where(F.col("machine_id").isin(machine_ids))
+
+
+def append_with_key_filter(rows: DataFrame, location: str, key: str, keys_per_group: int = 1_000_000) -> None:
+    """Append rows to a table whose row groups carry a Bloom filter on ``key``, so that
+    ``stored_keys`` can skip those without a given key even where their key ranges overlap.
+
+    ``keys_per_group`` sizes the filters (about 1.2 bytes a key); with more keys than that in a
+    row group, its filter skips less, but never wrongly.
+    """
+    rows.write.mode("append").option(f"parquet.bloom.filter.enabled#{key}", "true").option(
+        f"parquet.bloom.filter.expected.ndv#{key}", str(keys_per_group)).parquet(location)
+
+
+def stored_keys(batch: DataFrame, location: str, key: str) -> DataFrame:
+    """Keys of ``batch`` that the table at ``location`` holds already, and the rows it has of each.
+
+    Appending these rows would repeat the key. Up to ``MAX_LOOKUP`` keys go into the scan as
+    values, which Parquet looks up in each row group's statistics and Bloom filter. A larger
+    batch is joined by key instead, reading the key column alone and only where the key ranges
+    overlap. Null keys match nothing.
+    """
+    spark = batch.sparkSession
+    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    stored = spark.read.parquet(location).select(key)
+    few = [r[0] for r in keys.limit(MAX_LOOKUP + 1).collect()]
+    if len(few) <= MAX_LOOKUP:
+        spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", str(MAX_LOOKUP))
+        found = stored.where(F.col(key).isin(few))
+    else:
+        low, high = keys.agg(F.min(key), F.max(key)).first()
+        found = stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
+    return found.groupBy(key).agg(F.count(F.lit(1)).alias("n_stored"))
