@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from millrace.operators import captured
 from millrace.operators import changes as ch
 from millrace.operators import orders as od
 from millrace.plans.changes import raw_records
 from millrace.schemas import ORDER_COLUMNS
-from millrace.session import path_exists, run_folder, write_text
+from millrace.session import path_exists, run_folder, shared_out, write_text
 from millrace.sources import lake, topics
 from millrace.sources.tables import read_table
 from millrace.sources.topics import Topic
@@ -212,6 +213,13 @@ def errors_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return od.errors_per_order(_orders(spark, base_dir), read_table(spark, base_dir, "machine_events"))
 
 
+def order_plan_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders replanned or cancelled after release, and the quantity this moved."""
+    records = shared_out(read_table(spark, base_dir, "raw_order_changes"))
+    changes = captured.distinct_changes(records, "production_orders")
+    return captured.plan_stability(changes, read_table(spark, base_dir, "products"))
+
+
 def order_downtime(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stoppages cost each order: its machine's running and stopped time and the main reason."""
     return od.order_downtime(_orders(spark, base_dir), read_table(spark, base_dir, "machine_events"))

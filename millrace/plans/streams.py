@@ -15,7 +15,7 @@ from millrace.functions.events import normal_type, with_readings
 from millrace.operators import changes as ch
 from millrace.operators import events as ev
 from millrace.plans.changes import raw_topic
-from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA, CLEAN_MESSAGE_SCHEMA, LAKE_COLUMNS, table_schema
+from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA, CLEAN_MESSAGE_SCHEMA, LAKE_COLUMNS, ORDER_COLUMNS, table_schema
 from millrace.session import prepare_session, run_folder, stream_path
 from millrace.sources import lake, topics
 from millrace.sources.tables import read_table, table_path
@@ -25,6 +25,7 @@ from millrace.streaming.dedup import append_new_keys, read_deduplicated
 from millrace.streaming.orphans import orphans_after_wait
 
 CLEAN_TOPIC = "mfg.clean.machine_events"
+ORDERS_TOPIC = "mfg.public.production_orders"
 PARITY_FIELDS = "event_id BIGINT, machine_id BIGINT, event_type STRING, event_time STRING, " \
                 "error_code STRING, payload STRING, cdc_op STRING"
 
@@ -130,6 +131,15 @@ def ingest_raw_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_deduplicated(spark, run_ingest(spark, base_dir, out), ch.CHANGE_KEY, CHANGE_LAKE_SCHEMA)
 
 
+def ingest_captured_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the changes of events and orders, each in a lake table of its own; returns those of orders."""
+    out = run_folder(spark, "captured")
+    orders = Topic(ORDERS_TOPIC, folder=table_path(base_dir, "raw_order_changes"))
+    jobs.await_all(jobs.start_captured_tables(
+        spark, {"machine_events": raw_topic(base_dir), "production_orders": orders}, out, available_now=True))
+    return spark.read.parquet(f"{out}/production_orders").select(*ORDER_COLUMNS, "cdc_op", "lsn")
+
+
 STATE_COLUMNS = ["event_id", "machine_id", "event_type", "event_time", "error_code", "payload", "cdc_op", "lsn"]
 
 

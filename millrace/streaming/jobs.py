@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from millrace.operators import changes as ch
-from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA
+from millrace.operators.captured import change_key, decode_table
+from millrace.schemas import CHANGE_LAKE_COLUMNS, CHANGE_LAKE_SCHEMA, PRIMARY_KEYS, TABLE_COLUMNS
 from millrace.sources import lake, topics
 from millrace.session import make_folder, path_exists, shared_out
 from millrace.sources.topics import Topic
@@ -171,6 +172,45 @@ def start_ingest(
     return [_trigger(w, available_now).start()]
 
 
+# Copies of a change may be read any time after it, so all that is stored is searched for them.
+ANY_TIME = 10**9
+# Keys that share a folder of a captured table.
+KEYS_PER_FOLDER = 10_000_000
+
+
+def captured_batch(records: DataFrame, number: int, table: str, path: str, quarantine: str) -> None:
+    """One micro-batch of a table's records: new changes to its lake table, the others to the
+    quarantine. A batch replayed after a restart adds nothing to either."""
+    batch = decode_table(shared_out(records), table).persist()
+    try:
+        key = F.col(PRIMARY_KEYS[table])
+        names = [n for n, _, _ in TABLE_COLUMNS[table]] + ["cdc_op", "lsn", "arrival"]
+        valid = batch.where(F.col("verdict") == ch.KEEP).select(*names, F.floor(key / KEYS_PER_FOLDER).cast("bigint").alias("key_range"))
+        append_new_keys(valid, path, change_key(table), "arrival", ANY_TIME, ["key_range"])
+        lake.publish_once(rejected_records(batch), quarantine, f"batch={number}")
+    finally:
+        batch.unpersist()
+
+
+def start_captured_tables(spark: SparkSession, captured: dict[str, Topic], out: str, available_now: bool = False) -> list[StreamingQuery]:
+    """Land the change topics of several tables, each in its own table under ``out``.
+
+    Rejected records go to ``out/quarantine``, by topic. Each table has a query and checkpoint of its own,
+    so a further table can join later without touching the others.
+    """
+    queries = []
+    for table, topic in captured.items():
+        path, checkpoint, quarantine = f"{out}/{table}", f"{out}/checkpoints/{table}", f"{out}/quarantine/topic={topic.name}"
+        if table == "machine_events":
+            queries += start_ingest(spark, topic, path, quarantine, checkpoint, available_now=available_now)
+            continue
+        lake.guard_checkpoint(spark, path, checkpoint)
+        land = lambda b, i, args=(table, path, quarantine): captured_batch(b, i, *args)
+        w = topics.read_stream(spark, topic).writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
+        queries.append(_trigger(w, available_now).start())
+    return queries
+
+
 def read_change_lake_stream(spark: SparkSession, lake_path: str) -> DataFrame:
     """The change lake as a stream of its appended files."""
     return read_table_stream(spark, lake_path, CHANGE_LAKE_SCHEMA)

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["machines", "products", "production_orders", "production_orders_prior", "order_actions",
-          "machine_events", "raw_changes"]
+          "machine_events", "raw_changes", "raw_order_changes"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
