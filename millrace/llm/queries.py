@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity; a third of the labels is held out for testing."""
     docs, labels = documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet")
     labels = labels.where(fold(3) != 1).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels=labels)
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

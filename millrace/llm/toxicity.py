@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import IS_SPACE, Words, blocks, utf8
@@ -133,16 +133,36 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, copies: np.ndarray | None =
     return Model(bias, column, table[:, 0], table[:, 1:])
 
 
-def train(texts: DataFrame, text_col: str = "text", label_col: str = "label") -> Model:
-    """Fit on labelled texts (0 or 1). Of more than about ``MAX_TRAINING_TEXTS`` different ones,
-    those with the least hashes are used; each comes once, with its number of copies. Only
-    their hashed terms reach the driver."""
-    labelled = texts.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = MAX_TRAINING_TEXTS / max(1, labelled.agg(F.approx_count_distinct(place)).first()[0])
+def text_labels(texts: DataFrame, text_col: str, label_col: str, labels: DataFrame | None, id_col: str) -> DataFrame:
+    """``(code, label)`` of every labelled text, where ``code`` is the text's hash. Labels in a
+    table of their own are joined to the hashes, so that no text is shuffled."""
+    code, label = text_code(text_col).alias("code"), F.col(label_col).cast("int").alias("label")
+    if labels is None:
+        found = texts.select(code, label)
+    else:
+        found = texts.select(F.col(id_col).alias("id"), code).join(labels.select(F.col(id_col).alias("id"), label), "id")
+    return found.where(F.col("label").isNotNull()).select("code", "label")
+
+
+def whole_text(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
+def text_code(text_col: str) -> Column:
+    return F.xxhash64(whole_text(text_col))
+
+
+def train(texts: DataFrame, text_col: str = "text", label_col: str = "label", labels: DataFrame | None = None, id_col: str = "doc_id") -> Model:
+    """Fit on labelled texts (0 or 1). The labels are a column of ``texts`` or, by ``id_col``, of
+    ``labels``. Of more than about ``MAX_TRAINING_TEXTS`` different texts, those with the least
+    hashes are used; each comes once, with its number of copies. Only their hashed terms reach
+    the driver."""
+    known = text_labels(texts, text_col, label_col, labels, id_col)
+    place = F.pmod("code", F.lit(1 << 30))
+    share = MAX_TRAINING_TEXTS / max(1, known.agg(F.approx_count_distinct(place)).first()[0])
     if share < 1:
-        labelled = labelled.where(place < int(share * (1 << 30)))
+        known = known.where(place < int(share * (1 << 30)))
+    copies = known.groupBy("code", "label").agg(F.count("*").alias("copies"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -150,7 +170,9 @@ def train(texts: DataFrame, text_col: str = "text", label_col: str = "label") ->
             packed = [terms[a:b].astype("<i4").tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), block.column("label"), block.column("copies")], names=["terms", "label", "copies"])
 
-    different = labelled.groupBy("text", "label").agg(F.count("*").alias("copies"))
+    # The sample's hashes are few, so they go to the texts.
+    sampled = texts.select(whole_text(text_col).alias("text"), text_code(text_col).alias("code")).join(F.broadcast(copies), "code")
+    different = sampled.select("text", "label", "copies").distinct()
     rows = different.mapInArrow(read, "terms binary, label int, copies long").toPandas().sort_values(["terms", "label", "copies"])
     return fit([np.frombuffer(t, "<i4") for t in rows["terms"]], rows["label"].to_numpy(np.float32), rows["copies"].to_numpy(float))
 

@@ -113,6 +113,21 @@ def test_copies_are_a_weight_not_rows(spark, monkeypatch):
     assert all(100 < n < 300 for n, _ in got) and {most for _, most in got} <= {1, 5000}
 
 
+def test_labels_of_their_own_table_meet_hashes_not_texts(spark, monkeypatch):
+    """They give the same training rows as labels in a column, and no whole text is shuffled."""
+    got = []
+    monkeypatch.setattr(toxicity, "fit", lambda terms, labels, copies: got.append([*zip(map(bytes, terms), labels, copies)]))
+    docs = spark.createDataFrame([(i, f"text {i % 70}" if i % 9 else None) for i in range(900)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 5 else None) for i in range(0, 900, 3)], "doc_id long, label int")
+    for most in (12_000, 30):
+        monkeypatch.setattr(toxicity, "MAX_TRAINING_TEXTS", most)
+        toxicity.train(docs, labels=labels)
+        toxicity.train(docs.join(labels, "doc_id"))
+        assert got[-2] == got[-1] and len(got[-1]) > 10
+    plan = toxicity.text_labels(docs, "text", "label", labels, "doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("xxhash64") > plan.index("Join")  # the join stands above
+
+
 def test_score_is_the_sum_over_all_pairs():
     """Weights of the terms, and the product of the factors of every two of them."""
     rng = np.random.default_rng(3)
