@@ -8,6 +8,7 @@ not hang on one tokenization. Piece probabilities are fitted by expectation-maxi
 from __future__ import annotations
 
 import base64
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ WEIGHED_WORDS = 20
 # Words whose segmentations are held at a time.
 LATTICE_WORDS = 5_000
 UNKNOWN = "und"
+COUNTED = pa.schema([("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -189,8 +191,8 @@ def fit(words: list[bytes], counts: np.ndarray, languages: list[str], pieces: li
 def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Fit on texts whose language is known. ``vocabulary`` is the path of a piece file. Of
     more than ``MAX_TRAINING_TEXTS`` different ones, those with the least hashes are used, once
-    each, chosen for each language so that none is left out; their distinct words with counts
-    reach the driver. How common a language is follows from all texts. Without texts the model
+    each, chosen for each language so that none is left out. One task fits the model to their
+    distinct words with counts, and only the model reaches the driver. How common a language is follows from all texts. Without texts the model
     knows no language."""
     known = texts.where(F.col(lang_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
@@ -212,14 +214,23 @@ def train(texts: DataFrame, vocabulary: str, text_col: str = "text", lang_col: s
             columns = [lang.take(pa.array(words.row[one])).cast(pa.string()), pa.array([words.text(i) for i in one], pa.binary()), pa.array(n)]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
 
-    rows = known.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
-    if rows.empty:
-        return fit([], np.zeros((0, 0)), [], read_pieces(vocabulary))
-    table = rows.assign(word=rows["word"].map(bytes)).pivot(index="word", columns="lang", values="n").fillna(0).sort_index()
-    model = fit(list(table.index), table.to_numpy(float), list(table.columns), read_pieces(vocabulary))
+    pieces = read_pieces(vocabulary)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema=COUNTED).to_pandas()
+        if len(rows):
+            table = rows.pivot(index="word", columns="lang", values="n").fillna(0).sort_index()
+            model = fit(list(table.index), table.to_numpy(float), list(table.columns), pieces)
+            learned = pickle.dumps((model.languages, model.chances, model.known, model.known_logs))
+            yield pa.RecordBatch.from_arrays([pa.array([learned], pa.binary())], names=["model"])
+
+    counted = known.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    found = counted.repartition(1).mapInArrow(learn, "model binary").collect()
+    if not found:
+        return fit([], np.zeros((0, 0)), [], pieces)
+    languages, chances, hashes, logs = pickle.loads(found[0]["model"])
     number = {r["lang"]: r["texts"] for r in sizes}
-    model.prior = np.log([number[lang] / total for lang in model.languages])
-    return model
+    return Model(languages, Vocabulary(pieces), chances, np.log([number[lang] / total for lang in languages]), hashes, logs)
 
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -134,9 +134,10 @@ def fitted(means: pd.Series, products: pd.Series) -> pd.Series:
 def with_group_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """Join ``values``, one row per group, to all rows of the groups. A group may hold a large
     part of all rows, so each of its shares gets a copy of the values and may go to a task of
-    its own."""
+    its own. The many joins of small values would fill the session's memory as broadcasts; here
+    the tasks hold them."""
     copies = values.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return rows.join(copies, [key, "share"])
+    return rows.join(copies.hint("shuffle_hash"), [key, "share"])
 
 
 def robust_models(rows: DataFrame) -> DataFrame:

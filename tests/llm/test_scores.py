@@ -73,6 +73,14 @@ def test_columns_with_names_of_the_models_are_kept(odd_docs):
     assert judged.select(*names).distinct().collect() == [tuple(names)] and judged.count() == odd_docs.count()
 
 
+def test_group_values_are_held_by_tasks_not_broadcast(spark):
+    rows = spark.createDataFrame([("g", 1, 0.5)], "group string, share int, x double")
+    joined = outliers.with_group_values(rows, spark.createDataFrame([("g", 2)], "group string, size int"), "group")
+    assert joined.collect() == [("g", 1, 0.5, 2)]
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_junk_is_rejected_and_clean_text_kept(documents, labels):
     judged = outliers.judge_documents(documents).where("not base_failed").join(labels, "doc_id")
     share = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
@@ -168,6 +176,13 @@ def test_rare_languages_are_learned(spark, pieces, monkeypatch):
     assert math.isclose(model.prior[1], math.log(0.001))
 
 
+def test_language_models_are_fitted_in_a_task(spark, pieces, monkeypatch):
+    """The driver holds the model, not what fitting it takes."""
+    monkeypatch.setattr(language.Lattice, "expected", None)  # tasks import the class anew
+    model = language.train(spark.createDataFrame([("one two two", "en"), ("un deux", "fr")], "text string, lang string"), pieces)
+    assert model.languages == ["en", "fr"] and len(model.known) == 4
+
+
 def test_word_probability_sums_over_all_segmentations():
     some = [bytes([b]) for b in range(256)] + [b" a", b"ab", b" ab", b"bc"]
     model = language.fit([b"abc"], language.np.array([[1.0]]), ["x"], some)
