@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from millrace.llm.arrow_text import IS_SPACE, Words, blocks, shingles, utf8
@@ -144,7 +145,8 @@ def robust_models(rows: DataFrame) -> DataFrame:
     """``(group, model)`` from rows ``(group, share, x)`` by the minimum covariance determinant.
 
     Starts at the medians, then repeatedly keeps the closest ``CORE`` of each group and
-    estimates again from those, which never increases the determinant.
+    estimates again from those, which never increases the determinant. Each round is a query of
+    its own, as the plan of all rounds together is made anew after each of its many stages.
     """
     fit = F.pandas_udf(fitted, "array<double>")
     median = F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(SIZE)])
@@ -154,36 +156,43 @@ def robust_models(rows: DataFrame) -> DataFrame:
         near = with_group_values(rows, models, "group").withColumn("d", squared_distance(F.col("x"), F.col("model")))
         models = near.groupBy("group").agg(F.first("model").alias("model"), F.percentile_approx("d", CORE, 1000).alias("limit"))
         core = with_group_values(rows, models, "group").where(squared_distance(F.col("x"), F.col("model")) <= F.col("limit") + 1e-9)
-        means = F.array(*[F.avg(F.col("x")[i]) for i in range(SIZE)])
-        products = F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in PAIRS])
-        models = core.groupBy("group").agg(means.alias("m"), products.alias("p")).select("group", fit("m", "p").alias("model"))
+        means = F.array(*[F.sum(F.col("x")[i]) / F.count("*") for i in range(SIZE)])
+        products = F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) / F.count("*") for i, j in PAIRS])
+        models = core.groupBy("group").agg(means.alias("m"), products.alias("p")).select("group", fit("m", "p").alias("model")).checkpoint()
     return models
 
 
-def levels_of(by: list[str]) -> list[Column]:
-    """The groups of a row, from the values of all columns in ``by`` to those of none."""
-    part = lambda i, n: F.when(F.lit(i < n), F.col("row")[by[i]]).alias(f"part{i}")
-    return [F.struct(*[part(i, n) for i in range(len(by))], F.lit(n).alias("depth")) for n in range(len(by), -1, -1)]
-
-
-def members(judged: DataFrame, by: list[str]) -> DataFrame:
-    """``(group, share, x)``: all rows of each group that judges any, so that a row judged by
-    its language is compared with the whole language."""
-    used = judged.groupBy("group").agg(F.count("*").alias("judged"))
-    every = judged.select("share", "x", F.explode(F.array(*levels_of(by))).alias("group"))
-    return with_group_values(every, used, "group").select("group", "share", "x")
+def levels_of(values: list[Column]) -> list[Column]:
+    """The groups of a row, from that of all ``values`` to that of none."""
+    part = lambda i, n: F.when(F.lit(i < n), values[i]).alias(f"part{i}")
+    return [F.struct(*[part(i, n) for i in range(len(values))], F.lit(n).alias("depth")) for n in range(len(values), -1, -1)]
 
 
 def grouped(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Adds ``group`` to rows ``(row, share, x)``: the values that ``row`` has in ``by``,
-    without the last ones where a group would have fewer than ``MIN_GROUP`` rows."""
-    levels = levels_of(by)
+    """Adds to rows ``(row, share, x)`` the ``group`` that judges them: the values that ``row``
+    has in ``by``, without the last ones where a group would have fewer than ``MIN_GROUP`` rows.
+    ``groups`` has all groups that a row belongs to and that judge any row, so that a row judged
+    by its language is compared with the whole language.
+
+    Only the sizes are worked on for this, one row for each combination of values, and the
+    rows are joined to the outcome once.
+    """
+    key = levels_of([F.col("row")[c] for c in by])[0]
+    sizes = rows.groupBy(key.alias("key")).agg(F.count("*").alias("n"))
+    levels = levels_of([F.col("key")[f"part{i}"] for i in range(len(by))])
+    # Rows of the groups at each depth; the last level takes all that is left.
+    whole = {len(by) - i: W.partitionBy(level) for i, level in enumerate(levels[1:-1], 1)}
     group = levels[-1]
-    for n, level in list(enumerate(levels))[-2::-1]:
-        sizes = rows.groupBy(level.alias(f"level{n}")).agg(F.count("*").alias(f"size{n}"))
-        rows = with_group_values(rows.withColumn(f"level{n}", level), sizes, f"level{n}")
-        group = F.when(F.col(f"size{n}") >= MIN_GROUP, F.col(f"level{n}")).otherwise(group)
-    return rows.select("row", "share", "x", group.alias("group"))
+    for depth, level in reversed(list(zip(range(len(by), 0, -1), levels))):
+        size = F.sum("n").over(whole[depth]) if depth in whole else F.col("n")
+        group = F.when(size >= MIN_GROUP, level).otherwise(group)
+    sizes = sizes.withColumn("group", group)
+    judges = lambda depth: F.max(F.col("group.depth") == depth).over(whole[depth]) if depth in whole else F.col("group.depth") == depth
+    some = [F.when(judges(depth), level) for depth, level in zip(range(len(by), 0, -1), levels)]
+    sizes = sizes.withColumn("groups", F.array_compact(F.array(*some, F.lit(None)))).checkpoint()
+    if not sizes.where("group.depth = 0").isEmpty():
+        sizes = sizes.withColumn("groups", F.concat("groups", F.array(levels[-1])))
+    return with_group_values(rows.withColumn("key", key), sizes, "key").select("row", "share", "x", "group", "groups")
 
 
 def judge_documents(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), text_col: str = "text") -> DataFrame:
@@ -197,8 +206,8 @@ def judge_documents(docs: DataFrame, by: tuple[str, ...] = ("lang", "source"), t
     counted = text_statistics(docs, text_col).withColumn("base_failed", base_failed())
     share = F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int")
     rows = counted.select(F.struct("*").alias("row"), share.alias("share"), F.array(*features()).alias("x")).checkpoint()
-    judged = grouped(rows.where(~F.col("row.base_failed")), list(by))
-    models = robust_models(members(judged, list(by)).checkpoint())
+    judged = grouped(rows.where(~F.col("row.base_failed")), list(by)).checkpoint()
+    models = robust_models(judged.select(F.explode("groups").alias("group"), "share", "x"))
     distance = F.sqrt(squared_distance(F.col("x"), F.col("model")))
     judged = with_group_values(judged, models, "group").select("row", distance.alias("distance"))
     failed = rows.where("row.base_failed").select("row", F.lit(None).cast("double").alias("distance"))

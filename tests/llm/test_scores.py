@@ -81,6 +81,12 @@ def test_group_values_are_held_by_tasks_not_broadcast(spark):
     assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
 
 
+def test_rounds_of_the_estimate_are_not_one_plan(odd_docs):
+    judged = outliers.judge_documents(odd_docs)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange") <= 3
+
+
 def test_junk_is_rejected_and_clean_text_kept(documents, labels):
     judged = outliers.judge_documents(documents).where("not base_failed").join(labels, "doc_id")
     share = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
