stream_error_alerts: parse only errors, and cache only rows that are looked up

Symptom: Reading the change lake for alerts parsed the payload of every insert, though only errors can raise one, and the first batch of a new lake was cached for a lookup that didn't take place.
Evidence: Over 1.2 million change records, the stage that reads the lake took 14 to 16 CPU seconds, and all stages but the decoding of the raw records took 0.34 to 0.46 of the decoding's CPU time.
Fix: The event type is filtered and the columns are chosen before payloads are parsed; append_new_keys caches a batch only if the table exists already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 1086 s, shuffle 1.27 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.98 GB, longest task 57 -> 63 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 5445 -> 3961 s, shuffle 7.58 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 24.50 -> 17.95 GB, longest task 112 -> 76 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1107 -> 965 s, shuffle 1.27 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.98 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -248,13 +248,19 @@ def stream_orphan_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return lake.read_or_empty(spark, f"{out}/orphans", orphans.schema)
 
 
+def alerting_errors(changes: DataFrame) -> DataFrame:
+    """Inserted errors that are severe or hot. Only errors have their payload parsed."""
+    is_error = normal_type(F.col("event_type")) == "ERROR"
+    errors = changes.where(F.col("cdc_op").isin("c", "r") & is_error).select(
+        "event_id", "machine_id", "event_type", "event_time", "payload")
+    return with_readings(errors, fields=["temp", "severity"]).where(
+        (F.col("severity") == "HIGH") | (F.col("temp") >= 100.0))
+
+
 def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Severe or hot errors per machine and event-time hour, updated as windows change."""
     out = run_folder(spark, "alerts")
-    rows = _lake_stream(spark, base_dir, out).where(F.col("cdc_op").isin("c", "r"))
-    r = with_readings(rows.withColumn("event_type", normal_type(F.col("event_type"))), normalise=False,
-                      fields=["temp", "severity"])
-    hot = r.where((F.col("event_type") == "ERROR") & ((F.col("severity") == "HIGH") | (F.col("temp") >= 100.0)))
+    hot = alerting_errors(_lake_stream(spark, base_dir, out))
     agg = hot.groupBy("machine_id", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
         F.max("temp").alias("max_temp"),

@@ -72,10 +72,13 @@ def append_new_keys(
     """
     spark = batch.sparkSession
     micros_timestamps(spark)
-    rows = first_copies(batch, keys, arrival).cache()
+    rows = first_copies(batch, keys, arrival)
+    held = path_exists(spark, table)
+    if held:
+        rows.cache()  # the lookup reads them several times; a new table takes them once
     try:
         new, seen = rows, None
-        if path_exists(spark, table):
+        if held:
             reader = spark.read.schema(batch.schema)
             if len(partition_by) == 1:
                 paths = _folders(rows, table, partition_by[0], arrival, retention_seconds if arrival_partition else None)
@@ -101,7 +104,8 @@ def append_new_keys(
             w = w.partitionBy(*partition_by)
         w.parquet(table)
     finally:
-        rows.unpersist()
+        if held:
+            rows.unpersist()
 
 
 def read_deduplicated(spark: SparkSession, table: str, keys: list[str], schema: StructType, arrival: str = "arrival") -> DataFrame:

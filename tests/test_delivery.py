@@ -17,7 +17,7 @@ from millrace.plans import orders, streams
 from millrace.sources import lake, topics
 from millrace.sources.tables import read_table
 from millrace.sources.topics import Topic
-from millrace.streaming import submit
+from millrace.streaming import dedup, submit
 from millrace.streaming.dedup import append_new_keys, read_deduplicated
 
 
@@ -73,6 +73,18 @@ def test_copies_in_later_batches_are_dropped_and_the_earliest_arrival_wins(spark
     assert [tuple(r) for r in minutes] == [(1, 20), (2, 31), (3, 32), (4, 33)]
 
 
+def test_only_rows_that_are_looked_up_are_cached(spark, tmp_path, monkeypatch):
+    """A new table has no keys to look up, so its first rows go straight to it."""
+    cached = []
+    write = dedup.grouped_for
+    monkeypatch.setattr(dedup, "grouped_for", lambda rows, by: cached.append(
+        "InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString()) or write(rows, by))
+    batch = changes(spark, [(1, 10, dt.datetime(2026, 3, 10), "2026-03-09")] * 2)
+    for _ in range(2):
+        append_new_keys(batch, f"{tmp_path}/t", ["event_id", "lsn"], partition_by=["event_date"])
+    assert cached == [False, True] and spark.read.parquet(f"{tmp_path}/t").count() == 1
+
+
 def test_streams_read_a_table_of_part_files(spark, sf001, tmp_path):
     for name in ("raw_changes", "machine_events"):
         read_table(spark, sf001, name).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")

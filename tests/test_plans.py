@@ -4,9 +4,10 @@ and ordered windows never run over a single partition."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators.numbering import in_parts
-from millrace.plans import changes, events, orders, quality, tables
+from millrace.plans import changes, events, orders, quality, streams, tables
 from millrace.sources.tables import read_table
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
@@ -79,3 +80,16 @@ def test_stored_payloads_are_read_by_field_and_not_parsed(spark, sf001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "parseJson" not in text and "parse_json" not in text
     assert "payload:struct<" in text.split("ReadSchema: ", 1)[1]
+
+
+def test_only_errors_have_their_payload_parsed(spark):
+    """Made-up changes; the filter on the type must run before the payload is parsed."""
+    hot, severe, mild = '{"temp":100.0}', '{"temp":1,"severity":"HIGH"}', '{"temp":99.9,"severity":"high"}'
+    rows = [(1, "c", " error ", hot), (2, "r", "ERROR", severe), (3, "c", "ERROR", mild), (4, "u", "ERROR", hot),
+            (5, "c", "STOP", severe), (6, "c", None, hot), (7, None, "ERROR", hot), (8, "c", "ERROR", None), (1, "c", " error ", hot)]
+    changed = spark.createDataFrame(rows, "event_id long, cdc_op string, event_type string, payload string").select(
+        "*", F.lit(None).cast("bigint").alias("machine_id"), F.lit(None).cast("timestamp").alias("event_time")).repartition(2)
+    found = streams.alerting_errors(changed)
+    assert sorted(r["event_id"] for r in found.collect()) == [1, 1, 2]
+    first = plan_text(streams.alerting_errors(changed)).rsplit("Generate", 1)[1]
+    assert "= ERROR" in first.split("Filter", 1)[1]
