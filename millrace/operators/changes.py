@@ -31,13 +31,14 @@ def value_decode(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"))
 
 
-def decode_changes(records: DataFrame) -> DataFrame:
+def decode_changes(records: DataFrame, with_source: bool = True) -> DataFrame:
     """Give each topic record its verdict and the fields of its change.
 
     Output: partition, offset, arrival (the record timestamp), verdict, event_id,
     machine_id, event_type, event_time (ISO text), error_code, payload (JSON text),
     cdc_op, lsn, source_ts_ms, source_schema, source_table. Fields are null unless the
-    verdict is ``keep``. Deletes carry only event_id, cdc_op and lsn.
+    verdict is ``keep``. Deletes carry only event_id, cdc_op and lsn. The columns source_*
+    are left out unless ``with_source``: selecting others later wouldn't spare their parsing.
     """
     text = F.col("value").cast("string")
     parsed = records.select(
@@ -64,6 +65,11 @@ def decode_changes(records: DataFrame) -> DataFrame:
     def img(c: Column) -> Column:
         return F.when(~is_delete, c)
 
+    source = {
+        "source_ts_ms": json_int(e, "$.source.ts_ms"),
+        "source_schema": json_string(e, "$.source.schema"),
+        "source_table": json_string(e, "$.source.table"),
+    } if with_source else {}
     fields = with_op.select(
         "partition",
         "offset",
@@ -78,9 +84,7 @@ def decode_changes(records: DataFrame) -> DataFrame:
         img(json_string(i, "$.error_code")).alias("error_code"),
         img(json_string(i, "$.payload")).alias("payload"),
         json_int(e, "$.source.lsn").alias("lsn"),
-        json_int(e, "$.source.ts_ms").alias("source_ts_ms"),
-        json_string(e, "$.source.schema").alias("source_schema"),
-        json_string(e, "$.source.table").alias("source_table"),
+        *[c.alias(name) for name, c in source.items()],
     )
     verdict = (
         F.when(F.col("_tomb"), "tombstone")
@@ -98,10 +102,7 @@ def decode_changes(records: DataFrame) -> DataFrame:
         verdict.alias("verdict"),
         *[F.when(keep, F.col(c)).alias(c) for c in cols],
         F.when(keep, F.col("cdc_op_raw")).alias("cdc_op"),
-        *[
-            F.when(keep, F.col(c)).alias(c)
-            for c in ["lsn", "source_ts_ms", "source_schema", "source_table"]
-        ],
+        *[F.when(keep, F.col(c)).alias(c) for c in ["lsn", *source]],
     ))
 
 

@@ -11,6 +11,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from millrace.functions.json import parse_object, present
 from millrace.operators import changes as ch
 from millrace.schemas import TOPIC_RECORD_SCHEMA
 
@@ -149,3 +150,19 @@ def test_repeated_json_keys_keep_the_last_value(spark):
     value = b'{"after": {"event_id": 1, "event_id": 2, "machine_id": 7}, "op": "c", "source": {"lsn": 3}}'
     row = ch.decode_changes(records(spark, [value])).first()
     assert (row.verdict, row.event_id) == ("keep", 2)
+
+
+def test_unwanted_source_fields_are_not_parsed(spark):
+    rows = records(spark, [v for v, _ in CASES])
+    whole, slim = ch.decode_changes(rows), ch.decode_changes(rows, with_source=False)
+    assert [c for c in whole.columns if c not in slim.columns] == ["source_ts_ms", "source_schema", "source_table"]
+    assert slim.orderBy("offset").collect() == whole.select(*slim.columns).orderBy("offset").collect()
+    plan = slim._jdf.queryExecution().executedPlan().toString()
+    assert "$.source.lsn" in plan and "$.source.ts_ms" not in plan
+
+
+def test_a_key_is_present_whatever_it_holds(spark):
+    texts = ['{"k":{}}', '{"k":{"a":{"b":1}}}', '{"k":null}', '{"k":[]}', '{"k":"x"}', '{"k":0}', '{"j":{"k":1}}', "{}", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [r[0] for r in rows.select(present(parse_object(F.col("t")), "$.k")).collect()]
+    assert found == [True] * 6 + [False] * 3
